@@ -1,0 +1,288 @@
+"""Catalog queries: each is a function of (spark, data_dir) -> DataFrame.
+
+``data_dir`` is the folder that holds the catalog tables as
+``{name}.parquet`` (see ``shelfsort.sources.tables``).  Each function reads
+what it needs, runs one job of the package over the whole tables and
+returns the result lazily; nothing is collected.  Defaults for parameters
+(quotas, seeds, sample sizes) are the catalog's production settings.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfsort.functions import image_names as names
+from shelfsort.functions import text as T
+from shelfsort.functions.hashing import seeded_hash
+from shelfsort.operators import images as img
+from shelfsort.operators import labels as lab
+from shelfsort.operators import listings as lst
+from shelfsort.operators import sampling as smp
+from shelfsort.plans import prepare as prep
+from shelfsort.sources.tables import CatalogTables
+
+TRAIN_QUOTA = 600
+VALIDATION_QUOTA = 50
+SPLIT_SEED = 42
+
+
+def _tables(spark: SparkSession, data_dir: str) -> CatalogTables:
+    return CatalogTables(spark, data_dir)
+
+
+def _labeled(tb: CatalogTables) -> DataFrame:
+    """Labeled row_ids of the codes file with code and label."""
+    codes = tb.listing_codes
+    return lab.labeled_rows(codes, lab.fit_label_map(codes))
+
+
+def _splits(tb: CatalogTables, with_code: bool = False) -> DataFrame:
+    return prep.prepare_splits(tb.product_listings, tb.listing_codes, tb.image_files,
+                               TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED, with_code=with_code)
+
+
+# --- text ---------------------------------------------------------------
+
+def merge_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title immediately followed by description, per distinct listing."""
+    d = lst.distinct_listings(_tables(spark, data_dir).product_listings)
+    return d.select("row_id", T.merge_text("designation", "description").alias("text"))
+
+
+def strip_html(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of each listing description."""
+    d = lst.distinct_listings(_tables(spark, data_dir).product_listings)
+    return d.select("row_id", T.strip_html("description").alias("plain"))
+
+
+def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased title reduced to words separated by single spaces."""
+    d = lst.distinct_listings(_tables(spark, data_dir).product_listings)
+    return d.select("row_id", T.normalize_text("designation").alias("norm"))
+
+
+def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title words without French stop words, order and repeats kept."""
+    d = lst.distinct_listings(_tables(spark, data_dir).product_listings)
+    return d.select("row_id", T.drop_stop_words(T.words("designation")).alias("words"))
+
+
+def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full cleaning of title and description, separately and joined."""
+    d = lst.distinct_listings(_tables(spark, data_dir).product_listings)
+    a = T.clean_text("designation")
+    b = T.clean_text("description")
+    out = d.select("row_id", a.alias("clean_designation"), b.alias("clean_description"))
+    joined = F.concat_ws(" ", F.nullif(F.col("clean_designation"), F.lit("")),
+                         F.nullif(F.col("clean_description"), F.lit("")))
+    return out.withColumn("clean_text", joined)
+
+
+# --- listings and codes ---------------------------------------------------
+
+def attach_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings full-outer-joined to codes on row_id (distinct rows of each)."""
+    tb = _tables(spark, data_dir)
+    codes = tb.listing_codes.select("row_id", "prdtypecode").distinct()
+    return (lst.distinct_listings(tb.product_listings).join(codes, "row_id", "full")
+            .select(*lst.LISTING_COLUMNS, "prdtypecode"))
+
+
+def fit_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense label index per class code, by first appearance."""
+    return lab.fit_label_map(_tables(spark, data_dir).listing_codes)
+
+
+def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct (row_id, code) row with its label index."""
+    codes = _tables(spark, data_dir).listing_codes
+    return lab.encode_labels(codes, lab.fit_label_map(codes))
+
+
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row_ids whose code is missing, repeated or contradicted."""
+    return lab.label_conflicts(_tables(spark, data_dir).listing_codes)
+
+
+def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator vector of each labeled row's class."""
+    codes = _tables(spark, data_dir).listing_codes
+    return lab.one_hot_labels(codes, lab.fit_label_map(codes))
+
+
+def union_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both listing tables stacked, every row kept."""
+    tb = _tables(spark, data_dir)
+    return lst.union_listings(tb.product_listings, tb.new_listings)
+
+
+def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten unlabeled listings by row_id."""
+    return lst.head_rows(_tables(spark, data_dir).new_listings, 10)
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null and blank counts of the text columns of both listing tables."""
+    tb = _tables(spark, data_dir)
+    return lst.null_profile({"product_listings": tb.product_listings,
+                             "new_listings": tb.new_listings})
+
+
+# --- sampling -------------------------------------------------------------
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train / validation / test assignment of labeled rows, with ranks."""
+    labeled = lab.labeled_codes(_tables(spark, data_dir).listing_codes)
+    return (smp.stratified_split(labeled, TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED)
+            .select("row_id", "prdtypecode", "split", "rank"))
+
+
+def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled rows per split and class."""
+    tb = _tables(spark, data_dir)
+    labeled = _labeled(tb)
+    split = smp.stratified_split(labeled, TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED)
+    return prep.class_distribution(split)
+
+
+def sample_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty seeded rows per class for blend tuning."""
+    labeled = lab.labeled_codes(_tables(spark, data_dir).listing_codes)
+    return smp.sample_per_class(labeled, 50, SPLIT_SEED).select("row_id", "prdtypecode")
+
+
+def remaining_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled rows left after removing the per-class training sample."""
+    labeled = lab.labeled_codes(_tables(spark, data_dir).listing_codes)
+    sample = smp.sample_per_class(labeled, TRAIN_QUOTA, SPLIT_SEED)
+    return smp.remaining_rows(labeled, sample).select("row_id", "prdtypecode")
+
+
+def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded dense positions of the train rows."""
+    labeled = lab.labeled_codes(_tables(spark, data_dir).listing_codes)
+    train = smp.stratified_split(labeled, TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED).where(F.col("split") == "train")
+    return smp.shuffle_rows(train.select("row_id"), 7).select("row_id", "position")
+
+
+def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches of 32 reshuffled train rows for three passes."""
+    labeled = lab.labeled_codes(_tables(spark, data_dir).listing_codes)
+    train = smp.stratified_split(labeled, TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED).where(F.col("split") == "train")
+    return smp.assign_batches(train.select("row_id"), 32, 3, 100)
+
+
+def evaluation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded sample of at most 1,000 labeled rows with their own codes."""
+    labeled = lab.labeled_codes(_tables(spark, data_dir).listing_codes)
+    return smp.capped_sample(labeled, 1000, 43).select("row_id", "prdtypecode")
+
+
+def undersized_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes too small to fill the training and validation quotas."""
+    labeled = lab.labeled_codes(_tables(spark, data_dir).listing_codes)
+    return smp.undersized_classes(labeled, TRAIN_QUOTA + VALIDATION_QUOTA)
+
+
+# --- images ---------------------------------------------------------------
+
+def parse_image_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product and image ids parsed from image file names."""
+    return img.parse_image_names(_tables(spark, data_dir).image_files).drop("length")
+
+
+def build_image_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected training image path of each listing."""
+    d = lst.distinct_listings(_tables(spark, data_dir).product_listings)
+    return d.select("row_id", names.image_path(img.TRAIN_FOLDER, "imageid", "productid").alias("image_path"))
+
+
+def scan_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both image folders as rows with ids, handle and load status."""
+    return img.scan_images(_tables(spark, data_dir).image_files).drop("content")
+
+
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded and failed image files per folder."""
+    return img.ingest_summary(img.scan_images(_tables(spark, data_dir).image_files).drop("content"))
+
+
+def link_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing with its first matching training image."""
+    tb = _tables(spark, data_dir)
+    d = lst.distinct_listings(tb.product_listings).select("row_id", "productid", "imageid")
+    return img.link_images(d, tb.image_files).select("row_id", "productid", "imageid", "image_path", "n_matches")
+
+
+def missing_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings of either table that have no image in their folder."""
+    tb = _tables(spark, data_dir)
+    train = img.missing_images(lst.distinct_listings(tb.product_listings), tb.image_files, img.TRAIN_FOLDER)
+    test = img.missing_images(lst.distinct_listings(tb.new_listings), tb.image_files, img.TEST_FOLDER)
+    return train.unionByName(test)
+
+
+def orphan_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Image files with a bad name or no listing in their folder."""
+    tb = _tables(spark, data_dir)
+    return img.orphan_images(tb.image_files, {img.TRAIN_FOLDER: tb.product_listings,
+                                              img.TEST_FOLDER: tb.new_listings})
+
+
+def example_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One example image record per folder."""
+    return img.example_images(_tables(spark, data_dir).image_files)
+
+
+def image_key_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked images indexed by their product_image key."""
+    tb = _tables(spark, data_dir)
+    d = lst.distinct_listings(tb.product_listings).select("row_id", "productid", "imageid")
+    return img.image_key_index(img.link_images(d, tb.image_files))
+
+
+def subset_with_images(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """The first n listings, their codes and only their training images."""
+    tb = _tables(spark, data_dir)
+    subset = lst.head_rows(tb.product_listings, n).select("row_id", "productid", "imageid")
+    listings = subset.select(F.lit("listing").alias("kind"), "row_id", F.lit(None).cast("string").alias("ref"))
+    codes = (tb.listing_codes.select("row_id", "prdtypecode").distinct()
+             .join(subset.select("row_id"), "row_id", "left_semi")
+             .select(F.lit("code").alias("kind"), "row_id", F.lit(None).cast("string").alias("ref")))
+    files = (img.parse_image_names(tb.image_files).where(F.col("origin") == img.TRAIN_FOLDER)
+             .join(subset.select("productid", "imageid").distinct(), ["productid", "imageid"], "left_semi")
+             .select(F.lit("image").alias("kind"), F.lit(None).cast("bigint").alias("row_id"),
+                     F.col("path").alias("ref")))
+    return listings.unionByName(codes).unionByName(files)
+
+
+# --- prepare ----------------------------------------------------------------
+
+def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned, labeled, image-linked train / validation / test rows."""
+    return _splits(_tables(spark, data_dir))
+
+
+def split_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products and cleaned words per split and class."""
+    return prep.split_word_counts(_splits(_tables(spark, data_dir), with_code=True))
+
+
+def tag_split_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split rows tagged with their matching training images."""
+    tb = _tables(spark, data_dir)
+    return img.tag_split_images(_splits(tb), tb.image_files)
+
+
+def split_image_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged images per split, zero included."""
+    tb = _tables(spark, data_dir)
+    return img.split_image_counts(img.tag_split_images(_splits(tb), tb.image_files))
+
+
+def fetch_images_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of the linked image of each split row that has one."""
+    tb = _tables(spark, data_dir)
+    return (img.fetch_images_by_path(_splits(tb), tb.image_files)
+            .select("split", "row_id", "length", "content"))
