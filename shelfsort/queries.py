@@ -9,17 +9,27 @@ returns the result lazily; nothing is collected.  Defaults for parameters
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsort.functions import image_names as names
 from shelfsort.functions import text as T
-from shelfsort.functions.hashing import seeded_hash
 from shelfsort.operators import images as img
 from shelfsort.operators import labels as lab
 from shelfsort.operators import listings as lst
+from shelfsort.operators import metrics as met
+from shelfsort.operators import quality as qual
+from shelfsort.operators import runs as rns
 from shelfsort.operators import sampling as smp
+from shelfsort.operators import scores as sc
+from shelfsort.operators import vocabulary as voc
+from shelfsort.plans import features as feat
+from shelfsort.plans import load as ld
+from shelfsort.plans import predict as pred
 from shelfsort.plans import prepare as prep
+from shelfsort.session import new_run_folder
 from shelfsort.sources.tables import CatalogTables
 
 TRAIN_QUOTA = 600
@@ -286,3 +296,248 @@ def fetch_images_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     tb = _tables(spark, data_dir)
     return (img.fetch_images_by_path(_splits(tb), tb.image_files)
             .select("split", "row_id", "length", "content"))
+
+
+# --- stored scores and metrics -----------------------------------------------
+
+SCORE_GROUP = ["model_version", "modality"]
+SHIPPED_TEXT_WEIGHT = 0.82
+
+
+def _scored(tb: CatalogTables) -> DataFrame:
+    codes = tb.listing_codes
+    return sc.predictions_with_truth(tb.class_scores, codes, lab.fit_label_map(codes))
+
+
+def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text and image vectors of each listing per model version."""
+    return sc.align_scores(_tables(spark, data_dir).class_scores)
+
+
+def blend_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text and image vectors mixed with the shipped text weight."""
+    aligned = sc.align_scores(_tables(spark, data_dir).class_scores)
+    return sc.blend_probabilities(aligned, SHIPPED_TEXT_WEIGHT).select("model_version", "row_id", "probs")
+
+
+def argmax_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most probable class of every stored vector."""
+    return sc.argmax_class(_tables(spark, data_dir).class_scores)
+
+
+def decode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class code of each text vector's most probable class."""
+    tb = _tables(spark, data_dir)
+    text = sc.argmax_class(tb.class_scores.where(F.col("modality") == "text"))
+    return lab.decode_labels(text, lab.fit_label_map(tb.listing_codes)).select(
+        "row_id", "model_version", "label", "category_code")
+
+
+def accuracy_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per model version and modality."""
+    return met.accuracy(_scored(_tables(spark, data_dir)), SCORE_GROUP)
+
+
+def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean log loss of the true class per model version and modality."""
+    return met.cross_entropy(_scored(_tables(spark, data_dir)), SCORE_GROUP)
+
+
+def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(true, predicted) counts per model version and modality."""
+    c = met.confusion_counts(_scored(_tables(spark, data_dir)), SCORE_GROUP)
+    return c.select(*SCORE_GROUP, F.col("truth").alias("label"), "predicted", "n_rows")
+
+
+def macro_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Macro precision, recall and F1 per model version and modality."""
+    conf = met.confusion_counts(_scored(_tables(spark, data_dir)), SCORE_GROUP)
+    return met.macro_metrics(met.class_stats(conf, SCORE_GROUP), SCORE_GROUP)
+
+
+def per_class_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 of every class index per model version and modality."""
+    tb = _tables(spark, data_dir)
+    conf = met.confusion_counts(_scored(tb), SCORE_GROUP)
+    return met.per_class_f1(met.class_stats(conf, SCORE_GROUP), SCORE_GROUP,
+                            lab.fit_label_map(tb.listing_codes))
+
+
+def search_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best text weight per model version on a 50-per-class sample."""
+    tb = _tables(spark, data_dir)
+    codes = tb.listing_codes
+    sample = sc.blend_search_sample(tb.class_scores, codes, lab.fit_label_map(codes), 50, SPLIT_SEED)
+    return sc.search_blend_weights(sample, 100)
+
+
+def predict_from_scores(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Blended predictions of a model version (default: newest completed)."""
+    tb = _tables(spark, data_dir)
+    run = pred.serving_run(tb.model_runs, version)
+    return pred.predict_from_scores(tb.class_scores, tb.listing_codes, run)
+
+
+def evaluate_model_version(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Macro metrics of a version's blended predictions on a seeded sample."""
+    tb = _tables(spark, data_dir)
+    run = pred.serving_run(tb.model_runs, version)
+    return pred.evaluation_metrics(pred.evaluation_pairs(tb.class_scores, tb.listing_codes, run))
+
+
+def resolve_model_run(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """The model run to serve."""
+    return rns.resolve_model_run(_tables(spark, data_dir).model_runs, version)
+
+
+def run_history_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model run as a JSON record."""
+    return rns.run_history_json(_tables(spark, data_dir).model_runs)
+
+
+def select_best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best step per run and model under early stopping with patience 3."""
+    return rns.select_best_checkpoint(_tables(spark, data_dir).training_steps, 3)
+
+
+# --- vocabulary, lemmas and the daily cleaner ---------------------------------
+
+VOCAB_SIZE = 10000
+SEQUENCE_LENGTH = 10
+
+
+def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency-ranked word index of the training split."""
+    train = _splits(_tables(spark, data_dir)).where(F.col("split") == "train")
+    return voc.fit_vocabulary(train, VOCAB_SIZE)
+
+
+def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten word ids per prepared row, with the training vocabulary."""
+    rows = _splits(_tables(spark, data_dir))
+    vocab = voc.fit_vocabulary(rows.where(F.col("split") == "train"), VOCAB_SIZE)
+    return voc.encode_tokens(rows, vocab, SEQUENCE_LENGTH, VOCAB_SIZE, keep=("split",))
+
+
+def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10,000 most frequent cleaned words of the whole listing corpus."""
+    d = lst.distinct_listings(_tables(spark, data_dir).product_listings)
+    words = F.concat(T.clean_words("designation"), T.clean_words("description"))
+    return voc.word_counts(d.select(words.alias("w")), "w", VOCAB_SIZE)
+
+
+def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title words replaced by their dictionary forms."""
+    tb = _tables(spark, data_dir)
+    d = lst.distinct_listings(tb.product_listings)
+    w = d.select("row_id", F.regexp_extract_all(F.lower(F.coalesce("designation", F.lit(""))),
+                                                F.lit("[a-zA-Z]+"), 0).alias("words"))
+    return voc.lemmatize(w, "words", tb.lemma_pairs, "lemmas")
+
+
+def clean_text_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily cleaner's ten-word ASCII text per listing."""
+    tb = _tables(spark, data_dir)
+    return feat.ascii_text(lst.distinct_listings(tb.product_listings), tb.lemma_pairs)
+
+
+def build_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily feature rows; the CSV files and label map go to a new run folder."""
+    tb = _tables(spark, data_dir)
+    rows = feat.feature_rows(tb.product_listings, tb.listing_codes, tb.lemma_pairs,
+                             TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED)
+    feat.write_feature_files(rows, new_run_folder(spark, "feature-files"), lab.fit_label_map(tb.listing_codes))
+    return rows
+
+
+def export_split_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows written as six CSV folders and read back."""
+    tb = _tables(spark, data_dir)
+    rows = feat.feature_rows(tb.product_listings, tb.listing_codes, tb.lemma_pairs,
+                             TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED)
+    out = new_run_folder(spark, "split-csv")
+    feat.write_feature_files(rows, out)
+    return feat.read_feature_files(spark, out)
+
+
+# --- status, validation and run records ----------------------------------------
+
+def _input_counts(spark: SparkSession, tb: CatalogTables) -> DataFrame:
+    return qual.input_counts(spark, tb.read_or_none("product_listings"), tb.read_or_none("new_listings"),
+                             tb.read_or_none("listing_codes"), tb.read_or_none("image_files"))
+
+
+def data_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the inputs are loaded and preparation can start."""
+    return qual.data_status(_input_counts(spark, _tables(spark, data_dir)))
+
+
+def load_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load job's log record."""
+    return qual.load_run_record(_input_counts(spark, _tables(spark, data_dir)))
+
+
+def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per input check."""
+    tb = _tables(spark, data_dir)
+    return qual.validate_dataset(tb.product_listings, tb.listing_codes, tb.new_listings, tb.image_files)
+
+
+def hot_product_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, codes and images per catalog product."""
+    tb = _tables(spark, data_dir)
+    return qual.hot_product_profile(tb.product_listings, tb.listing_codes, tb.image_files)
+
+
+def fetch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest entries resolved to stored files."""
+    tb = _tables(spark, data_dir)
+    return qual.fetch_manifest(tb.object_manifest, tb.image_files)
+
+
+def prepare_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per split, tagged images per split and class distribution."""
+    tb = _tables(spark, data_dir)
+    splits = _splits(tb)
+    return qual.prepare_run_record(splits, img.tag_split_images(splits, tb.image_files))
+
+
+# Run published by the registration query: the shipped blend weight and the
+# largest training and validation quotas (27 classes x 600 and x 50).
+REGISTER_DEFAULTS = dict(run_id="20260701_000000", text_weight=0.82, accuracy=None,
+                         train_samples=16200, val_samples=1350,
+                         training_date=dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc))
+
+
+def register_model(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """The run row that publishing a finished training run appends."""
+    p = {**REGISTER_DEFAULTS, **params}
+    return rns.register_model(spark, _tables(spark, data_dir).model_runs, **p)
+
+
+def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both listing tables with repeated rows kept once and counted."""
+    tb = _tables(spark, data_dir)
+    return lst.dedupe_listings(tb.product_listings, tb.new_listings)
+
+
+def publish_predictions(spark: SparkSession, data_dir: str, version: int | None = None,
+                        run_date: dt.datetime | None = None) -> DataFrame:
+    """A version's predictions appended to a predictions table and read back.
+
+    The run date defaults to the newest training date in the run table."""
+    tb = _tables(spark, data_dir)
+    run = pred.serving_run(tb.model_runs, version)
+    if run_date is None:
+        run_date = tb.model_runs.agg(F.max("training_date")).first()[0]
+    stamped = pred.publish_predictions(pred.predict_from_scores(tb.class_scores, tb.listing_codes, run), run_date)
+    table = new_run_folder(spark, "predictions")
+    pred.write_predictions(spark, stamped, table)
+    return pred.read_predictions(spark, table)
+
+
+def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest listings, codes and both image folders into a new store."""
+    tb = _tables(spark, data_dir)
+    return ld.load_catalog(spark, tb.product_listings, tb.new_listings, tb.listing_codes, tb.image_files,
+                           new_run_folder(spark, "catalog"))
