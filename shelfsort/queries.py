@@ -541,3 +541,23 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     tb = _tables(spark, data_dir)
     return ld.load_catalog(spark, tb.product_listings, tb.new_listings, tb.listing_codes, tb.image_files,
                            new_run_folder(spark, "catalog"))
+
+
+# --- text classifier ----------------------------------------------------------
+
+def train_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text model fitted on the training split, applied to every prepared row."""
+    from shelfsort.operators import models as mdl
+
+    tb = _tables(spark, data_dir)
+    label_map = lab.fit_label_map(tb.listing_codes)
+    k = label_map.select(F.count(F.lit(1))).first()[0]
+    rows = prep.prepare_splits(tb.product_listings, tb.listing_codes, tb.image_files,
+                               TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED, label_map=label_map)
+    vocab = voc.fit_vocabulary(rows.where(F.col("split") == "train"), VOCAB_SIZE)
+    encoded = voc.encode_tokens(rows, vocab, SEQUENCE_LENGTH, VOCAB_SIZE, keep=("split", "label"))
+    model = mdl.train_text_classifier(encoded.where(F.col("split") == "train"), VOCAB_SIZE)
+    probs = mdl.text_probabilities(model, encoded, k, keep=("split", "label"))
+    return probs.select("row_id", "split", "label",
+                        (F.array_position("probs", F.array_max("probs")) - 1).cast("int").alias("predicted"),
+                        F.array_max("probs").alias("max_prob"))

@@ -95,3 +95,25 @@ def exists(spark: SparkSession, uri: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(uri)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(path)
+
+
+_SHIPPED_KEY = "shelfsort.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers.
+
+    Jobs that run Python on executors (Arrow-batched pixel work) pickle
+    references to functions of this package, so the workers must be able to
+    import it.  The package is zipped once per session into the shared root
+    and added with ``addPyFile``."""
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(scratch_path(spark, "packages", f"shelfsort-{uuid.uuid4().hex[:12]}"))
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "shelfsort")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")
