@@ -23,6 +23,8 @@ from shelfsort.plans.prepare import split_keys
 
 FEATURE_COLUMNS = ["split", "row_id", "text", "image_path", "label", "prdtypecode"]
 SPLITS = ("train", "validation", "test")
+# How the feature CSVs spell a null, so that "" stays an empty string.
+NULL_MARK = "\\N"
 
 
 def ascii_text(listings: DataFrame, lemmas: DataFrame, max_words: int = 10,
@@ -50,8 +52,9 @@ def feature_rows(listings: DataFrame, codes: DataFrame, lemmas: DataFrame,
 def write_feature_files(rows: DataFrame, out_dir: str, label_map: DataFrame | None = None) -> None:
     """Write one headed features CSV folder and one labels CSV folder per
     split (``features/split=train`` ...), quotes doubled, replacing earlier
-    files; the label map goes beside them as a headed CSV."""
-    opts = {"header": "true", "escape": '"', "quote": '"'}
+    files; the label map goes beside them as a headed CSV.  Nulls are
+    written as ``\\N`` so that an empty text reads back as an empty string."""
+    opts = {"header": "true", "escape": '"', "quote": '"', "nullValue": NULL_MARK}
     (rows.select("split", "row_id", "text", "image_path")
      .write.mode("overwrite").options(**opts).partitionBy("split").csv(f"{out_dir}/features"))
     (rows.select("split", "row_id", "label")
@@ -71,7 +74,7 @@ LABELS_CSV = T.StructType([
 
 def read_feature_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """The written files read back: one row per (file, row_id)."""
-    opts = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true"}
+    opts = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": NULL_MARK}
     feats = spark.read.schema(FEATURES_CSV).options(**opts).csv(f"{out_dir}/features")
     labs = spark.read.schema(LABELS_CSV).options(**opts).csv(f"{out_dir}/labels")
     a = feats.select(F.concat(F.lit("features_"), "split").alias("file"), "row_id", "text", "image_path",

@@ -1,0 +1,530 @@
+"""Reference SQL (DuckDB) stating what the catalog queries return.
+
+Each constant is one query's expected result, written independently of the
+Spark code in plain SQL over the catalog tables registered as views under
+their own names.  The tests run both and compare.  Shared pieces (the text
+cleaner, the label map, labeled rows, parsed image names) are SQL
+fragments composed into the constants below.
+
+Entity decoding: SQL has no HTML decoder, so the fragment decodes the
+named and numeric entities the listing texts use, ``&amp;`` last so that a
+double-encoded entity is decoded once, as the Spark cleaner does.
+"""
+
+from __future__ import annotations
+
+from shelfsort.functions.stopwords import FRENCH_STOP_WORDS
+from shelfsort.functions.text import HTML_MARKUP, WORD
+
+# Entities decoded by the reference cleaner, in application order.
+ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "''"), ("&nbsp;", " "),
+            ("&eacute;", "é"), ("&middot;", "·"), ("&copy;", "©"), ("&amp;", "&")]
+
+STOP = "[" + ", ".join(f"'{w}'" for w in FRENCH_STOP_WORDS) + "]"
+VOCAB_SPLIT_RE = r"[\s!-/:-@\[-`{-~]+"
+
+
+def strip_sql(x: str) -> str:
+    s = f"regexp_replace(coalesce({x}, ''), '{HTML_MARKUP}', '', 'g')"
+    for ent, ch in ENTITIES:
+        s = f"replace({s}, '{ent}', '{ch}')"
+    return s
+
+
+def words_sql(x: str) -> str:
+    return f"regexp_extract_all(lower(coalesce({x}, '')), '{WORD}')"
+
+
+def nostop_sql(arr: str) -> str:
+    return f"list_filter({arr}, lambda w: NOT list_contains({STOP}, w))"
+
+
+def clean_sql(x: str) -> str:
+    return f"array_to_string({nostop_sql(words_sql(strip_sql(x)))}, ' ')"
+
+
+def ascii_words_sql(x: str) -> str:
+    return nostop_sql(f"list_transform(regexp_extract_all({strip_sql(x)}, '[a-zA-Z]+'), lambda w: lower(w))")
+
+
+def hash_sql(seed: str, key: str = "row_id") -> str:
+    return f"md5(concat({seed}, ':', CAST({key} AS VARCHAR)))"
+
+
+LISTINGS = "(SELECT DISTINCT row_id, designation, description, productid, imageid FROM product_listings)"
+NEW_LISTINGS = "(SELECT DISTINCT row_id, designation, description, productid, imageid FROM new_listings)"
+LABELED = ("(SELECT row_id, min(prdtypecode) AS prdtypecode FROM listing_codes GROUP BY row_id "
+           "HAVING min(prdtypecode) = max(prdtypecode))")
+LABEL_MAP = ("(SELECT prdtypecode, CAST(row_number() OVER (ORDER BY min(row_id), prdtypecode) - 1 AS INTEGER) "
+             "AS label, min(row_id) AS first_row_id, count(*) AS n_rows FROM listing_codes "
+             "WHERE prdtypecode IS NOT NULL GROUP BY prdtypecode)")
+PARTS = ("(SELECT path, length, regexp_extract(path, '([^/]*)/[^/]*$', 1) AS origin, "
+         "string_split(replace(regexp_extract(path, '[^/]*$'), '.jpg', ''), '_') AS parts FROM image_files)")
+PARSED_ALL = (f"(SELECT path, length, origin, CASE WHEN len(parts) >= 4 AND try_cast(parts[2] AS BIGINT) IS NOT NULL "
+              f"AND try_cast(parts[4] AS BIGINT) IS NOT NULL THEN try_cast(parts[2] AS BIGINT) END AS imageid, "
+              f"CASE WHEN len(parts) >= 4 AND try_cast(parts[2] AS BIGINT) IS NOT NULL "
+              f"AND try_cast(parts[4] AS BIGINT) IS NOT NULL THEN try_cast(parts[4] AS BIGINT) END AS productid "
+              f"FROM {PARTS})")
+PARSED = f"(SELECT * FROM {PARSED_ALL} WHERE imageid IS NOT NULL)"
+TRAIN_IMAGES = ("(SELECT productid, imageid, min(path) AS image_path, count(*) AS n_matches "
+                f"FROM {PARSED} WHERE origin = 'image_train' GROUP BY productid, imageid)")
+
+SPLITS = f"""(
+  WITH k AS (SELECT l.row_id, c.prdtypecode, m.label FROM {LISTINGS} l JOIN {LABELED} c USING (row_id)
+             JOIN {LABEL_MAP} m USING (prdtypecode)),
+       r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY {hash_sql("'42'")}, row_id) AS rnk FROM k)
+  SELECT CASE WHEN r.rnk <= 600 THEN 'train' WHEN r.rnk <= 650 THEN 'validation' ELSE 'test' END AS split,
+         r.row_id, {clean_sql("l.designation || coalesce(l.description, '')")} AS text,
+         l.productid, l.imageid, i.image_path, r.label, r.prdtypecode, r.rnk
+  FROM r JOIN {LISTINGS} l USING (row_id)
+  LEFT JOIN {TRAIN_IMAGES} i ON i.productid = l.productid AND i.imageid = l.imageid)"""
+
+STRATIFIED = f"""(
+  SELECT row_id, prdtypecode,
+         row_number() OVER (PARTITION BY prdtypecode ORDER BY {hash_sql("'42'")}, row_id) AS rnk
+  FROM {LABELED})"""
+
+MERGE_TEXT_SQL = f"SELECT row_id, designation || coalesce(description, '') AS text FROM {LISTINGS}"
+STRIP_HTML_SQL = f"SELECT row_id, {strip_sql('description')} AS plain FROM {LISTINGS}"
+NORMALIZE_TEXT_SQL = f"SELECT row_id, array_to_string({words_sql('designation')}, ' ') AS norm FROM {LISTINGS}"
+REMOVE_STOPWORDS_SQL = f"SELECT row_id, {nostop_sql(words_sql('designation'))} AS words FROM {LISTINGS}"
+CLEAN_TEXT_SQL = f"""
+WITH c AS (SELECT row_id, {clean_sql('designation')} AS a, {clean_sql('description')} AS b FROM {LISTINGS})
+SELECT row_id, a AS clean_designation, b AS clean_description,
+       concat_ws(' ', nullif(a, ''), nullif(b, '')) AS clean_text FROM c"""
+
+ATTACH_TARGETS_SQL = f"""
+SELECT coalesce(l.row_id, c.row_id) AS row_id, l.designation, l.description, l.productid, l.imageid, c.prdtypecode
+FROM {LISTINGS} l FULL JOIN (SELECT DISTINCT row_id, prdtypecode FROM listing_codes) c ON l.row_id = c.row_id"""
+FIT_LABEL_MAP_SQL = f"SELECT * FROM {LABEL_MAP}"
+ENCODE_LABELS_SQL = f"""
+SELECT c.row_id, c.prdtypecode, m.label FROM (SELECT DISTINCT row_id, prdtypecode FROM listing_codes) c
+LEFT JOIN {LABEL_MAP} m ON m.prdtypecode = c.prdtypecode"""
+LABEL_CONFLICTS_SQL = """
+WITH g AS (SELECT row_id, count(*) AS n_rows,
+                  coalesce(list_sort(list_distinct(list(prdtypecode) FILTER (WHERE prdtypecode IS NOT NULL))), []) AS codes,
+                  count(*) FILTER (WHERE prdtypecode IS NULL) AS n_null
+           FROM listing_codes GROUP BY row_id)
+SELECT row_id, n_rows, codes,
+       CASE WHEN len(codes) >= 2 THEN 'conflict' WHEN n_null > 0 THEN 'null' ELSE 'repeat' END AS kind
+FROM g WHERE n_null > 0 OR n_rows > 1 OR len(codes) >= 2"""
+ONE_HOT_LABELS_SQL = f"""
+SELECT l.row_id, m.label,
+       list_transform(range(0, (SELECT count(*) FROM {LABEL_MAP})),
+                      lambda i: CASE WHEN i = m.label THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) AS vector
+FROM {LABELED} l JOIN {LABEL_MAP} m USING (prdtypecode)"""
+UNION_LISTINGS_SQL = """
+SELECT 'train' AS source, row_id, designation, description, productid, imageid FROM product_listings
+UNION ALL SELECT 'new', row_id, designation, description, productid, imageid FROM new_listings"""
+HEAD_ROWS_SQL = f"SELECT * FROM {NEW_LISTINGS} ORDER BY row_id LIMIT 10"
+
+
+def _null_profile_part(table: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows, "
+            f"count(*) FILTER (WHERE {column} IS NULL) AS n_null, "
+            f"count(*) FILTER (WHERE {column} IS NOT NULL AND regexp_full_match({column}, '[\\s\\p{{Z}}]*')) AS n_blank "
+            f"FROM {table}")
+
+
+NULL_PROFILE_SQL = " UNION ALL ".join(_null_profile_part(t, c) for t in ("product_listings", "new_listings")
+                                      for c in ("designation", "description"))
+
+STRATIFIED_SPLIT_SQL = f"""
+SELECT row_id, prdtypecode,
+       CASE WHEN rnk <= 600 THEN 'train' WHEN rnk <= 650 THEN 'validation' ELSE 'test' END AS split,
+       CAST(rnk AS INTEGER) AS rank FROM {STRATIFIED}"""
+CLASS_DISTRIBUTION_SQL = f"""
+SELECT CASE WHEN rnk <= 600 THEN 'train' WHEN rnk <= 650 THEN 'validation' ELSE 'test' END AS split,
+       m.label, s.prdtypecode, count(*) AS n_rows
+FROM {STRATIFIED} s JOIN {LABEL_MAP} m USING (prdtypecode) GROUP BY ALL"""
+SAMPLE_PER_CLASS_SQL = f"SELECT row_id, prdtypecode FROM {STRATIFIED} WHERE rnk <= 50"
+REMAINING_ROWS_SQL = f"SELECT row_id, prdtypecode FROM {STRATIFIED} WHERE rnk > 600"
+SHUFFLE_ROWS_SQL = f"""
+SELECT row_id, row_number() OVER (ORDER BY {hash_sql("'7'")}, row_id) - 1 AS position
+FROM {STRATIFIED} WHERE rnk <= 600"""
+ASSIGN_BATCHES_SQL = f"""
+WITH t AS (SELECT row_id FROM {STRATIFIED} WHERE rnk <= 600),
+     e AS (SELECT CAST(range AS INTEGER) AS epoch FROM range(3)),
+     p AS (SELECT epoch, row_id, row_number() OVER (PARTITION BY epoch
+                  ORDER BY md5(concat(CAST(epoch + 100 AS VARCHAR), ':', CAST(row_id AS VARCHAR))), row_id) - 1 AS pos
+           FROM t, e)
+SELECT epoch, row_id, pos // 32 AS batch FROM p"""
+EVALUATION_SAMPLE_SQL = f"SELECT row_id, prdtypecode FROM {LABELED} ORDER BY {hash_sql(chr(39) + '43' + chr(39))}, row_id LIMIT 1000"
+UNDERSIZED_CLASSES_SQL = f"""
+SELECT prdtypecode, count(*) AS n_rows, 650 - count(*) AS missing FROM {LABELED}
+GROUP BY prdtypecode HAVING count(*) < 650"""
+
+PARSE_IMAGE_NAME_SQL = f"SELECT path, origin, imageid, productid FROM {PARSED}"
+BUILD_IMAGE_PATH_SQL = f"""
+SELECT row_id, 'image_train/image_' || imageid || '_product_' || productid || '.jpg' AS image_path FROM {LISTINGS}"""
+SCAN = f"""(
+  SELECT sha256(p.origin || '/' || regexp_extract(p.path, '[^/]*$')) AS file_id, p.path, p.origin, p.imageid,
+         p.productid, p.length,
+         CASE WHEN p.imageid IS NULL THEN 'bad_name'
+              WHEN starts_with(hex(f.content), 'FFD8FF') OR starts_with(hex(f.content), '89504E47') THEN 'loaded'
+              ELSE 'unreadable' END AS status
+  FROM {PARSED_ALL} p JOIN image_files f USING (path)
+  WHERE ends_with(regexp_extract(p.path, '[^/]*$'), '.jpg'))"""
+SCAN_IMAGES_SQL = f"SELECT * FROM {SCAN}"
+INGEST_SUMMARY_SQL = f"SELECT origin, status, count(*) AS n_files FROM {SCAN} GROUP BY ALL"
+LINK_IMAGES_SQL = f"""
+SELECT l.row_id, l.productid, l.imageid, i.image_path, coalesce(i.n_matches, 0) AS n_matches
+FROM {LISTINGS} l LEFT JOIN {TRAIN_IMAGES} i ON i.productid = l.productid AND i.imageid = l.imageid"""
+MISSING_IMAGES_SQL = f"""
+SELECT 'image_train' AS origin, row_id, productid, imageid FROM {LISTINGS} l
+WHERE NOT EXISTS (SELECT 1 FROM {PARSED} p WHERE p.origin = 'image_train' AND p.productid = l.productid AND p.imageid = l.imageid)
+UNION ALL
+SELECT 'image_test', row_id, productid, imageid FROM {NEW_LISTINGS} l
+WHERE NOT EXISTS (SELECT 1 FROM {PARSED} p WHERE p.origin = 'image_test' AND p.productid = l.productid AND p.imageid = l.imageid)"""
+ORPHAN_IMAGES_SQL = f"""
+WITH keys AS (SELECT 'image_train' AS origin, productid, imageid FROM product_listings
+              UNION SELECT 'image_test', productid, imageid FROM new_listings)
+SELECT path, 'bad_name' AS reason FROM {PARSED_ALL} WHERE imageid IS NULL
+UNION ALL
+SELECT p.path, 'no_listing' FROM {PARSED} p
+WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.origin = p.origin AND k.productid = p.productid AND k.imageid = p.imageid)"""
+EXAMPLE_IMAGES_SQL = f"""
+SELECT origin, min(path) AS path, arg_min(imageid, path) AS imageid, arg_min(productid, path) AS productid,
+       arg_min(length, path) AS length FROM {PARSED} GROUP BY origin"""
+IMAGE_KEY_INDEX_SQL = f"""
+WITH links AS ({LINK_IMAGES_SQL})
+SELECT productid || '_' || imageid AS key, productid, imageid, min(image_path) AS image_path,
+       count(DISTINCT row_id) AS n_listings
+FROM links WHERE image_path IS NOT NULL GROUP BY productid, imageid"""
+SUBSET_WITH_IMAGES_SQL = f"""
+WITH s AS (SELECT * FROM {LISTINGS} ORDER BY row_id LIMIT 1000)
+SELECT 'listing' AS kind, row_id, CAST(NULL AS VARCHAR) AS ref FROM s
+UNION ALL SELECT 'code', c.row_id, NULL FROM (SELECT DISTINCT row_id, prdtypecode FROM listing_codes) c
+          WHERE c.row_id IN (SELECT row_id FROM s)
+UNION ALL SELECT 'image', NULL, p.path FROM {PARSED} p WHERE p.origin = 'image_train'
+          AND EXISTS (SELECT 1 FROM s WHERE s.productid = p.productid AND s.imageid = p.imageid)"""
+
+PREPARE_SPLITS_SQL = f"SELECT split, row_id, text, productid, imageid, image_path, label FROM {SPLITS}"
+SPLIT_WORD_COUNTS_SQL = f"""
+SELECT split, label, prdtypecode, count(*) AS n_products,
+       sum(CASE WHEN text = '' THEN 0 ELSE len(string_split(text, ' ')) END) AS n_words
+FROM {SPLITS} GROUP BY ALL"""
+TAG = f"""(
+  SELECT s.split, s.row_id, s.label, s.productid, s.imageid, p.path AS original_path,
+         s.split || '/' || s.productid || '_' || s.imageid || '.jpg' AS filename
+  FROM {SPLITS} s JOIN {PARSED} p ON p.origin = 'image_train' AND p.productid = s.productid AND p.imageid = s.imageid)"""
+TAG_SPLIT_IMAGES_SQL = f"SELECT * FROM {TAG}"
+SPLIT_IMAGE_COUNTS_SQL = f"""
+SELECT s.split, count(t.row_id) AS n_images
+FROM (VALUES ('train'), ('validation'), ('test')) s(split) LEFT JOIN {TAG} t USING (split) GROUP BY s.split"""
+FETCH_IMAGES_BY_ID_SQL = f"""
+SELECT s.split, s.row_id, f.length, f.content FROM {SPLITS} s JOIN image_files f ON f.path = s.image_path"""
+
+# --- stored scores ---------------------------------------------------------------
+TRUTH = f"(SELECT l.row_id, m.label AS truth FROM {LABELED} l JOIN {LABEL_MAP} m USING (prdtypecode))"
+SCORED = f"""(
+  SELECT s.model_version, s.modality, s.row_id, t.truth,
+         CAST(list_position(s.probs, list_max(s.probs)) - 1 AS INTEGER) AS predicted, s.probs
+  FROM class_scores s JOIN {TRUTH} t USING (row_id))"""
+ALIGN = """(
+  SELECT t.model_version, t.row_id, t.probs AS text_probs, i.probs AS image_probs
+  FROM (SELECT * FROM class_scores WHERE modality = 'text') t
+  LEFT JOIN (SELECT * FROM class_scores WHERE modality = 'image') i
+  ON i.model_version = t.model_version AND i.row_id = t.row_id)"""
+
+
+def blend_sql(text: str, image: str, w: str) -> str:
+    return (f"list_transform(range(1, len({text}) + 1), "
+            f"lambda j: {w} * {text}[j] + (CAST(1.0 AS DOUBLE) - {w}) * {image}[j])")
+
+
+def argmax_sql(p: str) -> str:
+    return f"CAST(list_position({p}, list_max({p})) - 1 AS INTEGER)"
+
+
+ALIGN_SCORES_SQL = f"SELECT * FROM {ALIGN}"
+BLEND_PROBABILITIES_SQL = f"""
+SELECT model_version, row_id,
+       CASE WHEN image_probs IS NULL THEN text_probs
+            ELSE {blend_sql('text_probs', 'image_probs', 'CAST(0.82 AS DOUBLE)')} END AS probs
+FROM {ALIGN}"""
+ARGMAX_CLASS_SQL = f"""
+SELECT row_id, model_version, modality, {argmax_sql('probs')} AS label, list_max(probs) AS max_prob
+FROM class_scores"""
+DECODE_PREDICTIONS_SQL = f"""
+SELECT s.row_id, s.model_version, {argmax_sql('s.probs')} AS label,
+       coalesce(CAST(m.prdtypecode AS VARCHAR), 'Unknown') AS category_code
+FROM class_scores s LEFT JOIN {LABEL_MAP} m ON m.label = {argmax_sql('s.probs')}
+WHERE s.modality = 'text'"""
+ACCURACY_BY_VERSION_SQL = f"""
+SELECT model_version, modality, count(*) AS n_rows, avg(CAST(predicted = truth AS DOUBLE)) AS accuracy
+FROM {SCORED} GROUP BY ALL"""
+CROSS_ENTROPY_SQL = f"""
+SELECT model_version, modality, count(*) AS n_rows,
+       avg(-ln(greatest(coalesce(probs[truth + 1], 0), 1e-7))) AS loss
+FROM {SCORED} GROUP BY ALL"""
+CONFUSION = f"(SELECT model_version, modality, truth, predicted, count(*) AS n FROM {SCORED} GROUP BY ALL)"
+CONFUSION_COUNTS_SQL = f"SELECT model_version, modality, truth AS label, predicted, n AS n_rows FROM {CONFUSION}"
+STATS = f"""(
+  WITH c AS {CONFUSION},
+  cls AS (SELECT model_version, modality, truth AS label FROM c UNION SELECT model_version, modality, predicted FROM c),
+  s AS (SELECT k.model_version, k.modality, k.label,
+               coalesce(sum(c.n) FILTER (WHERE c.truth = k.label AND c.predicted = k.label), 0) AS tp,
+               coalesce(sum(c.n) FILTER (WHERE c.predicted = k.label AND c.truth <> k.label), 0) AS fp,
+               coalesce(sum(c.n) FILTER (WHERE c.truth = k.label AND c.predicted <> k.label), 0) AS fn
+        FROM cls k JOIN c ON c.model_version = k.model_version AND c.modality = k.modality
+        GROUP BY k.model_version, k.modality, k.label)
+  SELECT *, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
+            CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall,
+            CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1 FROM s)"""
+MACRO_METRICS_SQL = f"""
+SELECT model_version, modality, avg(precision) AS precision_macro, avg(recall) AS recall_macro, avg(f1) AS f1_macro
+FROM {STATS} GROUP BY ALL"""
+PER_CLASS_F1_SQL = f"""
+WITH g AS (SELECT DISTINCT model_version, modality FROM {SCORED}),
+     k AS (SELECT CAST(range AS INTEGER) AS label FROM range((SELECT count(*) FROM {LABEL_MAP})))
+SELECT g.model_version, g.modality, k.label, coalesce(s.f1, 0) AS f1
+FROM g CROSS JOIN k LEFT JOIN {STATS} s
+  ON s.model_version = g.model_version AND s.modality = g.modality AND s.label = k.label"""
+SEARCH_BLEND_WEIGHTS_SQL = f"""
+WITH a AS (SELECT x.*, t.truth, l.prdtypecode FROM {ALIGN} x JOIN {TRUTH} t USING (row_id)
+           JOIN {LABELED} l USING (row_id) WHERE x.image_probs IS NOT NULL),
+     s AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY model_version, prdtypecode
+                                                       ORDER BY {hash_sql("'42'")}, row_id) <= 50),
+     g AS (SELECT s.model_version, i.range AS i,
+                  sum(CAST({argmax_sql(blend_sql('s.text_probs', 's.image_probs', 'CAST(i.range AS DOUBLE) * CAST(0.01 AS DOUBLE)'))} = s.truth AS BIGINT)) AS n_correct,
+                  count(*) AS n_rows
+           FROM s CROSS JOIN range(101) i GROUP BY ALL),
+     b AS (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY n_correct DESC, i) = 1)
+SELECT model_version, CAST(i AS DOUBLE) * CAST(0.01 AS DOUBLE) AS text_weight,
+       CAST(1.0 AS DOUBLE) - CAST(i AS DOUBLE) * CAST(0.01 AS DOUBLE) AS image_weight,
+       n_correct, n_rows, n_correct / n_rows AS accuracy FROM b"""
+SERVING = ("(SELECT * FROM model_runs WHERE status = 'completed' "
+           "ORDER BY training_date DESC, model_version DESC LIMIT 1)")
+PREDICT = f"""(
+  SELECT x.model_version, x.row_id,
+         CASE WHEN x.image_probs IS NULL THEN x.text_probs
+              ELSE {blend_sql('x.text_probs', 'x.image_probs', 'r.text_weight')} END AS p,
+         x.image_probs IS NOT NULL AS has_image
+  FROM {ALIGN} x JOIN {SERVING} r ON r.model_version = x.model_version)"""
+PREDICT_FROM_SCORES_SQL = f"""
+SELECT p.model_version, p.row_id, {argmax_sql('p.p')} AS label,
+       coalesce(CAST(m.prdtypecode AS VARCHAR), 'Unknown') AS category_code,
+       p.p[{argmax_sql('p.p')} + 1] AS confidence, p.has_image
+FROM {PREDICT} p LEFT JOIN {LABEL_MAP} m ON m.label = {argmax_sql('p.p')}"""
+EVALUATE_MODEL_VERSION_SQL = f"""
+WITH cand AS (SELECT DISTINCT s.row_id FROM class_scores s JOIN {SERVING} r ON r.model_version = s.model_version
+              WHERE s.modality = 'text' AND s.row_id IN (SELECT row_id FROM {LABELED})),
+     smp AS (SELECT row_id FROM cand ORDER BY {hash_sql(chr(39) + '43' + chr(39))}, row_id LIMIT 1000),
+     pr AS (SELECT p.model_version, p.row_id, {argmax_sql('p.p')} AS predicted, t.truth
+            FROM {PREDICT} p JOIN smp USING (row_id) JOIN {TRUTH} t USING (row_id)),
+     c AS (SELECT model_version, truth, predicted, count(*) AS n FROM pr GROUP BY ALL),
+     cls AS (SELECT model_version, truth AS label FROM c UNION SELECT model_version, predicted FROM c),
+     st AS (SELECT k.model_version, k.label,
+                   coalesce(sum(c.n) FILTER (WHERE c.truth = k.label AND c.predicted = k.label), 0) AS tp,
+                   coalesce(sum(c.n) FILTER (WHERE c.predicted = k.label AND c.truth <> k.label), 0) AS fp,
+                   coalesce(sum(c.n) FILTER (WHERE c.truth = k.label AND c.predicted <> k.label), 0) AS fn
+            FROM cls k JOIN c USING (model_version) GROUP BY ALL),
+     m AS (SELECT model_version,
+                  avg(CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END) AS precision_macro,
+                  avg(CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END) AS recall_macro,
+                  avg(CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END) AS f1_macro
+           FROM st GROUP BY model_version),
+     a AS (SELECT model_version, avg(CAST(predicted = truth AS DOUBLE)) AS accuracy,
+                  CAST(count(*) AS DOUBLE) AS sample_size FROM pr GROUP BY model_version)
+SELECT model_version, metric, value FROM (SELECT * FROM a JOIN m USING (model_version))
+UNPIVOT (value FOR metric IN (accuracy, precision_macro, recall_macro, f1_macro, sample_size))"""
+RESOLVE_MODEL_RUN_SQL = f"SELECT run_id, model_version, training_date, text_weight, image_weight FROM {SERVING}"
+SELECT_BEST_CHECKPOINT_SQL = """
+WITH s AS (SELECT DISTINCT run_id, model, step, val_loss FROM training_steps WHERE val_loss IS NOT NULL),
+     b AS (SELECT *, min(val_loss) OVER (PARTITION BY run_id, model ORDER BY step
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before FROM s),
+     i AS (SELECT *, CAST(best_before IS NULL OR val_loss < best_before AS INTEGER) AS imp FROM b),
+     g AS (SELECT *, sum(imp) OVER (PARTITION BY run_id, model ORDER BY step) AS grp FROM i),
+     k AS (SELECT *, row_number() OVER (PARTITION BY run_id, model, grp ORDER BY step) - 1 AS streak FROM g),
+     stop AS (SELECT run_id, model, min(step) AS stop_at FROM k WHERE streak = 3 GROUP BY ALL),
+     kept AS (SELECT k.* FROM k LEFT JOIN stop USING (run_id, model) WHERE stop.stop_at IS NULL OR k.step <= stop.stop_at)
+SELECT kept.run_id, kept.model, arg_min(kept.step, (kept.val_loss, kept.step)) AS best_step,
+       min(kept.val_loss) AS best_val_loss, max(kept.step) AS stop_step,
+       coalesce(max(stop.stop_at) IS NOT NULL AND (SELECT max(step) FROM s WHERE s.run_id = kept.run_id
+                AND s.model = kept.model) > max(stop.stop_at), false) AS stopped_early
+FROM kept LEFT JOIN stop USING (run_id, model) GROUP BY kept.run_id, kept.model"""
+
+# --- vocabulary and the daily cleaner ----------------------------------------------
+OCC = f"""(
+  SELECT row_id, unnest(w) AS token, generate_subscripts(w, 1) AS pos
+  FROM (SELECT row_id, list_filter(string_split_regex(text, '{VOCAB_SPLIT_RE}'), lambda x: x <> '') AS w
+        FROM {SPLITS} WHERE split = 'train'))"""
+VOCAB = f"""(
+  WITH d AS (SELECT row_id, token, count(*) AS n, min(pos) AS pos FROM {OCC} GROUP BY ALL),
+       t AS (SELECT token, sum(n) AS term_count, count(*) AS doc_count, min((row_id, pos)) AS f FROM d GROUP BY token)
+  SELECT token, CAST(row_number() OVER (ORDER BY term_count DESC, f) + 1 AS INTEGER) AS token_id,
+         CAST(term_count AS BIGINT) AS term_count, doc_count
+  FROM t QUALIFY token_id < 10000)"""
+FIT_VOCABULARY_SQL = f"""
+SELECT '<OOV>' AS token, 1 AS token_id, CAST(NULL AS BIGINT) AS term_count, CAST(NULL AS BIGINT) AS doc_count
+UNION ALL SELECT * FROM {VOCAB}"""
+ENCODE_TOKENS_SQL = f"""
+WITH r AS (SELECT row_id, split,
+                  list_filter(string_split_regex(text, '{VOCAB_SPLIT_RE}'), lambda x: x <> '')[1:10] AS w FROM {SPLITS}),
+     e AS (SELECT row_id, unnest(w) AS token, generate_subscripts(w, 1) AS pos FROM r),
+     m AS (SELECT e.row_id, list(coalesce(v.token_id, 1) ORDER BY e.pos) AS ids
+           FROM e LEFT JOIN {VOCAB} v USING (token) GROUP BY e.row_id)
+SELECT r.row_id, r.split, list_concat(coalesce(m.ids, []), [0, 0, 0, 0, 0, 0, 0, 0, 0, 0])[1:10] AS ids
+FROM r LEFT JOIN m USING (row_id)"""
+
+
+def lemmatized_sql(words_relation: str) -> str:
+    """(row_id, lemmas) from a relation of (row_id, w) word lists."""
+    return f"""(
+  WITH e AS (SELECT row_id, unnest(w) AS word, generate_subscripts(w, 1) AS pos FROM {words_relation}),
+       m AS (SELECT e.row_id, list(coalesce(p.lemma, e.word) ORDER BY e.pos) AS lemmas
+             FROM e LEFT JOIN lemma_pairs p ON p.token = e.word GROUP BY e.row_id)
+  SELECT r.row_id, coalesce(m.lemmas, []) AS lemmas FROM {words_relation} r LEFT JOIN m USING (row_id))"""
+
+
+_MERGED = "designation || coalesce(description, '')"
+ASCII_WORDS = f"(SELECT row_id, {ascii_words_sql(_MERGED)}[1:10] AS w FROM {LISTINGS})"
+ASCII_TEXT = f"(SELECT row_id, array_to_string(lemmas, ' ') AS text FROM {lemmatized_sql(ASCII_WORDS)})"
+LEMMATIZE_TOKENS_SQL = "SELECT row_id, lemmas FROM " + lemmatized_sql(
+    f"(SELECT row_id, regexp_extract_all(lower(coalesce(designation, '')), '[a-zA-Z]+') AS w FROM {LISTINGS})")
+CLEAN_TEXT_ASCII_SQL = f"SELECT * FROM {ASCII_TEXT}"
+FEATURES = f"""(
+  SELECT s.split, s.row_id, a.text, 'image_train/image_' || l.imageid || '_product_' || l.productid || '.jpg' AS image_path,
+         s.label, s.prdtypecode
+  FROM {SPLITS} s JOIN {ASCII_TEXT} a USING (row_id) JOIN {LISTINGS} l USING (row_id))"""
+BUILD_FEATURE_FILES_SQL = f"SELECT * FROM {FEATURES}"
+EXPORT_SPLIT_CSV_SQL = f"""
+SELECT 'features_' || split AS file, row_id, text, image_path, CAST(NULL AS INTEGER) AS label FROM {FEATURES}
+UNION ALL SELECT 'labels_' || split, row_id, NULL, NULL, label FROM {FEATURES}"""
+REFRESH_ON_ARRIVAL_SQL = BUILD_FEATURE_FILES_SQL
+
+# --- status, validation, records ------------------------------------------------------
+COUNTS = """(
+  SELECT 'products_train' AS item, (SELECT count(*) FROM product_listings) AS count
+  UNION ALL SELECT 'products_test', (SELECT count(*) FROM new_listings)
+  UNION ALL SELECT 'targets', (SELECT count(*) FROM listing_codes)
+  UNION ALL SELECT 'images_train', (SELECT count(*) FROM image_files
+                                     WHERE regexp_extract(path, '([^/]*)/[^/]*$', 1) = 'image_train')
+  UNION ALL SELECT 'images_test', (SELECT count(*) FROM image_files
+                                    WHERE regexp_extract(path, '([^/]*)/[^/]*$', 1) = 'image_test'))"""
+DATA_STATUS_SQL = f"""
+WITH c AS (SELECT * FROM {COUNTS} UNION ALL SELECT 'total', (SELECT sum(count) FROM {COUNTS}))
+SELECT item, CAST(count AS BIGINT) AS count, count > 0 AS exists,
+       (SELECT min(count) FROM {COUNTS}) > 0 AS ready FROM c"""
+LOAD_RUN_RECORD_SQL = f"""
+WITH c AS (SELECT list(CASE item WHEN 'images_train' THEN 'image_train' WHEN 'images_test' THEN 'image_test'
+                          ELSE item END ORDER BY ord) FILTER (WHERE count > 0) AS files,
+                  count(*) FILTER (WHERE count = 0) AS n_missing
+           FROM (SELECT *, row_number() OVER () AS ord FROM {COUNTS}))
+SELECT CASE WHEN n_missing = 0 THEN 'completed' ELSE 'failed' END AS status, coalesce(files, []) AS files,
+       CASE WHEN n_missing = 0 THEN NULL ELSE 'missing or empty inputs' END AS error_message FROM c"""
+VALIDATE_DATASET_SQL = f"""
+WITH v AS (
+  SELECT 'listings_duplicate_row_id' AS "check", (SELECT count(*) - count(DISTINCT row_id) FROM product_listings) AS violations
+  UNION ALL SELECT 'listings_without_code', (SELECT count(*) FROM {LISTINGS} l
+      WHERE l.row_id NOT IN (SELECT row_id FROM listing_codes))
+  UNION ALL SELECT 'codes_without_listing', (SELECT count(DISTINCT row_id) FROM listing_codes
+      WHERE row_id NOT IN (SELECT row_id FROM product_listings))
+  UNION ALL SELECT 'codes_null', (SELECT count(*) FROM listing_codes WHERE prdtypecode IS NULL)
+  UNION ALL SELECT 'codes_conflicting', (SELECT count(*) FROM (SELECT row_id FROM listing_codes
+      WHERE prdtypecode IS NOT NULL GROUP BY row_id HAVING count(DISTINCT prdtypecode) >= 2))
+  UNION ALL SELECT 'titles_null', (SELECT count(*) FROM {LISTINGS} WHERE designation IS NULL)
+  UNION ALL SELECT 'new_listings_empty', (SELECT CASE WHEN count(*) = 0 THEN 1 ELSE 0 END FROM new_listings)
+  UNION ALL SELECT 'train_images_missing', (SELECT count(*) FROM {LISTINGS} l WHERE NOT EXISTS
+      (SELECT 1 FROM {PARSED} p WHERE p.origin = 'image_train' AND p.productid = l.productid AND p.imageid = l.imageid)))
+SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM v"""
+HOT_PRODUCT_PROFILE_SQL = f"""
+WITH l AS {LISTINGS},
+     c AS (SELECT DISTINCT row_id, prdtypecode FROM listing_codes WHERE prdtypecode IS NOT NULL),
+     img AS (SELECT p.productid, count(DISTINCT p.path) AS n_images FROM {PARSED} p
+             WHERE p.origin = 'image_train' AND EXISTS (SELECT 1 FROM l WHERE l.productid = p.productid
+                                                        AND l.imageid = p.imageid) GROUP BY p.productid)
+SELECT l.productid, count(DISTINCT l.row_id) AS n_listings, count(DISTINCT c.row_id) AS n_coded,
+       count(DISTINCT c.prdtypecode) AS n_codes, coalesce(any_value(img.n_images), 0) AS n_images,
+       count(DISTINCT l.row_id) / (SELECT count(*) FROM l) AS share
+FROM l LEFT JOIN c USING (row_id) LEFT JOIN img USING (productid) GROUP BY l.productid"""
+FETCH_MANIFEST_SQL = """
+WITH u AS (SELECT DISTINCT trim(line, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS uri
+           FROM object_manifest),
+     v AS (SELECT uri, regexp_extract(uri, '[^/]*$') AS filename FROM u WHERE uri <> '' AND NOT starts_with(uri, '#')),
+     f AS (SELECT regexp_extract(path, '[^/]*$') AS filename, arg_min(length, path) AS length FROM image_files GROUP BY 1)
+SELECT v.uri, v.filename, f.length AS content_length, CASE WHEN f.filename IS NULL THEN 'missing' ELSE 'ok' END AS status
+FROM v LEFT JOIN f USING (filename)"""
+PREPARE_RUN_RECORD_SQL = f"""
+WITH s AS {SPLITS}, t AS {TAG}
+SELECT (SELECT count(*) FROM s) AS total,
+       (SELECT count(*) FROM s WHERE split = 'train') AS train,
+       (SELECT count(*) FROM s WHERE split = 'validation') AS validation,
+       (SELECT count(*) FROM s WHERE split = 'test') AS test,
+       (SELECT count(*) FROM t WHERE split = 'train') AS images_train,
+       (SELECT count(*) FROM t WHERE split = 'validation') AS images_validation,
+       (SELECT count(*) FROM t WHERE split = 'test') AS images_test,
+       (SELECT map_from_entries(list((k, n))) FROM (SELECT split || ':' || label AS k, count(*) AS n FROM s GROUP BY ALL))
+         AS distribution"""
+REGISTER_MODEL_SQL = """
+SELECT '20260701_000000' AS run_id, CAST(coalesce(max(model_version), 0) + 1 AS INTEGER) AS model_version,
+       TIMESTAMP '2026-07-01 00:00:00' AS training_date, 'completed' AS status,
+       CAST(0.82 AS DOUBLE) AS text_weight, CAST(1.0 AS DOUBLE) - CAST(0.82 AS DOUBLE) AS image_weight,
+       CAST(NULL AS DOUBLE) AS accuracy, CAST(16200 AS BIGINT) AS train_samples, CAST(1350 AS BIGINT) AS val_samples
+FROM model_runs"""
+DEDUPE_LISTINGS_SQL = """
+SELECT 'train' AS source, row_id, designation, description, productid, imageid, count(*) AS n_copies
+FROM product_listings GROUP BY ALL
+UNION ALL SELECT 'new', row_id, designation, description, productid, imageid, count(*) FROM new_listings GROUP BY ALL"""
+PUBLISH_PREDICTIONS_SQL = f"""
+SELECT model_version AS version, (SELECT max(training_date) FROM model_runs) AS date, row_id, label, category_code
+FROM ({PREDICT_FROM_SCORES_SQL})"""
+NULL_TEXTS = "('', 'NA', 'N/A', 'null', 'None', 'nan')"
+LOAD_CATALOG_SQL = f"""
+WITH img AS (SELECT regexp_extract(p.path, '([^/]*)/[^/]*$', 1) AS origin, p.imageid IS NOT NULL AND
+                    (starts_with(hex(f.content), 'FFD8FF') OR starts_with(hex(f.content), '89504E47')) AS ok
+             FROM {PARSED_ALL} p JOIN image_files f USING (path)),
+     loaded AS (
+       SELECT 'products_train' AS target, (SELECT count(*) FROM (SELECT DISTINCT row_id, designation,
+              CASE WHEN description IN {NULL_TEXTS} THEN NULL ELSE description END, productid, imageid
+              FROM product_listings)) AS n
+       UNION ALL SELECT 'products_test', (SELECT count(*) FROM (SELECT DISTINCT row_id, designation,
+              CASE WHEN description IN {NULL_TEXTS} THEN NULL ELSE description END, productid, imageid FROM new_listings))
+       UNION ALL SELECT 'targets', (SELECT count(*) FROM (SELECT DISTINCT row_id, prdtypecode FROM listing_codes))
+       UNION ALL SELECT 'images_train', (SELECT count(*) FROM img WHERE origin = 'image_train' AND ok)
+       UNION ALL SELECT 'images_test', (SELECT count(*) FROM img WHERE origin = 'image_test' AND ok))
+SELECT c.item AS target, CAST(c.count AS BIGINT) AS rows_read, CAST(l.n AS BIGINT) AS rows_loaded,
+       CAST(c.count - l.n AS BIGINT) AS rows_rejected
+FROM {COUNTS} c JOIN loaded l ON l.target = c.item"""
+STREAM_LISTING_INGEST_SQL = f"""
+SELECT DISTINCT row_id, designation, CASE WHEN description IN {NULL_TEXTS} THEN NULL ELSE description END AS description,
+       productid, imageid FROM product_listings"""
+STREAM_IMAGE_INGEST_SQL = f"SELECT file_id, path, origin, imageid, productid, length FROM {SCAN} WHERE status = 'loaded'"
+
+# Query name -> reference SQL.
+QUERY_SQL = {
+    "merge_text": MERGE_TEXT_SQL, "strip_html": STRIP_HTML_SQL, "normalize_text": NORMALIZE_TEXT_SQL,
+    "remove_stopwords": REMOVE_STOPWORDS_SQL, "clean_text": CLEAN_TEXT_SQL,
+    "attach_targets": ATTACH_TARGETS_SQL, "fit_label_map": FIT_LABEL_MAP_SQL, "encode_labels": ENCODE_LABELS_SQL,
+    "label_conflicts": LABEL_CONFLICTS_SQL, "one_hot_labels": ONE_HOT_LABELS_SQL,
+    "union_listings": UNION_LISTINGS_SQL, "head_rows": HEAD_ROWS_SQL, "null_profile": NULL_PROFILE_SQL,
+    "stratified_split": STRATIFIED_SPLIT_SQL, "class_distribution": CLASS_DISTRIBUTION_SQL,
+    "sample_per_class": SAMPLE_PER_CLASS_SQL, "remaining_rows": REMAINING_ROWS_SQL,
+    "shuffle_rows": SHUFFLE_ROWS_SQL, "assign_batches": ASSIGN_BATCHES_SQL,
+    "evaluation_sample": EVALUATION_SAMPLE_SQL, "undersized_classes": UNDERSIZED_CLASSES_SQL,
+    "parse_image_name": PARSE_IMAGE_NAME_SQL, "build_image_path": BUILD_IMAGE_PATH_SQL,
+    "scan_images": SCAN_IMAGES_SQL, "ingest_summary": INGEST_SUMMARY_SQL, "link_images": LINK_IMAGES_SQL,
+    "missing_images": MISSING_IMAGES_SQL, "orphan_images": ORPHAN_IMAGES_SQL,
+    "example_images": EXAMPLE_IMAGES_SQL, "image_key_index": IMAGE_KEY_INDEX_SQL,
+    "subset_with_images": SUBSET_WITH_IMAGES_SQL, "prepare_splits": PREPARE_SPLITS_SQL,
+    "split_word_counts": SPLIT_WORD_COUNTS_SQL, "tag_split_images": TAG_SPLIT_IMAGES_SQL,
+    "split_image_counts": SPLIT_IMAGE_COUNTS_SQL, "fetch_images_by_id": FETCH_IMAGES_BY_ID_SQL,
+    "align_scores": ALIGN_SCORES_SQL, "blend_probabilities": BLEND_PROBABILITIES_SQL,
+    "argmax_class": ARGMAX_CLASS_SQL, "decode_predictions": DECODE_PREDICTIONS_SQL,
+    "accuracy_by_version": ACCURACY_BY_VERSION_SQL, "cross_entropy": CROSS_ENTROPY_SQL,
+    "confusion_counts": CONFUSION_COUNTS_SQL, "macro_metrics": MACRO_METRICS_SQL,
+    "per_class_f1": PER_CLASS_F1_SQL, "search_blend_weights": SEARCH_BLEND_WEIGHTS_SQL,
+    "predict_from_scores": PREDICT_FROM_SCORES_SQL, "evaluate_model_version": EVALUATE_MODEL_VERSION_SQL,
+    "resolve_model_run": RESOLVE_MODEL_RUN_SQL, "select_best_checkpoint": SELECT_BEST_CHECKPOINT_SQL,
+    "fit_vocabulary": FIT_VOCABULARY_SQL, "encode_tokens": ENCODE_TOKENS_SQL,
+    "lemmatize_tokens": LEMMATIZE_TOKENS_SQL, "clean_text_ascii": CLEAN_TEXT_ASCII_SQL,
+    "build_feature_files": BUILD_FEATURE_FILES_SQL, "export_split_csv": EXPORT_SPLIT_CSV_SQL,
+    "refresh_on_arrival": REFRESH_ON_ARRIVAL_SQL,
+    "data_status": DATA_STATUS_SQL, "load_run_record": LOAD_RUN_RECORD_SQL,
+    "validate_dataset": VALIDATE_DATASET_SQL, "hot_product_profile": HOT_PRODUCT_PROFILE_SQL,
+    "fetch_manifest": FETCH_MANIFEST_SQL, "prepare_run_record": PREPARE_RUN_RECORD_SQL,
+    "register_model": REGISTER_MODEL_SQL, "dedupe_listings": DEDUPE_LISTINGS_SQL,
+    "publish_predictions": PUBLISH_PREDICTIONS_SQL, "load_catalog": LOAD_CATALOG_SQL,
+    "stream_listing_ingest": STREAM_LISTING_INGEST_SQL, "stream_image_ingest": STREAM_IMAGE_INGEST_SQL,
+}

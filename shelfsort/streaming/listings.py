@@ -21,14 +21,18 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"
 
 
 def listing_stream(spark: SparkSession, source_dir: str, fmt: str = "csv",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of listing rows from files added to a folder."""
+                   max_files_per_trigger: int | None = None, clean_nulls: bool = True) -> DataFrame:
+    """A streaming DataFrame of listing rows from files added to a folder.
+
+    With ``clean_nulls`` the missing-value texts of descriptions become null
+    as the load job does; the feature refresh keeps the texts as delivered."""
     reader = spark.readStream.schema(schemas.LISTINGS).format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return clean_listing_nulls(reader.load(source_dir))
+    stream = reader.load(source_dir)
+    return clean_listing_nulls(stream) if clean_nulls else stream
 
 
 def ingest_listing_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,

@@ -1,6 +1,7 @@
 """Rebuild the daily feature files whenever new listing files arrive.
 
-Listing files are landed as in ``streaming.listings``; after each landed
+Listing files are landed as in ``streaming.listings`` (texts as delivered,
+since the daily cleaner reads them raw); after each landed
 micro-batch the feature rows are rebuilt from every listing received so far
 (the split quotas depend on the whole table, so a new row can move others
 between splits) and the feature files are replaced.
@@ -28,7 +29,7 @@ def refresh_on_arrival(spark: SparkSession, source_dir: str, codes: DataFrame, l
         rows = feature_rows(landed_listings(spark, landed_dir), codes, lemmas, t, v, seed)
         write_feature_files(rows, features_dir, label_map)
 
-    stream = listing_stream(spark, source_dir, fmt, max_files_per_trigger)
+    stream = listing_stream(spark, source_dir, fmt, max_files_per_trigger, clean_nulls=False)
     run_available(stream, on_batch, checkpoint_dir)
 
 
