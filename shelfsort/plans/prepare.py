@@ -5,19 +5,27 @@ text cleaned right after, so only cleaned text moves afterwards.  Ranks are
 computed on narrow (row_id, label) rows and joined back on row_id, which the
 deduplicated listings are already partitioned by.  Images are grouped by
 both ids before the link join.
+
+``run_prepare`` is the job around it: the label map, the splits and the
+split-image table are written (each read back from where it was written,
+which cuts the lineage), then one record is appended to the prepare log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as TY
 
 from shelfsort.functions import text as T
 from shelfsort.functions.hashing import seeded_hash
 from shelfsort.operators import images as img
 from shelfsort.operators.labels import fit_label_map, labeled_codes
 from shelfsort.operators.listings import distinct_listings
-from shelfsort.operators.sampling import rank_within, split_of
+from shelfsort.operators.quality import prepare_run_record
+from shelfsort.operators.sampling import rank_within, split_of, undersized_classes
 
 SPLIT_COLUMNS = ["split", "row_id", "text", "productid", "imageid", "image_path", "label"]
 
@@ -68,3 +76,61 @@ def class_distribution(split_rows: DataFrame) -> DataFrame:
     return (split_rows.groupBy("split", "label", "prdtypecode")
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .select("split", "label", "prdtypecode", "n_rows"))
+
+
+PREPARE_LOG_SCHEMA = TY.StructType([
+    TY.StructField("status", TY.StringType()),
+    TY.StructField("execution_date", TY.TimestampType()),
+    TY.StructField("error_message", TY.StringType()),
+    TY.StructField("total", TY.LongType()),
+    TY.StructField("train", TY.LongType()),
+    TY.StructField("validation", TY.LongType()),
+    TY.StructField("test", TY.LongType()),
+    TY.StructField("images_train", TY.LongType()),
+    TY.StructField("images_validation", TY.LongType()),
+    TY.StructField("images_test", TY.LongType()),
+    TY.StructField("distribution", TY.MapType(TY.StringType(), TY.LongType())),
+    TY.StructField("undersized_classes", TY.ArrayType(TY.IntegerType())),
+])
+
+
+def run_prepare(spark: SparkSession, listings: DataFrame, codes: DataFrame, images: DataFrame,
+                store: str, t: int = 600, v: int = 50, seed: int = 42,
+                now: dt.datetime | None = None) -> DataFrame:
+    """Write ``{store}/label_map``, ``{store}/splits`` (partitioned by split,
+    replacing earlier files) and ``{store}/split_images``, append one record
+    to ``{store}/prepare_log`` and return the written splits.
+
+    The record holds the counts per split and per label, the tagged images
+    per split and the classes with fewer than ``t + v`` labeled rows.  When a
+    step fails, a 'failed' record with the error is appended and the error
+    is raised again."""
+    when = F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    log_dir = f"{store}/prepare_log"
+    try:
+        fit_label_map(codes).write.mode("overwrite").parquet(f"{store}/label_map")
+        label_map = spark.read.parquet(f"{store}/label_map")
+        (prepare_splits(listings, codes, images, t, v, seed, label_map=label_map, with_code=True)
+         .write.mode("overwrite").partitionBy("split").parquet(f"{store}/splits"))
+        splits = spark.read.parquet(f"{store}/splits")
+        (img.tag_split_images(splits, images)
+         .write.mode("overwrite").partitionBy("split").parquet(f"{store}/split_images"))
+        tagged = spark.read.parquet(f"{store}/split_images")
+        small = (undersized_classes(splits, t + v)
+                 .agg(F.array_sort(F.collect_list("prdtypecode")).alias("c")).scalar())
+        record = prepare_run_record(splits, tagged).select(
+            F.lit("completed").alias("status"), when.alias("execution_date"),
+            F.lit(None).cast("string").alias("error_message"), "*",
+            F.coalesce(small, F.array()).cast("array<int>").alias("undersized_classes"))
+        record.select(*PREPARE_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(log_dir)
+    except Exception as exc:
+        failed = spark.createDataFrame([("failed", str(exc)[:2000])], "status string, error_message string")
+        failed.select(*[F.col(f.name) if f.name in ("status", "error_message")
+                        else (when if f.name == "execution_date" else F.lit(None)).cast(f.dataType).alias(f.name)
+                        for f in PREPARE_LOG_SCHEMA.fields]).write.mode("append").parquet(log_dir)
+        raise
+    return splits.select(*SPLIT_COLUMNS, "prdtypecode")
+
+
+def read_prepare_log(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(PREPARE_LOG_SCHEMA).parquet(f"{store}/prepare_log")

@@ -11,13 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.operators import images as img
 from shelfsort.plans import prepare as prep
-from shelfsort.queries.common import catalog_tables, prepared_splits
+from shelfsort.session import new_run_folder
+from shelfsort.queries.common import (
+    SPLIT_SEED, TRAIN_QUOTA, VALIDATION_QUOTA, catalog_tables, prepared_splits,
+)
 from shelfsort.queries.sql_parts import SPLITS, TAG
 
 
 def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned, labeled, image-linked train / validation / test rows."""
-    return prepared_splits(catalog_tables(spark, data_dir))
+    """Run the prepare job into a new store; the written train / validation /
+    test rows: cleaned, labeled and image-linked."""
+    tb = catalog_tables(spark, data_dir)
+    store = new_run_folder(spark, "prepare")
+    written = prep.run_prepare(spark, tb.product_listings, tb.listing_codes, tb.image_files, store,
+                               TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED)
+    return written.select(*prep.SPLIT_COLUMNS)
 
 
 PREPARE_SPLITS_SQL = f"SELECT split, row_id, text, productid, imageid, image_path, label FROM {SPLITS}"

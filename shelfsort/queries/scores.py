@@ -16,6 +16,7 @@ from shelfsort.operators import runs as rns
 from shelfsort.operators import sampling as smp
 from shelfsort.operators import scores as sc
 from shelfsort.plans import predict as pred
+from shelfsort.session import new_run_folder
 from shelfsort.sources.tables import CatalogTables
 from shelfsort.queries.common import SPLIT_SEED, catalog_tables
 from shelfsort.queries.sql_parts import (
@@ -174,10 +175,12 @@ FROM {PREDICT} p LEFT JOIN {LABEL_MAP} m ON m.label = {argmax_sql('p.p')}"""
 
 
 def evaluate_model_version(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
-    """Macro metrics of a version's blended predictions on a seeded sample."""
+    """Macro metrics of a version's blended predictions on a seeded sample;
+    the evaluation record (metrics, per-class F1, inference time) is
+    appended to a new evaluation log."""
     tb = catalog_tables(spark, data_dir)
-    run = pred.serving_run(tb.model_runs, version)
-    return pred.evaluation_metrics(pred.evaluation_pairs(tb.class_scores, tb.listing_codes, run))
+    log_dir = f"{new_run_folder(spark, 'evaluation')}/evaluation_log"
+    return pred.run_evaluation(spark, tb.class_scores, tb.listing_codes, tb.model_runs, log_dir, version)
 
 
 EVALUATE_MODEL_VERSION_SQL = f"""

@@ -18,9 +18,10 @@ from shelfsort.operators import quality as qual
 from shelfsort.operators import runs as rns
 from shelfsort.plans import load as ld
 from shelfsort.plans import predict as pred
+from shelfsort.plans import prepare as prep
 from shelfsort.session import new_run_folder
 from shelfsort.sources.tables import CatalogTables
-from shelfsort.queries.common import catalog_tables, prepared_splits
+from shelfsort.queries.common import SPLIT_SEED, TRAIN_QUOTA, VALIDATION_QUOTA, catalog_tables
 from shelfsort.queries.sql_parts import (
     COUNTS, LISTINGS, NULL_TEXTS, PARSED, PARSED_ALL, SPLITS, TAG,
 )
@@ -114,10 +115,15 @@ FROM v LEFT JOIN f USING (filename)"""
 
 
 def prepare_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per split, tagged images per split and class distribution."""
+    """The record the prepare job appends to its log: counts per split,
+    tagged images per split and class distribution."""
     tb = catalog_tables(spark, data_dir)
-    splits = prepared_splits(tb)
-    return qual.prepare_run_record(splits, img.tag_split_images(splits, tb.image_files))
+    store = new_run_folder(spark, "prepare")
+    prep.run_prepare(spark, tb.product_listings, tb.listing_codes, tb.image_files, store,
+                     TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED)
+    return prep.read_prepare_log(spark, store).select(
+        "total", "train", "validation", "test", "images_train", "images_validation", "images_test",
+        "distribution")
 
 
 PREPARE_RUN_RECORD_SQL = f"""
