@@ -15,6 +15,15 @@ def distinct_listings(listings: DataFrame) -> DataFrame:
     return listings.select(*LISTING_COLUMNS).dropDuplicates(["row_id"])
 
 
+def per_listing(listings: DataFrame, *columns) -> DataFrame:
+    """``row_id`` and the given columns or expressions, once per listing.
+
+    The expressions are computed before the deduplicating shuffle (copies
+    that share a row_id are identical, so they give identical results), so
+    only their results move, not the raw texts."""
+    return listings.select("row_id", *columns).dropDuplicates(["row_id"])
+
+
 def listings_with_copies(listings: DataFrame) -> DataFrame:
     """Each distinct listing with the number of times it occurs."""
     return (listings.groupBy("row_id")

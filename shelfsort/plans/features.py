@@ -17,7 +17,6 @@ from shelfsort.functions import image_names as names
 from shelfsort.functions import text as TX
 from shelfsort.operators.images import TRAIN_FOLDER
 from shelfsort.operators.labels import fit_label_map
-from shelfsort.operators.listings import distinct_listings
 from shelfsort.operators.vocabulary import lemmatize
 from shelfsort.plans.prepare import split_keys
 
@@ -31,21 +30,36 @@ def ascii_text(listings: DataFrame, lemmas: DataFrame, max_words: int = 10,
                source: str | None = None) -> DataFrame:
     """(row_id, text) of the daily cleaner.  ``source`` names a text column;
     by default the title merged with the description."""
+    return lemmatized_text(first_ascii_words(listings, max_words, source), lemmas)
+
+
+def first_ascii_words(listings: DataFrame, max_words: int = 10, source: str | None = None,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """(row_id, *keep, words): the first ``max_words`` words of the daily
+    cleaner, stop words already out, before lemmas."""
     merged = F.col(source) if source else F.coalesce(TX.merge_text("designation", "description"), F.lit(""))
-    first = listings.select("row_id", F.slice(TX.ascii_words(merged), 1, max_words).alias("words"))
-    lem = lemmatize(first, "words", lemmas, "lemmas")
+    return listings.select("row_id", *keep, F.slice(TX.ascii_words(merged), 1, max_words).alias("words"))
+
+
+def lemmatized_text(words: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """(row_id, text): each word replaced by its lemma, joined by one space."""
+    lem = lemmatize(words.select("row_id", "words"), "words", lemmas, "lemmas")
     return lem.select("row_id", F.array_join("lemmas", " ").alias("text"))
 
 
 def feature_rows(listings: DataFrame, codes: DataFrame, lemmas: DataFrame,
                  t: int = 600, v: int = 50, seed: int = 42,
                  image_folder: str = TRAIN_FOLDER) -> DataFrame:
-    """One row per labeled listing: split, ASCII text, image path, label, code."""
-    lst = distinct_listings(listings)
+    """One row per labeled listing: split, ASCII text, image path, label, code.
+
+    The first ten words are cut before the listings are deduplicated, so
+    the shuffle on row_id moves at most ten short words per listing."""
+    first = (first_ascii_words(listings, keep=("productid", "imageid"))
+             .dropDuplicates(["row_id"]))
     label_map = fit_label_map(codes)
-    keys = split_keys(lst, codes, label_map, t, v, seed).select("row_id", "prdtypecode", "label", "split")
-    texts = ascii_text(lst, lemmas)
-    paths = lst.select("row_id", names.image_path(image_folder, "imageid", "productid").alias("image_path"))
+    keys = split_keys(first, codes, label_map, t, v, seed).select("row_id", "prdtypecode", "label", "split")
+    texts = lemmatized_text(first, lemmas)
+    paths = first.select("row_id", names.image_path(image_folder, "imageid", "productid").alias("image_path"))
     return keys.join(texts, "row_id").join(paths, "row_id").select(*FEATURE_COLUMNS)
 
 

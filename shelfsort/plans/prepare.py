@@ -1,7 +1,8 @@
 """Prepare: raw listings and codes -> cleaned, labeled, image-linked splits.
 
-Plan shape: listings are deduplicated once (a shuffle on row_id) and their
-text cleaned right after, so only cleaned text moves afterwards.  Ranks are
+Plan shape: text is cleaned before listings are deduplicated (copies that
+share a row_id are identical), so the one shuffle on row_id moves cleaned
+text, not raw HTML descriptions.  Ranks are
 computed on narrow (row_id, label) rows and joined back on row_id, which the
 deduplicated listings are already partitioned by.  Images are grouped by
 both ids before the link join.
@@ -23,7 +24,6 @@ from shelfsort.functions import text as T
 from shelfsort.functions.hashing import seeded_hash
 from shelfsort.operators import images as img
 from shelfsort.operators.labels import fit_label_map, labeled_codes
-from shelfsort.operators.listings import distinct_listings
 from shelfsort.operators.quality import prepare_run_record
 from shelfsort.operators.sampling import rank_within, split_of, undersized_classes
 
@@ -51,11 +51,11 @@ def prepare_splits(listings: DataFrame, codes: DataFrame, images: DataFrame,
                    label_map: DataFrame | None = None, with_code: bool = False) -> DataFrame:
     """One row per labeled listing: split, cleaned text, ids, image path, label."""
     label_map = label_map if label_map is not None else fit_label_map(codes)
-    lst = distinct_listings(listings)
-    cleaned = lst.select("row_id", "productid", "imageid",
-                         T.clean_text(F.coalesce(T.merge_text("designation", "description"),
-                                                 F.lit(""))).alias("text"))
-    keys = split_keys(lst, codes, label_map, t, v, seed).select("row_id", "prdtypecode", "label", "split")
+    cleaned = (listings.select("row_id", "productid", "imageid",
+                               T.clean_text(F.coalesce(T.merge_text("designation", "description"),
+                                                       F.lit(""))).alias("text"))
+               .dropDuplicates(["row_id"]))
+    keys = split_keys(cleaned, codes, label_map, t, v, seed).select("row_id", "prdtypecode", "label", "split")
     rows = cleaned.join(keys, "row_id")
     linked = rows.join(img.images_by_ids(images, img.TRAIN_FOLDER).select("productid", "imageid", "image_path"),
                        ["productid", "imageid"], "left")

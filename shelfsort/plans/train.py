@@ -20,7 +20,7 @@ from shelfsort.functions import vectors as V
 from shelfsort.operators import models as mdl
 from shelfsort.operators.images import TRAIN_FOLDER
 from shelfsort.operators.labels import decode_labels, fit_label_map
-from shelfsort.operators.listings import distinct_listings
+from shelfsort.operators.listings import per_listing
 from shelfsort.operators.runs import register_model
 from shelfsort.operators.scores import blend_search_sample, search_blend_weights
 from shelfsort.operators.vocabulary import encode_tokens, fit_vocabulary
@@ -95,9 +95,8 @@ def score_modalities(bundle: mdl.ModelBundle, listings: DataFrame, features: Dat
     a text vector always, an image vector when the listing has a decodable
     image and the bundle has an image model."""
     k = bundle.num_classes
-    lst = distinct_listings(listings)
-    rows = lst.select("row_id", "productid", "imageid",
-                      TX.clean_text(F.coalesce(TX.merge_text("designation", "description"), F.lit(""))).alias("text"))
+    rows = per_listing(listings, "productid", "imageid",
+                       TX.clean_text(F.coalesce(TX.merge_text("designation", "description"), F.lit(""))).alias("text"))
     encoded = encode_tokens(rows, bundle.vocabulary, SEQUENCE_LENGTH, VOCAB_SIZE)
     out = _as_scores(mdl.text_probabilities(bundle.text_model, encoded, k), bundle.version, "text")
     if bundle.image_model is not None and features is not None:

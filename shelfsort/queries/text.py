@@ -18,8 +18,8 @@ from shelfsort.queries.sql_parts import LISTINGS, clean_sql, nostop_sql, strip_s
 
 def merge_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title immediately followed by description, per distinct listing."""
-    d = lst.distinct_listings(catalog_tables(spark, data_dir).product_listings)
-    return d.select("row_id", T.merge_text("designation", "description").alias("text"))
+    listings = catalog_tables(spark, data_dir).product_listings
+    return lst.per_listing(listings, T.merge_text("designation", "description").alias("text"))
 
 
 MERGE_TEXT_SQL = f"SELECT row_id, designation || coalesce(description, '') AS text FROM {LISTINGS}"
@@ -27,8 +27,8 @@ MERGE_TEXT_SQL = f"SELECT row_id, designation || coalesce(description, '') AS te
 
 def strip_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible text of each listing description."""
-    d = lst.distinct_listings(catalog_tables(spark, data_dir).product_listings)
-    return d.select("row_id", T.strip_html("description").alias("plain"))
+    listings = catalog_tables(spark, data_dir).product_listings
+    return lst.per_listing(listings, T.strip_html("description").alias("plain"))
 
 
 STRIP_HTML_SQL = f"SELECT row_id, {strip_sql('description')} AS plain FROM {LISTINGS}"
@@ -36,8 +36,8 @@ STRIP_HTML_SQL = f"SELECT row_id, {strip_sql('description')} AS plain FROM {LIST
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased title reduced to words separated by single spaces."""
-    d = lst.distinct_listings(catalog_tables(spark, data_dir).product_listings)
-    return d.select("row_id", T.normalize_text("designation").alias("norm"))
+    listings = catalog_tables(spark, data_dir).product_listings
+    return lst.per_listing(listings, T.normalize_text("designation").alias("norm"))
 
 
 NORMALIZE_TEXT_SQL = f"SELECT row_id, array_to_string({words_sql('designation')}, ' ') AS norm FROM {LISTINGS}"
@@ -45,8 +45,8 @@ NORMALIZE_TEXT_SQL = f"SELECT row_id, array_to_string({words_sql('designation')}
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title words without French stop words, order and repeats kept."""
-    d = lst.distinct_listings(catalog_tables(spark, data_dir).product_listings)
-    return d.select("row_id", T.drop_stop_words(T.words("designation")).alias("words"))
+    listings = catalog_tables(spark, data_dir).product_listings
+    return lst.per_listing(listings, T.drop_stop_words(T.words("designation")).alias("words"))
 
 
 REMOVE_STOPWORDS_SQL = f"SELECT row_id, {nostop_sql(words_sql('designation'))} AS words FROM {LISTINGS}"
@@ -54,10 +54,10 @@ REMOVE_STOPWORDS_SQL = f"SELECT row_id, {nostop_sql(words_sql('designation'))} A
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full cleaning of title and description, separately and joined."""
-    d = lst.distinct_listings(catalog_tables(spark, data_dir).product_listings)
+    listings = catalog_tables(spark, data_dir).product_listings
     a = T.clean_text("designation")
     b = T.clean_text("description")
-    out = d.select("row_id", a.alias("clean_designation"), b.alias("clean_description"))
+    out = lst.per_listing(listings, a.alias("clean_designation"), b.alias("clean_description"))
     joined = F.concat_ws(" ", F.nullif(F.col("clean_designation"), F.lit("")),
                          F.nullif(F.col("clean_description"), F.lit("")))
     return out.withColumn("clean_text", joined)

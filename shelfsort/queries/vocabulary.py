@@ -58,17 +58,16 @@ FROM r LEFT JOIN m USING (row_id)"""
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10,000 most frequent cleaned words of the whole listing corpus."""
-    d = lst.distinct_listings(catalog_tables(spark, data_dir).product_listings)
+    listings = catalog_tables(spark, data_dir).product_listings
     words = F.concat(T.clean_words("designation"), T.clean_words("description"))
-    return voc.word_counts(d.select(words.alias("w")), "w", VOCAB_SIZE)
+    return voc.word_counts(lst.per_listing(listings, words.alias("w")), "w", VOCAB_SIZE)
 
 
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title words replaced by their dictionary forms."""
     tb = catalog_tables(spark, data_dir)
-    d = lst.distinct_listings(tb.product_listings)
-    w = d.select("row_id", F.regexp_extract_all(F.lower(F.coalesce("designation", F.lit(""))),
-                                                F.lit("[a-zA-Z]+"), 0).alias("words"))
+    w = lst.per_listing(tb.product_listings, F.regexp_extract_all(
+        F.lower(F.coalesce("designation", F.lit(""))), F.lit("[a-zA-Z]+"), 0).alias("words"))
     return voc.lemmatize(w, "words", tb.lemma_pairs, "lemmas")
 
 
@@ -79,7 +78,8 @@ LEMMATIZE_TOKENS_SQL = "SELECT row_id, lemmas FROM " + lemmatized_sql(
 def clean_text_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily cleaner's ten-word ASCII text per listing."""
     tb = catalog_tables(spark, data_dir)
-    return feat.ascii_text(lst.distinct_listings(tb.product_listings), tb.lemma_pairs)
+    first = feat.first_ascii_words(tb.product_listings).dropDuplicates(["row_id"])
+    return feat.lemmatized_text(first, tb.lemma_pairs)
 
 
 CLEAN_TEXT_ASCII_SQL = f"SELECT * FROM {ASCII_TEXT}"
