@@ -125,25 +125,25 @@ def hot_product_profile(train: DataFrame, codes: DataFrame, images: DataFrame) -
     """Per product: listings, coded listings, distinct codes, matching
     training images and share of all listings.
 
-    Listings are first reduced to one row per listing (with its code set),
-    so the product-level aggregation is partial per task; a product that
-    dominates the catalog costs one partial row per task, not one task."""
+    Every count is a partial aggregate over bounded rows (listings, the
+    distinct (product, code) pairs, image files), and the three per-product
+    results are joined one row per product, so a product that dominates the
+    catalog costs one partial row per task and never one large group."""
     lst = distinct_listings(train).select("row_id", "productid", "imageid")
     coded = codes.where(F.col("prdtypecode").isNotNull()).select("row_id", "prdtypecode").distinct()
-    per_listing = (lst.join(coded, "row_id", "left")
-                   .groupBy("row_id", "productid")
-                   .agg(F.collect_set("prdtypecode").alias("codes")))
-    per_product = per_listing.groupBy("productid").agg(
-        F.count(F.lit(1)).alias("n_listings"),
-        F.count_if(F.size("codes") > 0).alias("n_coded"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("codes")))).cast("bigint").alias("n_codes"))
+    per_product = lst.groupBy("productid").agg(F.count(F.lit(1)).alias("n_listings"))
+    coded_per_product = (lst.join(coded, "row_id").groupBy("productid")
+                         .agg(F.count_distinct("row_id").alias("n_coded"),
+                              F.count_distinct("prdtypecode").alias("n_codes")))
     files = parse_image_names(images).where(F.col("origin") == TRAIN_FOLDER).select("path", "productid", "imageid")
     pairs = lst.select("productid", "imageid").distinct()
     n_images = (files.join(pairs, ["productid", "imageid"], "left_semi")
                 .groupBy("productid").agg(F.count_distinct("path").alias("n_images")))
     total = lst.select(F.count(F.lit(1))).scalar()
-    return (per_product.join(n_images, "productid", "left")
-            .select("productid", "n_listings", "n_coded", "n_codes",
+    return (per_product.join(coded_per_product, "productid", "left").join(n_images, "productid", "left")
+            .select("productid", "n_listings",
+                    F.coalesce("n_coded", F.lit(0)).cast("bigint").alias("n_coded"),
+                    F.coalesce("n_codes", F.lit(0)).cast("bigint").alias("n_codes"),
                     F.coalesce("n_images", F.lit(0)).cast("bigint").alias("n_images"),
                     (F.col("n_listings") / total).alias("share")))
 
