@@ -8,7 +8,7 @@ predictions; a zero denominator gives 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsort.functions import vectors as V
@@ -35,6 +35,24 @@ def confusion_counts(pairs: DataFrame, by: list[str]) -> DataFrame:
     return pairs.groupBy(*by, "truth", "predicted").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def top_confusions(confusion: DataFrame, by: list[str], k: int = 10) -> DataFrame:
+    """The k most frequent wrong (truth, predicted) pairs per group, most
+    frequent first, ties by (truth, predicted), with their share of the
+    group's rows and of the true class's rows.
+
+    The input is already one row per pair (at most K x K per group); the
+    ranking filter is a window group limit, partial before its shuffle."""
+    group_rows = confusion.groupBy(*by).agg(F.sum("n_rows").alias("_group_rows"))
+    class_rows = confusion.groupBy(*by, "truth").agg(F.sum("n_rows").alias("_class_rows"))
+    wrong = confusion.where(F.col("truth") != F.col("predicted"))
+    order = Window.partitionBy(*by).orderBy(F.desc("n_rows"), "truth", "predicted")
+    top = wrong.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (top.join(group_rows, by).join(class_rows, [*by, "truth"])
+            .select(*by, F.col("rank").cast("int").alias("rank"), "truth", "predicted", "n_rows",
+                    (F.col("n_rows") / F.col("_group_rows")).alias("share_of_rows"),
+                    (F.col("n_rows") / F.col("_class_rows")).alias("share_of_class")))
+
+
 def _ratio(num, den):
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 

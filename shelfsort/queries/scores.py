@@ -110,6 +110,36 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 CONFUSION_COUNTS_SQL = f"SELECT model_version, modality, truth AS label, predicted, n AS n_rows FROM {CONFUSION}"
 
 
+def confused_class_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent wrong (true class, predicted class) pairs per model
+    version and modality, with class codes and shares, for reviewing which
+    classes a model mixes up."""
+    tb = catalog_tables(spark, data_dir)
+    label_map = lab.fit_label_map(tb.listing_codes)
+    c = met.confusion_counts(_scored(tb), SCORE_GROUP)
+    top = met.top_confusions(c, SCORE_GROUP, k)
+    codes = label_map.select("label", "prdtypecode")
+    return (top.join(codes.withColumnsRenamed({"label": "truth", "prdtypecode": "true_code"}), "truth")
+            .join(codes.withColumnsRenamed({"label": "predicted", "prdtypecode": "predicted_code"}), "predicted")
+            .select(*SCORE_GROUP, "rank", F.col("truth").alias("label"), "true_code", "predicted",
+                    "predicted_code", "n_rows", "share_of_rows", "share_of_class"))
+
+
+CONFUSED_CLASS_PAIRS_SQL = f"""
+WITH c AS {CONFUSION},
+     g AS (SELECT model_version, modality, sum(n) AS group_rows FROM c GROUP BY ALL),
+     t AS (SELECT model_version, modality, truth, sum(n) AS class_rows FROM c GROUP BY ALL),
+     r AS (SELECT *, row_number() OVER (PARTITION BY model_version, modality
+                                        ORDER BY n DESC, truth, predicted) AS rank
+           FROM c WHERE truth <> predicted)
+SELECT r.model_version, r.modality, CAST(r.rank AS INTEGER) AS rank, r.truth AS label, a.prdtypecode AS true_code,
+       r.predicted, b.prdtypecode AS predicted_code, r.n AS n_rows,
+       r.n / g.group_rows AS share_of_rows, r.n / t.class_rows AS share_of_class
+FROM r JOIN g USING (model_version, modality) JOIN t USING (model_version, modality, truth)
+JOIN {LABEL_MAP} a ON a.label = r.truth JOIN {LABEL_MAP} b ON b.label = r.predicted
+WHERE r.rank <= 10"""
+
+
 def macro_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Macro precision, recall and F1 per model version and modality."""
     conf = met.confusion_counts(_scored(catalog_tables(spark, data_dir)), SCORE_GROUP)
