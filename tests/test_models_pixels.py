@@ -43,6 +43,7 @@ def build_image_folder(n_per_class=30, seed=1):
         with open(os.path.join(folder, name), "wb") as fh:
             fh.write(png_bytes(arr))
         labels[1000 + i] = label
+    # A deliberately unreadable file with a JPEG marker, made up for the test.
     with open(os.path.join(folder, "image_77_product_78.jpg"), "wb") as fh:
         fh.write(b"\xff\xd8\xff not a picture")
     return folder, labels

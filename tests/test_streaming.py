@@ -57,6 +57,7 @@ def test_replayed_batch_replaces_its_folder(spark):
 def test_image_stream_keeps_latest_copy_per_handle(spark):
     root = tempfile.mkdtemp(prefix="shelfsort-images-stream-")
     drop, store, quarantine, ckpt = (f"{root}/drop", f"{root}/store", f"{root}/quarantine", f"{root}/ckpt")
+    # Made-up image files: marker-only bytes, one bad name and one file with no marker.
     jpeg = bytes.fromhex("FFD8FFE0") + b"x"
     rows = [("file:/c/image_train/image_1_product_2.jpg", jpeg), ("file:/c/image_test/image_1_product_2.jpg", jpeg),
             ("file:/c/image_train/image_9.jpg", jpeg), ("file:/c/image_train/image_3_product_4.jpg", b"zz")]

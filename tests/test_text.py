@@ -13,6 +13,7 @@ def one(spark, expr, *values):
 
 
 def test_strip_html_removes_markup_and_decodes_entities_once(spark):
+    # Made-up listing texts with markup, entities and a script, for the test.
     got = one(spark, T.strip_html,
               "<p>Caf&eacute; &amp;lt;b&amp;gt;</p><script>var x = '<p>';</script><!-- note -->ok",
               "<STYLE>p {color: red}</STYLE>a<br />b&nbsp;c &#39;q&#39; &quot;z&quot; &middot;",

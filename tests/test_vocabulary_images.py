@@ -76,6 +76,7 @@ def test_image_names_parse_only_the_catalog_pattern(spark):
 
 
 def test_link_scan_and_orphans(spark):
+    # Made-up file bytes: a JPEG marker, a PNG marker and junk with no marker.
     jpeg, png, junk = bytes.fromhex("FFD8FFE0") + b"x", bytes.fromhex("89504E47") + b"y", b"zzzz"
     files = spark.createDataFrame([
         ("file:/c/image_train/image_12_product_34.jpg", 5, jpeg),
