@@ -63,6 +63,14 @@ def feature_rows(listings: DataFrame, codes: DataFrame, lemmas: DataFrame,
     return keys.join(texts, "row_id").join(paths, "row_id").select(*FEATURE_COLUMNS)
 
 
+def staged(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows once as Parquet and read them back, so that the several
+    files written from them do not each recompute the plan, and a lost
+    executor's work is recovered from the written table."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def write_feature_files(rows: DataFrame, out_dir: str, label_map: DataFrame | None = None) -> None:
     """Write one headed features CSV folder and one labels CSV folder per
     split (``features/split=train`` ...), quotes doubled, replacing earlier

@@ -8,12 +8,9 @@ from shelfsort.operators import labels as lab
 from shelfsort.plans import prepare as prep
 from shelfsort.sources.tables import CatalogTables
 
+# Split quotas per class and the seed of every split draw.
 TRAIN_QUOTA = 600
-
-
 VALIDATION_QUOTA = 50
-
-
 SPLIT_SEED = 42
 
 

@@ -88,10 +88,11 @@ CLEAN_TEXT_ASCII_SQL = f"SELECT * FROM {ASCII_TEXT}"
 def build_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily feature rows; the CSV files and label map go to a new run folder."""
     tb = catalog_tables(spark, data_dir)
-    rows = feat.feature_rows(tb.product_listings, tb.listing_codes, tb.lemma_pairs,
-                             TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED)
-    feat.write_feature_files(rows, new_run_folder(spark, "feature-files"), lab.fit_label_map(tb.listing_codes))
-    return rows
+    run = new_run_folder(spark, "feature-files")
+    rows = feat.staged(feat.feature_rows(tb.product_listings, tb.listing_codes, tb.lemma_pairs,
+                                         TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED), f"{run}/feature_rows")
+    feat.write_feature_files(rows, f"{run}/files", lab.fit_label_map(tb.listing_codes))
+    return rows.select(*feat.FEATURE_COLUMNS)
 
 
 BUILD_FEATURE_FILES_SQL = f"SELECT * FROM {FEATURES}"
@@ -100,11 +101,11 @@ BUILD_FEATURE_FILES_SQL = f"SELECT * FROM {FEATURES}"
 def export_split_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows written as six CSV folders and read back."""
     tb = catalog_tables(spark, data_dir)
-    rows = feat.feature_rows(tb.product_listings, tb.listing_codes, tb.lemma_pairs,
-                             TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED)
-    out = new_run_folder(spark, "split-csv")
-    feat.write_feature_files(rows, out)
-    return feat.read_feature_files(spark, out)
+    run = new_run_folder(spark, "split-csv")
+    rows = feat.staged(feat.feature_rows(tb.product_listings, tb.listing_codes, tb.lemma_pairs,
+                                         TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED), f"{run}/feature_rows")
+    feat.write_feature_files(rows, f"{run}/files")
+    return feat.read_feature_files(spark, f"{run}/files")
 
 
 EXPORT_SPLIT_CSV_SQL = f"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.operators.labels import fit_label_map
-from shelfsort.plans.features import feature_rows, write_feature_files
+from shelfsort.plans.features import feature_rows, staged, write_feature_files
 from shelfsort.streaming.landing import land_batch, run_available
 from shelfsort.streaming.listings import landed_listings, listing_stream
 
@@ -26,7 +26,8 @@ def refresh_on_arrival(spark: SparkSession, source_dir: str, codes: DataFrame, l
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, batch_id, landed_dir)
-        rows = feature_rows(landed_listings(spark, landed_dir), codes, lemmas, t, v, seed)
+        rows = staged(feature_rows(landed_listings(spark, landed_dir), codes, lemmas, t, v, seed),
+                      f"{features_dir}/_staged_rows")
         write_feature_files(rows, features_dir, label_map)
 
     stream = listing_stream(spark, source_dir, fmt, max_files_per_trigger, clean_nulls=False)
