@@ -11,6 +11,7 @@ probabilities per row, index = label.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,6 +24,21 @@ from pyspark.sql import types as T
 
 from shelfsort.operators.vocabulary import PAD_ID
 
+# Rows per partition of a fitting input.  Iterative fitters run one Spark job
+# per iteration with one task per input partition; the training split is
+# bounded by the per-class quotas, so a few well-filled partitions keep each
+# iteration's task overhead small while larger inputs still spread out.
+ROWS_PER_FIT_PARTITION = 100_000
+
+
+def _compact_for_fit(data: DataFrame) -> tuple[DataFrame, int]:
+    """Persist a fitting input once and narrow it to as many partitions as
+    its row count needs; returns the narrowed frame and the row count.  The
+    caller unpersists ``data`` after fitting."""
+    n = data.count()
+    parts = max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))
+    return data.coalesce(parts), n
+
 
 def id_tokens(ids: str = "ids") -> F.Column:
     """Non-padding ids as strings, the input of the bag-of-ids vectoriser."""
@@ -38,10 +54,15 @@ def bag_of_ids(vocab_size: int) -> CountVectorizerModel:
 def train_text_classifier(encoded: DataFrame, vocab_size: int = 10000, max_iter: int = 50,
                           reg_param: float = 0.01) -> PipelineModel:
     """Fit on (ids, label) rows; returns vectoriser + logistic regression."""
-    data = encoded.select(id_tokens("ids").alias("id_tokens"), F.col("label").cast("double").alias("label"))
-    lr = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg_param,
-                            featuresCol="features", labelCol="label")
-    return Pipeline(stages=[bag_of_ids(vocab_size), lr]).fit(data)
+    data = encoded.select(id_tokens("ids").alias("id_tokens"),
+                          F.col("label").cast("double").alias("label")).persist()
+    try:
+        compact, _ = _compact_for_fit(data)
+        lr = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg_param,
+                                featuresCol="features", labelCol="label")
+        return Pipeline(stages=[bag_of_ids(vocab_size), lr]).fit(compact)
+    finally:
+        data.unpersist()
 
 
 def text_probabilities(model: PipelineModel, encoded: DataFrame, k: int, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -54,14 +75,19 @@ def train_image_classifier(rows: DataFrame, k: int, hidden: int = 256, max_iter:
                            seed: int = 42) -> PipelineModel | None:
     """Fit on (features, label) rows of decodable images; None when fewer
     than two such rows exist."""
-    data = rows.select(array_to_vector("features").alias("raw"), F.col("label").cast("double").alias("label"))
-    if data.limit(2).count() < 2:
-        return None
-    dim = len(rows.select("features").first()[0])
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    mlp = MultilayerPerceptronClassifier(layers=[dim, hidden, k], maxIter=max_iter, seed=seed,
-                                         featuresCol="features", labelCol="label")
-    return Pipeline(stages=[scaler, mlp]).fit(data)
+    data = rows.select(array_to_vector("features").alias("raw"),
+                       F.col("label").cast("double").alias("label")).persist()
+    try:
+        compact, n = _compact_for_fit(data)
+        if n < 2:
+            return None
+        dim = data.select("raw").first()[0].size
+        scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
+        mlp = MultilayerPerceptronClassifier(layers=[dim, hidden, k], maxIter=max_iter, seed=seed,
+                                             featuresCol="features", labelCol="label")
+        return Pipeline(stages=[scaler, mlp]).fit(compact)
+    finally:
+        data.unpersist()
 
 
 def image_probabilities(model: PipelineModel, rows: DataFrame, k: int, keep: tuple[str, ...] = ()) -> DataFrame:
