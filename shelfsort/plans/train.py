@@ -1,7 +1,7 @@
 """Train, score and predict with the two classifiers and their blend.
 
 Training: prepared splits -> training vocabulary -> ten ids per row ->
-text model; linked decodable training images -> image model; the blend
+text model (each step written under the version's training folder); linked decodable training images -> image model; the blend
 weight is searched on a per-class sample of validation rows scored by both
 models (training rows when the validation split is empty); the bundle is
 saved under the next version and the run is appended to the run table.
@@ -48,18 +48,29 @@ def train_models(spark: SparkSession, listings: DataFrame, codes: DataFrame, ima
                  seed: int = 42, now: dt.datetime | None = None) -> DataFrame:
     """Fit both models and the blend, save the bundle and register the run."""
     now = now or dt.datetime.now(dt.timezone.utc)
-    label_map = fit_label_map(codes).persist()
+    version = runs.agg(F.coalesce(F.max("model_version"), F.lit(0))).first()[0] + 1
+    work = f"{store}/training/version={version}"
+    # The label map, the splits, the vocabulary and the ids are written under
+    # the version's training folder and read back: every later step reads
+    # files, and a lost executor recomputes from them, not from the catalog.
+    fit_label_map(codes).write.mode("overwrite").parquet(f"{work}/label_map")
+    label_map = spark.read.parquet(f"{work}/label_map")
     k = label_map.count()
-    splits = prepare_splits(listings, codes, images, t, v, seed, label_map=label_map, with_code=True).persist()
+    (prepare_splits(listings, codes, images, t, v, seed, label_map=label_map, with_code=True)
+     .write.mode("overwrite").parquet(f"{work}/splits"))
+    splits = spark.read.parquet(f"{work}/splits")
     train = splits.where(F.col("split") == "train")
-    vocab = fit_vocabulary(train, VOCAB_SIZE).persist()
-    encoded = encode_tokens(splits, vocab, SEQUENCE_LENGTH, VOCAB_SIZE, keep=("split", "label")).persist()
+    fit_vocabulary(train, VOCAB_SIZE).write.mode("overwrite").parquet(f"{work}/vocabulary")
+    vocab = spark.read.parquet(f"{work}/vocabulary")
+    (encode_tokens(splits, vocab, SEQUENCE_LENGTH, VOCAB_SIZE, keep=("split", "label"))
+     .write.mode("overwrite").parquet(f"{work}/encoded"))
+    encoded = spark.read.parquet(f"{work}/encoded")
     text_model = mdl.train_text_classifier(encoded.where(F.col("split") == "train"), VOCAB_SIZE)
-    with_images = linked_features(splits.select("row_id", "split", "label", "productid", "imageid"),
-                                  features, TRAIN_FOLDER).persist()
+    (linked_features(splits.select("row_id", "split", "label", "productid", "imageid"), features, TRAIN_FOLDER)
+     .write.mode("overwrite").parquet(f"{work}/with_images"))
+    with_images = spark.read.parquet(f"{work}/with_images")
     image_model = mdl.train_image_classifier(with_images.where(F.col("split") == "train"), k)
 
-    version = runs.agg(F.coalesce(F.max("model_version"), F.lit(0))).first()[0] + 1
     tune_split = "validation" if splits.where(F.col("split") == "validation").limit(1).count() else "train"
     text_scores = _as_scores(mdl.text_probabilities(text_model, encoded.where(F.col("split") == tune_split), k),
                              version, "text")
@@ -84,8 +95,6 @@ def train_models(spark: SparkSession, listings: DataFrame, codes: DataFrame, ima
     run = register_model(spark, runs, now.strftime("%Y%m%d_%H%M%S"), text_weight, accuracy,
                          n_train, n_val, now)
     run.write.mode("append").parquet(f"{store}/model_runs")
-    for df in (label_map, splits, vocab, encoded, with_images):
-        df.unpersist()
     return spark.read.parquet(f"{store}/model_runs").where(F.col("model_version") == version)
 
 
