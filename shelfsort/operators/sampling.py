@@ -33,6 +33,47 @@ def rank_within(df: DataFrame, by: list[str], order_hash: Column, key: str = "ro
             .drop("_h", "_b", "_off"))
 
 
+def split_by_quota(df: DataFrame, by: list[str], order_hash: Column, t: int, v: int,
+                   key: str = "row_id", prefix: int = BUCKET_PREFIX) -> DataFrame:
+    """Add ``split``: train for the t first rows of each group by (hash, key),
+    validation for the next v, test for the rest -- the split of
+    ``rank_within`` + ``split_of`` without ranking every row.
+
+    Bucket counts give each hash-prefix bucket its offset in the group.  Per
+    group, one row names the bucket that holds rank t and the one that holds
+    rank t + v (a table of one row per group, broadcast like the label map).
+    Rows of buckets before, between or after those two take their split
+    with a narrow expression; only the rows of the two cut buckets are
+    ranked, with a window over those buckets alone.  The group's other rows
+    are never shuffled or sorted."""
+    d = df.withColumn("_h", order_hash).withColumn("_b", F.substring("_h", 1, prefix))
+    counts = d.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = counts.select(*by, "_b", "_n", F.sum("_n").over(upto).alias("_end"))
+
+    def cut(rank: int) -> Column:
+        """The first bucket whose running count reaches ``rank``, with its offset."""
+        return F.min(F.when(F.col("_end") >= rank, F.struct("_b", (F.col("_end") - F.col("_n")).alias("_off"))))
+
+    cuts = ends.groupBy(*by).agg(cut(t).alias("_ct"), cut(t + v).alias("_cv"))
+    tagged = d.join(F.broadcast(cuts), by)
+    b, bt, bv = F.col("_b"), F.col("_ct._b"), F.col("_cv._b")
+    whole = (F.when(bt.isNull() | (b < bt), F.lit("train"))
+             .when(b == bt, F.lit(None))
+             .when(bv.isNull() | (b < bv), F.lit("validation"))
+             .when(b == bv, F.lit(None))
+             .otherwise(F.lit("test")))
+    tagged = tagged.withColumn("_whole", whole)
+    cols = df.columns
+    settled = tagged.where(F.col("_whole").isNotNull()).select(*cols, F.col("_whole").alias("split"))
+    inside = Window.partitionBy(*by, "_b").orderBy("_h", key)
+    offset = F.when(b == bt, F.col("_ct._off")).otherwise(F.col("_cv._off"))
+    ranked = (tagged.where(F.col("_whole").isNull())
+              .withColumn("_rank", offset + F.row_number().over(inside))
+              .select(*cols, split_of(F.col("_rank"), t, v).alias("split")))
+    return settled.unionByName(ranked)
+
+
 def top_n_within(df: DataFrame, by: list[str], order_hash: Column, n: int,
                  key: str = "row_id") -> DataFrame:
     """The n first rows of each group by (hash, key).
@@ -56,12 +97,18 @@ def split_of(rank: Column, t: int, v: int) -> Column:
 
 
 def stratified_split(labeled: DataFrame, t: int = 600, v: int = 50, seed: int = 42,
-                     overlap: bool = False, class_col: str = "prdtypecode") -> DataFrame:
+                     overlap: bool = False, class_col: str = "prdtypecode",
+                     with_rank: bool = True) -> DataFrame:
     """Assign each labeled row to train (rank <= t), validation (t < rank <=
     t + v) or test (the rest), ranking within its class.  With ``overlap``
-    validation rows also appear as test rows."""
-    ranked = rank_within(labeled, [class_col], seeded_hash(seed, "row_id"))
-    out = ranked.withColumn("split", split_of(F.col("rank"), t, v))
+    validation rows also appear as test rows.  Without ``with_rank`` the
+    ``rank`` column is left out and only rows next to the quota cuts are
+    ranked."""
+    if with_rank:
+        ranked = rank_within(labeled, [class_col], seeded_hash(seed, "row_id"))
+        out = ranked.withColumn("split", split_of(F.col("rank"), t, v))
+    else:
+        out = split_by_quota(labeled, [class_col], seeded_hash(seed, "row_id"), t, v)
     if overlap:
         out = out.unionByName(out.where(F.col("split") == "validation")
                               .withColumn("split", F.lit("test")))

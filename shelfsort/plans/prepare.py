@@ -2,7 +2,7 @@
 
 Plan shape: text is cleaned before listings are deduplicated (copies that
 share a row_id are identical), so the one shuffle on row_id moves cleaned
-text, not raw HTML descriptions.  Ranks are
+text, not raw HTML descriptions.  Splits are
 computed on narrow (row_id, label) rows and joined back on row_id, which the
 deduplicated listings are already partitioned by.  Images are grouped by
 both ids before the link join.
@@ -25,7 +25,7 @@ from shelfsort.functions.hashing import seeded_hash
 from shelfsort.operators import images as img
 from shelfsort.operators.labels import fit_label_map, labeled_codes
 from shelfsort.operators.quality import prepare_run_record
-from shelfsort.operators.sampling import rank_within, split_of, undersized_classes
+from shelfsort.operators.sampling import split_by_quota, undersized_classes
 
 SPLIT_COLUMNS = ["split", "row_id", "text", "productid", "imageid", "image_path", "label"]
 
@@ -40,10 +40,10 @@ def labeled_listing_keys(listings: DataFrame, codes: DataFrame, label_map: DataF
 
 def split_keys(listings: DataFrame, codes: DataFrame, label_map: DataFrame,
                t: int = 600, v: int = 50, seed: int = 42) -> DataFrame:
-    """(row_id, prdtypecode, label, rank, split) of every labeled listing."""
+    """(row_id, prdtypecode, label, split) of every labeled listing; only the
+    rows next to a class's quota cuts are ranked."""
     keys = labeled_listing_keys(listings, codes, label_map)
-    ranked = rank_within(keys, ["label"], seeded_hash(seed, "row_id"))
-    return ranked.withColumn("split", split_of(F.col("rank"), t, v))
+    return split_by_quota(keys, ["label"], seeded_hash(seed, "row_id"), t, v)
 
 
 def prepare_splits(listings: DataFrame, codes: DataFrame, images: DataFrame,

@@ -36,7 +36,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labeled rows per split and class."""
     tb = catalog_tables(spark, data_dir)
     labeled = labeled_codes(tb)
-    split = smp.stratified_split(labeled, TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED)
+    split = smp.stratified_split(labeled, TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED, with_rank=False)
     return prep.class_distribution(split)
 
 
@@ -68,7 +68,8 @@ REMAINING_ROWS_SQL = f"SELECT row_id, prdtypecode FROM {STRATIFIED} WHERE rnk >
 def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded dense positions of the train rows."""
     labeled = lab.labeled_codes(catalog_tables(spark, data_dir).listing_codes)
-    train = smp.stratified_split(labeled, TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED).where(F.col("split") == "train")
+    train = smp.stratified_split(labeled, TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED,
+                                 with_rank=False).where(F.col("split") == "train")
     return smp.shuffle_rows(train.select("row_id"), 7).select("row_id", "position")
 
 
@@ -80,7 +81,8 @@ FROM {STRATIFIED} WHERE rnk <= 600"""
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches of 32 reshuffled train rows for three passes."""
     labeled = lab.labeled_codes(catalog_tables(spark, data_dir).listing_codes)
-    train = smp.stratified_split(labeled, TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED).where(F.col("split") == "train")
+    train = smp.stratified_split(labeled, TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED,
+                                 with_rank=False).where(F.col("split") == "train")
     return smp.assign_batches(train.select("row_id"), 32, 3, 100)
 
 

@@ -70,6 +70,37 @@ def test_bucketed_rank_equals_plain_rank(spark):
     assert got == brute_ranks(rows, 9)
 
 
+def quota_split_want(rows, seed, t, v):
+    return {rid: "train" if k <= t else "validation" if k <= t + v else "test"
+            for rid, k in brute_ranks(rows, seed).items()}
+
+
+def test_split_by_quota_equals_ranked_split(spark):
+    # made-up classes: one hot class, classes of exactly t, t + v and t + 1 rows,
+    # a single-row class, and one of t + v + 1 rows
+    rows, _ = skewed_labeled(spark)
+    base = 10_000
+    for code, size in [(4, 600), (5, 650), (6, 601), (7, 1), (8, 651)]:
+        rows += [(base + i, code) for i in range(size)]
+        base += 1000
+    df = codes_df(spark, rows)
+    for prefix in (1, 2, 3):
+        got = {r.row_id: r.split for r in
+               smp.split_by_quota(df, ["prdtypecode"], seeded_hash(42, "row_id"), 600, 50, prefix=prefix).collect()}
+        assert len(got) == len(rows)
+        assert got == quota_split_want(rows, 42, 600, 50)
+
+
+def test_split_by_quota_with_cuts_in_one_bucket(spark):
+    # t and t + v fall in the same bucket with a one-character prefix
+    rows = [(i, 1) for i in range(1, 401)]
+    df = codes_df(spark, rows)
+    got = {r.row_id: r.split for r in
+           smp.split_by_quota(df, ["prdtypecode"], seeded_hash(3, "row_id"), 100, 5, prefix=1).collect()}
+    assert got == quota_split_want(rows, 3, 100, 5)
+    assert Counter(got.values()) == {"train": 100, "validation": 5, "test": 295}
+
+
 def test_sample_per_class_takes_min_of_n_and_class_size(spark):
     rows, df = skewed_labeled(spark)
     ranks = brute_ranks(rows, 42)
