@@ -50,8 +50,15 @@ def union_listings(train: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def head_rows(listings: DataFrame, n: int = 10) -> DataFrame:
-    """The n distinct listings with the smallest row_id (a distributed top-n)."""
-    return distinct_listings(listings).orderBy("row_id").limit(n)
+    """The n distinct listings with the smallest row_id.
+
+    The n smallest distinct row_ids are found on the row_id column alone (a
+    partial distinct, then a distributed top-n), so only ids are shuffled;
+    the listings are then filtered map-side by a semi-join to those at most
+    n ids, and only the matching rows and their copies are deduplicated."""
+    ids = listings.select("row_id").distinct().orderBy("row_id").limit(n)
+    firsts = listings.join(F.broadcast(ids), "row_id", "left_semi")
+    return distinct_listings(firsts).orderBy("row_id")
 
 
 def null_profile(tables: dict[str, DataFrame], columns=("designation", "description")) -> DataFrame:
