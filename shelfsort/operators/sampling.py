@@ -18,6 +18,11 @@ from shelfsort.functions.hashing import seeded_hash
 
 # Hex characters of the hash used as bucket: 16**3 = 4096 buckets per class.
 BUCKET_PREFIX = 3
+# Buckets for quota splits, where only the two cut buckets of a class are
+# ranked: 16**4 = 65,536 per class keeps those buckets small even for a
+# class that holds a large share of the catalog, while the bucket counts
+# stay a map-side-combined table of at most classes x 65,536 rows.
+QUOTA_BUCKET_PREFIX = 4
 
 
 def rank_within(df: DataFrame, by: list[str], order_hash: Column, key: str = "row_id",
@@ -34,7 +39,7 @@ def rank_within(df: DataFrame, by: list[str], order_hash: Column, key: str = "ro
 
 
 def split_by_quota(df: DataFrame, by: list[str], order_hash: Column, t: int, v: int,
-                   key: str = "row_id", prefix: int = BUCKET_PREFIX) -> DataFrame:
+                   key: str = "row_id", prefix: int = QUOTA_BUCKET_PREFIX) -> DataFrame:
     """Add ``split``: train for the t first rows of each group by (hash, key),
     validation for the next v, test for the rest -- the split of
     ``rank_within`` + ``split_of`` without ranking every row.
