@@ -20,7 +20,7 @@ from __future__ import annotations
 from shelfsort.functions.stopwords import FRENCH_STOP_WORDS
 from shelfsort.functions.text import HTML_MARKUP, WORD
 
-# Entities decoded by the reference cleaner, in application order.
+# HTML entities the SQL statement of the text cleaner decodes, in the order it replaces them.
 ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "''"), ("&nbsp;", " "),
             ("&eacute;", "é"), ("&middot;", "·"), ("&copy;", "©"), ("&amp;", "&")]
 
