@@ -46,15 +46,38 @@ def split_keys(listings: DataFrame, codes: DataFrame, label_map: DataFrame,
     return split_by_quota(keys, ["label"], seeded_hash(seed, "row_id"), t, v)
 
 
+def cleaned_listings(listings: DataFrame) -> DataFrame:
+    """(row_id, productid, imageid, text) once per listing, text cleaned
+    before the deduplicating shuffle."""
+    return (listings.select("row_id", "productid", "imageid",
+                            T.clean_text(F.coalesce(T.merge_text("designation", "description"),
+                                                    F.lit(""))).alias("text"))
+            .dropDuplicates(["row_id"]))
+
+
+def training_rows(listings: DataFrame, codes: DataFrame, t: int = 600, v: int = 50, seed: int = 42,
+                  label_map: DataFrame | None = None) -> DataFrame:
+    """The training split of ``prepare_splits`` without its image path:
+    (split, row_id, text, productid, imageid, label).
+
+    The split is decided on narrow keys; the training keys are at most t per
+    class, so at most t x K rows, and are broadcast to filter the listings
+    map-side.  Only those listings are cleaned and deduplicated; the rest of
+    the catalog's text is never cleaned or shuffled."""
+    label_map = label_map if label_map is not None else fit_label_map(codes)
+    keys = (split_keys(listings, codes, label_map, t, v, seed)
+            .where(F.col("split") == "train").select("row_id", "label", "split"))
+    picked = listings.join(F.broadcast(keys.select("row_id")), "row_id", "left_semi")
+    return (cleaned_listings(picked).join(F.broadcast(keys), "row_id")
+            .select("split", "row_id", "text", "productid", "imageid", "label"))
+
+
 def prepare_splits(listings: DataFrame, codes: DataFrame, images: DataFrame,
                    t: int = 600, v: int = 50, seed: int = 42,
                    label_map: DataFrame | None = None, with_code: bool = False) -> DataFrame:
     """One row per labeled listing: split, cleaned text, ids, image path, label."""
     label_map = label_map if label_map is not None else fit_label_map(codes)
-    cleaned = (listings.select("row_id", "productid", "imageid",
-                               T.clean_text(F.coalesce(T.merge_text("designation", "description"),
-                                                       F.lit(""))).alias("text"))
-               .dropDuplicates(["row_id"]))
+    cleaned = cleaned_listings(listings)
     keys = split_keys(cleaned, codes, label_map, t, v, seed).select("row_id", "prdtypecode", "label", "split")
     rows = cleaned.join(keys, "row_id")
     linked = rows.join(img.images_by_ids(images, img.TRAIN_FOLDER).select("productid", "imageid", "image_path"),

@@ -27,3 +27,8 @@ def labeled_codes(tb: CatalogTables) -> DataFrame:
 def prepared_splits(tb: CatalogTables, with_code: bool = False) -> DataFrame:
     return prep.prepare_splits(tb.product_listings, tb.listing_codes, tb.image_files,
                                TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED, with_code=with_code)
+
+
+def training_rows(tb: CatalogTables) -> DataFrame:
+    """The training split's rows, cleaning only the training listings' text."""
+    return prep.training_rows(tb.product_listings, tb.listing_codes, TRAIN_QUOTA, VALIDATION_QUOTA, SPLIT_SEED)

@@ -17,7 +17,7 @@ from shelfsort.operators import vocabulary as voc
 from shelfsort.plans import features as feat
 from shelfsort.session import new_run_folder
 from shelfsort.queries.common import (
-    SPLIT_SEED, TRAIN_QUOTA, VALIDATION_QUOTA, catalog_tables, prepared_splits,
+    SPLIT_SEED, TRAIN_QUOTA, VALIDATION_QUOTA, catalog_tables, prepared_splits, training_rows,
 )
 from shelfsort.queries.sql_parts import (
     ASCII_TEXT, FEATURES, LISTINGS, SPLITS, VOCAB, VOCAB_SPLIT_RE, lemmatized_sql,
@@ -30,8 +30,7 @@ SEQUENCE_LENGTH = 10
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency-ranked word index of the training split."""
-    train = prepared_splits(catalog_tables(spark, data_dir)).where(F.col("split") == "train")
-    return voc.fit_vocabulary(train, VOCAB_SIZE)
+    return voc.fit_vocabulary(training_rows(catalog_tables(spark, data_dir)), VOCAB_SIZE)
 
 
 FIT_VOCABULARY_SQL = f"""
@@ -41,8 +40,9 @@ UNION ALL SELECT * FROM {VOCAB}"""
 
 def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten word ids per prepared row, with the training vocabulary."""
-    rows = prepared_splits(catalog_tables(spark, data_dir))
-    vocab = voc.fit_vocabulary(rows.where(F.col("split") == "train"), VOCAB_SIZE)
+    tb = catalog_tables(spark, data_dir)
+    rows = prepared_splits(tb)
+    vocab = voc.fit_vocabulary(training_rows(tb), VOCAB_SIZE)
     return voc.encode_tokens(rows, vocab, SEQUENCE_LENGTH, VOCAB_SIZE, keep=("split",))
 
 
