@@ -57,11 +57,28 @@ def predictions_with_truth(scores: DataFrame, codes: DataFrame, label_map: DataF
 def blend_search_sample(scores: DataFrame, codes: DataFrame, label_map: DataFrame,
                         per_class: int = 50, seed: int = 42) -> DataFrame:
     """Rows of each version with both vectors and one code, at most
-    ``per_class`` per (version, code) by the seeded hash."""
-    aligned = align_scores(scores).where(F.col("image_probs").isNotNull())
+    ``per_class`` per (version, code) by the seeded hash, with their text and
+    image vectors and true label.
+
+    The draw runs on key columns only: (version, row_id) pairs that have a
+    text and an image row, joined to the one-code listings.  The drawn keys
+    (at most ``per_class`` x codes x versions rows) are then broadcast to
+    pick their two vectors from the score table map-side, so probability
+    vectors of undrawn rows are never shuffled."""
+    keys = ["model_version", "row_id"]
+    text_keys = scores.where(F.col("modality") == "text").select(*keys)
+    image_keys = scores.where(F.col("modality") == "image").select(*keys)
     truth = labeled_rows(codes, label_map).select("row_id", "prdtypecode", F.col("label").alias("truth"))
-    rows = aligned.join(truth, "row_id")
-    return top_n_within(rows, ["model_version", "prdtypecode"], seeded_hash(seed, "row_id"), per_class)
+    candidates = text_keys.join(image_keys, keys).join(truth, "row_id")
+    drawn = F.broadcast(top_n_within(candidates, ["model_version", "prdtypecode"],
+                                     seeded_hash(seed, "row_id"), per_class))
+
+    def vectors(modality: str, name: str) -> DataFrame:
+        return scores.where(F.col("modality") == modality).select(*keys, F.col("probs").alias(name))
+
+    return (vectors("text", "text_probs").join(drawn, keys)
+            .join(vectors("image", "image_probs").join(drawn.select(*keys), keys), keys)
+            .select("model_version", "row_id", "text_probs", "image_probs", "prdtypecode", "truth"))
 
 
 def search_blend_weights(sample: DataFrame, steps: int = 100) -> DataFrame:
