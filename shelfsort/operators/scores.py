@@ -48,10 +48,14 @@ def with_truth(scores: DataFrame, codes: DataFrame, label_map: DataFrame) -> Dat
 
 
 def predictions_with_truth(scores: DataFrame, codes: DataFrame, label_map: DataFrame) -> DataFrame:
-    """(model_version, modality, row_id, truth, predicted, probs) for labeled rows."""
-    return (with_truth(scores, codes, label_map)
-            .select("model_version", "modality", "row_id", "truth",
-                    V.argmax("probs").alias("predicted"), "probs"))
+    """(model_version, modality, row_id, truth, predicted, probs) for labeled rows.
+
+    The class is picked before the join to the labels, so a query that uses
+    only the picked class (accuracy, confusion, macro metrics) has the
+    vectors pruned away before the join and never shuffles them."""
+    picked = scores.select("model_version", "modality", "row_id", V.argmax("probs").alias("predicted"), "probs")
+    return (with_truth(picked, codes, label_map)
+            .select("model_version", "modality", "row_id", "truth", "predicted", "probs"))
 
 
 def blend_search_sample(scores: DataFrame, codes: DataFrame, label_map: DataFrame,
