@@ -56,24 +56,50 @@ def run_history_json(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", F.to_json(rec, {"ignoreNullFields": "true"}).alias("record"))
 
 
-def select_best_checkpoint(steps: DataFrame, patience: int = 3) -> DataFrame:
+# Steps per block of a run's history: a window partition holds at most this
+# many rows however long one run's history is.
+STEP_BLOCK = 4096
+
+
+def select_best_checkpoint(steps: DataFrame, patience: int = 3, block: int = STEP_BLOCK) -> DataFrame:
     """Per (run_id, model): the best step before early stopping.
 
     A step improves when its val_loss is below every earlier one; training
     stops at the first step that completes ``patience`` non-improving steps
-    in a row, and later steps are ignored.  Windows are per run and model,
-    whose histories are short."""
+    in a row, and later steps are ignored.
+
+    A history is cut into blocks of ``block`` step numbers (steps are
+    distinct per run and model, so a block holds at most ``block`` rows).
+    Running figures -- the lowest earlier loss, the row's position and the
+    position of the latest improving row -- are a per-block aggregate,
+    carried across blocks by a window over the block table, plus a window
+    inside each block.  No run's whole history has to fit in one task.  The
+    streak of non-improving rows is the distance to the latest improving
+    row."""
     keys = ["run_id", "model"]
     s = (steps.dropDuplicates(["run_id", "model", "step"])
          .where(F.col("val_loss").isNotNull())
-         .select(*keys, "step", "val_loss"))
-    ordered = Window.partitionBy(*keys).orderBy("step")
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    s = s.withColumn("_best_before", F.min("val_loss").over(earlier))
+         .select(*keys, "step", "val_loss", F.floor(F.col("step") / block).alias("_blk")))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy(*keys, "_blk").orderBy("step")
+    upto_prev = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    upto_here = in_block.rowsBetween(Window.unboundedPreceding, 0)
+
+    per_block = s.groupBy(*keys, "_blk").agg(F.min("val_loss").alias("_m"), F.count(F.lit(1)).alias("_n"))
+    carried = per_block.select(*keys, "_blk",
+                               F.min("_m").over(earlier_blocks).alias("_min_before"),
+                               F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0)).alias("_pos_before"))
+    s = (s.join(carried, [*keys, "_blk"])
+         .withColumn("_best_before", F.least(F.col("_min_before"), F.min("val_loss").over(upto_prev)))
+         .withColumn("_pos", F.col("_pos_before") + F.row_number().over(in_block)))
     s = s.withColumn("_improves", F.col("_best_before").isNull() | (F.col("val_loss") < F.col("_best_before")))
-    s = s.withColumn("_streak_id", F.sum(F.col("_improves").cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    streak = Window.partitionBy(*keys, "_streak_id").orderBy("step")
-    s = s.withColumn("_streak", F.row_number().over(streak) - 1)
+    improving_pos = F.when(F.col("_improves"), F.col("_pos"))
+
+    last_in_block = s.groupBy(*keys, "_blk").agg(F.max(improving_pos).alias("_li"))
+    carried_imp = last_in_block.select(*keys, "_blk", F.max("_li").over(earlier_blocks).alias("_imp_before"))
+    s = (s.join(carried_imp, [*keys, "_blk"])
+         .withColumn("_streak", F.col("_pos") - F.greatest(F.col("_imp_before"),
+                                                            F.max(improving_pos).over(upto_here))))
     stop = (s.where(F.col("_streak") == patience).groupBy(*keys)
             .agg(F.min("step").alias("_stop_at")))
     s = s.join(stop, keys, "left")

@@ -126,9 +126,25 @@ def test_best_checkpoint_with_patience_matches_brute_force(spark):
                 if rng.random() < 0.1:
                     steps.append((run, model, step, val))   # logged twice
     df = spark.createDataFrame(steps, "run_id string, model string, step int, val_loss double")
-    got = {(r.run_id, r.model): (r.best_step, r.best_val_loss, r.stop_step, r.stopped_early)
-           for r in rns.select_best_checkpoint(df, 3).collect()}
-    assert got == brute_best_checkpoint(steps, 3)
+    want = brute_best_checkpoint(steps, 3)
+    for block in (4096, 5, 2, 1):
+        got = {(r.run_id, r.model): (r.best_step, r.best_val_loss, r.stop_step, r.stopped_early)
+               for r in rns.select_best_checkpoint(df, 3, block).collect()}
+        assert got == want, block
+
+
+def test_best_checkpoint_streaks_cross_blocks(spark):
+    # made-up history: the only improvement is step 0, so the stop falls three
+    # steps later whatever the block size; steps have gaps and a null loss
+    steps = [("r", "text", 0, 1.0), ("r", "text", 3, 1.5), ("r", "text", 4, None),
+             ("r", "text", 7, 1.2), ("r", "text", 8, 1.1), ("r", "text", 20, 0.5)]
+    df = spark.createDataFrame(steps, "run_id string, model string, step int, val_loss double")
+    want = brute_best_checkpoint(steps, 3)
+    assert want[("r", "text")] == (0, 1.0, 8, True)
+    for block in (1, 2, 3, 4096):
+        got = {(r.run_id, r.model): (r.best_step, r.best_val_loss, r.stop_step, r.stopped_early)
+               for r in rns.select_best_checkpoint(df, 3, block).collect()}
+        assert got == want, block
 
 
 def test_align_scores_keeps_text_rows_without_image(spark):
