@@ -64,6 +64,28 @@ def test_to_bgr_resize_and_centre():
     assert feats.shape == (12,) and np.allclose(feats[:3], flat[0, 0])
 
 
+def test_normalize_images_cuts_output_frames_and_keeps_every_row(spark):
+    # made-up decoded rows: more than two output frames, a grey image, one with
+    # too few bytes and one with no data
+    rng = np.random.default_rng(5)
+    rows, arrays = [], {}
+    for i in range(2 * px.TENSORS_PER_FRAME + 22):
+        h, w, c = int(rng.integers(2, 12)), int(rng.integers(2, 12)), 1 if i % 17 == 0 else 3
+        data = rng.integers(0, 256, size=h * w * c, dtype=np.uint8).tobytes()
+        rows.append((f"file:/f/img_{i}.jpg", data, h, w, c))
+        arrays[f"file:/f/img_{i}.jpg"] = (data, h, w, c)
+    rows.append(("file:/f/short.jpg", b"\x01\x02", 4, 4, 3))
+    rows.append(("file:/f/none.jpg", None, 0, 0, 3))
+    decoded = spark.createDataFrame(rows, "path string, data binary, height int, width int, n_channels int")
+    got = {r.path: r for r in px.normalize_images(decoded.repartition(2), 6).collect()}
+    assert len(got) == len(rows)
+    assert not got["file:/f/short.jpg"].ok and not any(got["file:/f/none.jpg"].pixels)
+    for path, (data, h, w, c) in arrays.items():
+        want = px.centre(px.to_bgr(data, h, w, c), 6).reshape(-1)
+        assert got[path].ok and len(got[path].pixels) == 6 * 6 * 3
+        assert np.allclose(got[path].pixels, want, atol=1e-4)
+
+
 def test_image_classifier_learns_colour_classes(spark):
     folder, labels = build_image_folder()
     decoded = px.decode_images(spark, [folder])
