@@ -40,9 +40,9 @@ UNION ALL SELECT * FROM {VOCAB}"""
 
 def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten word ids per prepared row, with the training vocabulary."""
-    tb = catalog_tables(spark, data_dir)
-    rows = prepared_splits(tb)
-    vocab = voc.fit_vocabulary(training_rows(tb), VOCAB_SIZE)
+    rows = prepared_splits(catalog_tables(spark, data_dir))
+    # Every prepared row is encoded, so the vocabulary reuses their training part.
+    vocab = voc.fit_vocabulary(rows.where(F.col("split") == "train"), VOCAB_SIZE)
     return voc.encode_tokens(rows, vocab, SEQUENCE_LENGTH, VOCAB_SIZE, keep=("split",))
 
 
