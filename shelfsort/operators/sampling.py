@@ -51,6 +51,9 @@ def split_by_quota(df: DataFrame, by: list[str], order_hash: Column, t: int, v:
     with a narrow expression; only the rows of the two cut buckets are
     ranked, with a window over those buckets alone.  The group's other rows
     are never shuffled or sorted."""
+    if not by:
+        # One group: a constant key keeps the cut table an equi-join.
+        return split_by_quota(df.withColumn("_all", F.lit(0)), ["_all"], order_hash, t, v, key, prefix).drop("_all")
     d = df.withColumn("_h", order_hash).withColumn("_b", F.substring("_h", 1, prefix))
     counts = d.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)

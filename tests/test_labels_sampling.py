@@ -99,6 +99,9 @@ def test_split_by_quota_with_cuts_in_one_bucket(spark):
            smp.split_by_quota(df, ["prdtypecode"], seeded_hash(3, "row_id"), 100, 5, prefix=1).collect()}
     assert got == quota_split_want(rows, 3, 100, 5)
     assert Counter(got.values()) == {"train": 100, "validation": 5, "test": 295}
+    whole = {r.row_id: r.split for r in
+             smp.split_by_quota(df, [], seeded_hash(3, "row_id"), 100, 5, prefix=1).collect()}
+    assert whole == got
 
 
 def test_sample_per_class_takes_min_of_n_and_class_size(spark):
