@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfsort.functions import image_names as names
 from shelfsort.operators import images as img
 from shelfsort.plans import prepare as prep
 from shelfsort.session import new_run_folder
@@ -63,9 +64,13 @@ FROM (VALUES ('train'), ('validation'), ('test')) s(split) LEFT JOIN {TAG} t USI
 
 
 def fetch_images_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes of the linked image of each split row that has one."""
+    """Bytes of the linked image of each split row that has one.
+
+    Split rows link training-folder files only, so the image table is cut to
+    that folder before the join and no other file's bytes are shuffled."""
     tb = catalog_tables(spark, data_dir)
-    return (img.fetch_images_by_path(prepared_splits(tb), tb.image_files)
+    train_files = tb.image_files.where(names.folder_name("path") == img.TRAIN_FOLDER)
+    return (img.fetch_images_by_path(prepared_splits(tb), train_files)
             .select("split", "row_id", "length", "content"))
 
 
