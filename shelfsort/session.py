@@ -103,17 +103,17 @@ _SHIPPED_KEY = "shelfsort.package.shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers.
 
-    Jobs that run Python on executors (Arrow-batched pixel work) pickle
-    references to functions of this package, so the workers must be able to
-    import it.  The package is zipped once per session into the shared root
-    and added with ``addPyFile``."""
-    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+    Jobs that run Python on executors pickle references to functions of this
+    package, so the workers must be able to import it.  The package is zipped
+    once per session where the job is started, and Spark hands the archive to
+    every executor itself, whatever storage the shared root lies in."""
+    application = spark.sparkContext.applicationId
+    if spark.conf.get(_SHIPPED_KEY, "") == application:
         return
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(scratch_path(spark, "packages", f"shelfsort-{uuid.uuid4().hex[:12]}"))
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="shelfsort-")), "shelfsort")
     archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "shelfsort")
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_KEY, "true")
+    spark.conf.set(_SHIPPED_KEY, application)
