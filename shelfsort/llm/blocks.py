@@ -20,15 +20,15 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
-                limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Slices of the batches with at most ``limit`` bytes of text each (one longer
-    text makes a slice of its own), with the text column; a null is empty."""
+                limit: int = BLOCK_BYTES, rows: int = 8192) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Slices of the batches with at most ``rows`` rows and ``limit`` bytes of text each (a
+    longer text makes a slice of its own), with the text column; a null is empty."""
     for batch in batches:
         text = pc.fill_null(batch.column(column), "").cast(pa.large_string())
         ends = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
         at = 0
         while at < len(text):
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1)
+            to = max(at + 1, min(at + rows, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1))
             yield batch.slice(at, to - at), text.slice(at, to - at)
             at = to
 

@@ -177,7 +177,7 @@ class TokenEncoder:
         if self.table.full:
             self._forget()
         tokens = split_block(text, self.kinds, self.special)
-        numbers, fresh = self.table.number(tokens)
+        numbers, fresh = self.table.number(tokens.hashes)
         if len(fresh):
             # Words that start with a blank come apart again when the tokenizer gets them in one
             # string, which spares a call's overhead for each.

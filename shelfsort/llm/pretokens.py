@@ -159,15 +159,15 @@ class PretokenTable:
             left, at = left[rest], (at[rest] + 1) & ((1 << self.bits) - 1)
         self.size += len(hashes)
 
-    def number(self, tokens: Pretokens) -> tuple[np.ndarray, np.ndarray]:
-        """The number of every pre-token of a block, and where the new ones stand in the
-        block, in the order of their numbers.  Callers check ``full`` before a block."""
-        found = self.find(tokens.hashes)
+    def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of every hash of a block, and where the new ones stand in the block, in
+        the order of their numbers.  Callers check ``full`` before a block."""
+        found = self.find(hashes)
         missing = np.flatnonzero(found < 0)
         if len(missing):
-            fresh, one = np.unique(tokens.hashes[missing], return_index=True)
+            fresh, one = np.unique(hashes[missing], return_index=True)
             self.add(fresh)
-            found[missing] = self.size - len(fresh) + np.searchsorted(fresh, tokens.hashes[missing])
+            found[missing] = self.size - len(fresh) + np.searchsorted(fresh, hashes[missing])
             return found, missing[one]
         return found, missing
 

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsort.llm.decontaminate import match_benchmark
+from shelfsort.llm.language import fit_languages, identify_languages
 from shelfsort.llm.packing import pack_documents
 from shelfsort.llm.token_counts import count_tokens
+from shelfsort.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 
 VOCABULARY = "byte_bpe_50k.json"
 WINDOW = 1024
@@ -46,3 +48,26 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def _fold(folds: int) -> Column:
+    """The fold of a document, from the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    model = fit_languages(docs.where(_fold(5) != 0))
+    return identify_languages(docs, model).select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from two thirds of the labelled ones."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    learned = labels.where(_fold(3) != 1)
+    model = fit_toxicity(labelled_texts(docs, learned))
+    return score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"), "n_direct", "n_misspelled", "n_quoted")

@@ -100,7 +100,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 table.clear()
                 known = np.empty(0, np.int64)
             tokens = split_block(text, kinds, special)
-            numbers, fresh = table.number(tokens)
+            numbers, fresh = table.number(tokens.hashes)
             if len(fresh):
                 strings = tokens.strings(fresh)
                 counts = count_symbols(strings, merges)
