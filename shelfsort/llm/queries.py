@@ -14,8 +14,16 @@ from shelfsort.llm.decontaminate import match_benchmark
 from shelfsort.llm.language import fit_languages, identify_languages
 from shelfsort.llm.packing import pack_documents
 from shelfsort.llm.token_counts import count_tokens
-from shelfsort.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
-
+from shelfsort.llm.toxicity import fit_toxicity, score_toxicity
+from shelfsort.llm.url_filter import ALLOW, BLOCK, UrlRule
+
+URL_RULES = (
+    UrlRule("com", "/", ALLOW),
+    UrlRule("example.com", "/en/", BLOCK),
+    UrlRule("www.example.com", "/en/", ALLOW),
+    UrlRule("net", "/es/", BLOCK),
+    UrlRule("net", "/fr/", BLOCK),
+)
 VOCABULARY = "byte_bpe_50k.json"
 WINDOW = 1024
 
@@ -66,8 +74,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from two thirds of the labelled ones."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    learned = labels.where(_fold(3) != 1)
-    model = fit_toxicity(labelled_texts(docs, learned))
+    model = fit_toxicity(docs, labels.where(_fold(3) != 1))
     return score_toxicity(docs, model).select(
         "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"), "n_direct", "n_misspelled", "n_quoted")

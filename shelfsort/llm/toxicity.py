@@ -35,7 +35,8 @@ class LexiconAutomaton:
     """Words within a few edits of a lexicon term: a Levenshtein automaton run along a trie.
 
     A term that ends in ``*`` is a stem and accepts every word that starts with it, without
-    edits.  Other terms allow one edit from five letters on; two swapped neighbours are one.
+    edits.  Other terms allow one edit after the first letter from five letters on; two swapped
+    neighbours are one.
     A state is the set of trie nodes reached with their edits so far, and its transitions are
     kept once worked out, so that most words end after a few letters."""
 
@@ -64,7 +65,7 @@ class LexiconAutomaton:
 
     def _closed(self, places: set[tuple[int, int, str]]) -> frozenset:
         """With the places that skip one letter of a term."""
-        return frozenset(places | {(child, 1, "") for node, edits, swapped in places if not edits and not swapped
+        return frozenset(places | {(child, 1, "") for node, edits, swapped in places if node and not edits and not swapped
                                    for child in self.children[node].values()})
 
     def _step(self, state: int, letter: str) -> int:
@@ -77,11 +78,11 @@ class LexiconAutomaton:
             for key, child in self.children[node].items():
                 if key == letter:
                     new.add((child, edits, ""))
-                elif not edits:
+                elif node and not edits:
                     new.add((child, 1, ""))
                     if letter in self.children[child]:
                         new.add((self.children[child][letter], 1, key))
-            if not edits:
+            if node and not edits:
                 new.add((node, 1, ""))
         closed = self._closed(new)
         if closed not in self.numbers:
@@ -141,11 +142,11 @@ def _terms_in(text: str, automaton: LexiconAutomaton) -> list[tuple[int, bool]]:
             if (kind := automaton.match(m[0]))]
 
 
-def learn_terms(toxic: list[str], clean: list[str], most: int = 500, least: float = 18.0) -> list[str]:
+def learn_terms(toxic: list[str], clean: list[str], most: int = 500) -> list[str]:
     """Words and stems that stand in toxic texts far more often than in clean ones.
 
-    Ranked by the likelihood ratio of the two shares, which must reach ``least``; a term covered
-    by a better one is left out.  What copies of one text share is counted once: a term counts
+    Ranked by the likelihood ratio of the two shares, which must be the higher the more terms
+    there are to choose from; a term covered by a better one is left out.  What copies of one text share is counted once: a term counts
     as often as it stands between different neighbours."""
     held = [Counter(), Counter()]
     for count, texts in zip(held, (clean, toxic), strict=True):
@@ -159,6 +160,7 @@ def learn_terms(toxic: list[str], clean: list[str], most: int = 500, least: floa
             return 0.0
         return 2 * float((seen * np.log(np.maximum(seen, 1e-9) * totals.sum() / (seen.sum() * totals))).sum())
 
+    least = 2 * np.log(max(len(held[1]), 2))
     likely = {term for term, often in held[1].items() if ratio(term, often) >= least}
     neighbours: dict[str, set] = {term: set() for term in likely}
     for text in toxic:
@@ -185,12 +187,16 @@ def _parts(word: str) -> list[str]:
     return [word, *(word[:k] + "*" for k in range(STEM, min(9, len(word))))]
 
 
-def fit_toxicity(labelled: DataFrame, key: str = "doc_id", per_label: int = 3000) -> ToxicityModel:
-    """Learn the lexicon and the weights from ``text`` and ``toxic`` of about ``per_label``
-    labelled rows of each label, gathered where the job is started.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> ToxicityModel:
+    """Learn the lexicon and the weights from documents whose ``doc_id`` is in ``labels``.
 
-    Without rows of both labels the lexicon is empty and every score is low."""
-    rows = sample_per_label(labelled.where("text is not null"), "toxic", key, per_label).select("text", "toxic").toPandas()
+    About ``per_label`` labels of each ``toxic`` value are chosen, so the side that is sent to
+    every executor is bounded; their texts are gathered where the job is started.  Rows without
+    text or label are ignored.  Without texts of both labels the lexicon is empty and every
+    score is low."""
+    chosen = sample_per_label(labels.select("doc_id", "toxic"), "toxic", "doc_id", per_label).distinct()
+    rows = (docs.where("text is not null").select("doc_id", "text")
+            .join(F.broadcast(chosen), "doc_id").select("text", "toxic").toPandas())
     toxic, clean = (rows["text"][rows["toxic"] == k].tolist() for k in (1, 0))
     if not toxic or not clean:
         return ToxicityModel()
@@ -252,9 +258,3 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         score, f"doc_id {kind}, score double, n_direct long, n_misspelled long, n_quoted long")
-
-
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
-    """``doc_id``, ``text`` and the label of the documents that have one."""
-    return docs.select("doc_id", "text").join(
-        labels.where(F.col(label).isNotNull()).select("doc_id", label).distinct(), "doc_id")
