@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shelfsort.llm.decontaminate import match_benchmark
 from shelfsort.llm.language import fit_languages, identify_languages
 from shelfsort.llm.packing import pack_documents
+from shelfsort.llm.secret_scan import (
+    ACCESS, ASSIGN, HEX, RANDOM, count_kind, fit_randomness, labelled_strings, secret_spans, span_list)
 from shelfsort.llm.token_counts import count_tokens
 from shelfsort.llm.toxicity import fit_toxicity, score_toxicity
 from shelfsort.llm.url_filter import ALLOW, BLOCK, UrlRule
@@ -78,3 +80,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"), "n_direct", "n_misspelled", "n_quoted")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, by kind, with their places."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    ratios = fit_randomness(labelled_strings(docs))
+    found = docs.select("doc_id", secret_spans(F.col("text"), ratios).alias("found"))
+    fixed = F.filter("found", lambda s: s["kind"] != RANDOM)
+    return found.select(
+        "doc_id", *(count_kind(F.col("found"), kind).alias(f"n_{kind}") for kind in (ASSIGN, ACCESS, HEX)),
+        F.sha2(span_list(fixed), 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"))
