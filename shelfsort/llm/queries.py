@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsort.llm.decontaminate import match_benchmark
+from shelfsort.llm.fingerprints import fingerprint, fingerprint_text, likeness
 from shelfsort.llm.language import fit_languages, identify_languages
+from shelfsort.llm.neighbours import in_id_ranges
 from shelfsort.llm.packing import pack_documents
 from shelfsort.llm.secret_scan import (
     ACCESS, ASSIGN, HEX, RANDOM, count_kind, fit_randomness, labelled_strings, secret_spans, span_list)
@@ -91,3 +93,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(count_kind(F.col("found"), kind).alias(f"n_{kind}") for kind in (ASSIGN, ACCESS, HEX)),
         F.sha2(span_list(fixed), 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, whose second half is replaced by
+    the start of the next document, and how near the edited and the next text are to it."""
+    rows, order = in_id_ranges(_table(spark, data_dir, "documents"))
+    rows = rows.withColumn("next_text", F.lead("text").over(order)).withColumn("own", fingerprint(F.col("text")))
+    rows = rows.withColumn("next", F.lead("own").over(order)).where(~F.col("copied"))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), F.length("text") - half), F.substr("next_text", F.lit(1), half))
+    rows = rows.withColumn("edited", edited).withColumn("changed", fingerprint(F.col("edited")))
+    return rows.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint_text(F.col("own")).alias("fingerprint"), fingerprint_text(F.col("changed")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"))
