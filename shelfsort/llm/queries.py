@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfsort.llm.decontaminate import match_benchmark
 from shelfsort.llm.fingerprints import fingerprint, fingerprint_text, likeness
+from shelfsort.llm.jaccard_join import similar_groups
 from shelfsort.llm.language import fit_languages, identify_languages
 from shelfsort.llm.neighbours import in_id_ranges
 from shelfsort.llm.packing import pack_documents
@@ -108,3 +109,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint_text(F.col("own")).alias("fingerprint"), fingerprint_text(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 of 100 four-word shingles."""
+    return similar_groups(_table(spark, data_dir, "documents"), words=4, percent=85)
