@@ -20,14 +20,37 @@ from shelfsort.llm.components import connected_components
 from shelfsort.session import new_run_folder, ship_package
 
 BLOCK_ROWS = 1000  # documents of a family that one task compares at a time
-COMMON_SHINGLES = 1 << 17  # the most frequent shingles, which are ranked by their frequency
+COMMON = 1 << 17  # how many of the most frequent words, and of shingles, are ranked by frequency
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
-def shingle_sets(text: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+class Frequencies:
+    """What is known of the most frequent words and shingles: hash and count, sorted by hash."""
+
+    def __init__(self, words: pd.DataFrame, shingles: pd.DataFrame):
+        self.words, self.shingles = words.sort_values("token"), shingles.sort_values("token")
+
+    @staticmethod
+    def _look_up(table: pd.DataFrame, hashes: np.ndarray) -> np.ndarray:
+        held = table["token"].to_numpy(np.int64)
+        if not len(held):
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(held, hashes), len(held) - 1)
+        return np.where(held[at] == hashes, table["count"].to_numpy(np.int64)[at], 0)
+
+    def of_words(self, hashes: np.ndarray) -> np.ndarray:
+        """Whole-number logarithms, so that sums do not depend on their order."""
+        return np.rint(16 * np.log2(1 + self._look_up(self.words, hashes))).astype(np.int64)
+
+    def of_shingles(self, hashes: np.ndarray) -> np.ndarray:
+        return self._look_up(self.shingles, hashes)
+
+
+def shingle_sets(text: pa.Array, words: int, common: Frequencies | None = None) -> tuple[np.ndarray, ...]:
     """Distinct hashes of every run of ``words`` words of each text (a shorter text is one run),
-    sorted by document and hash, and each document's offset into them."""
+    sorted by document and hash, each document's offset into them, how frequent each is expected
+    to be (0 without ``common``), and the hashes of all words."""
     data, offsets = utf8(text)
     starts, ends, at = word_spans(~_SPACE[data], offsets)
     hashes = span_hash(running_hash(BYTE_CODES[_LOWER[data]]), starts, ends)
@@ -37,11 +60,15 @@ def shingle_sets(text: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     begins = ragged(at[:-1], runs)
     document = np.repeat(np.arange(len(text)), runs)
     values = span_hash(sums, begins, np.minimum(begins + words, at[1:][document])).view(np.int64)
+    expected = np.zeros(len(values))
+    if common:
+        total = np.concatenate([[0], np.cumsum(common.of_words(hashes.view(np.int64)))])
+        expected = total[np.minimum(begins + words, at[1:][document])] - total[begins]
     order = np.lexsort((values, document))
-    document, values = document[order], values[order]
+    document, values, expected = document[order], values[order], expected[order]
     new = np.ones(len(values), bool)
     new[1:] = (document[1:] != document[:-1]) | (values[1:] != values[:-1])
-    return values[new], np.searchsorted(document[new], np.arange(len(text) + 1))
+    return values[new], np.searchsorted(document[new], np.arange(len(text) + 1)), expected[new], hashes.view(np.int64)
 
 
 def set_keys(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -108,43 +135,43 @@ def _shareable(one: np.ndarray, other: np.ndarray, depth: int = 2) -> int:
     return _shareable(one[:a], other[:b], depth - 1) + _shareable(one[a:], other[b:], depth - 1)
 
 
+_COMMON_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("token", pa.int64()), ("count", pa.int64())]))
+
+
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
-    """Size and key of every document's set; some rows also carry shingles that are frequent
-    around them."""
+    """Size and key of every document's set; some rows also carry the counts of words and
+    shingles that are frequent around them."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, text in text_blocks(batches):
-            values, offsets = shingle_sets(text, words)
-            found, often = np.unique(values, return_counts=True)
-            common = [found[often > 2].tolist(), *[[]] * (len(text) - 1)]
+            values, offsets, _, all_words = shingle_sets(text, words)
+            common = [[], *[[]] * (len(text) - 1)]
+            for kind, hashes, least in (("word", all_words, 8), ("shingle", values, 3)):
+                found, often = np.unique(hashes, return_counts=True)
+                common[0] += [{"kind": kind, "token": t, "count": n} for t, n in
+                              zip(found[often >= least].tolist(), often[often >= least].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(np.diff(offsets)), pa.array(set_keys(values, offsets)),
-                 pa.array(common, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "key", "common"])
+                 pa.array(common, _COMMON_TYPE)], names=["doc_id", "n_shingles", "key", "common"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        profile, f"doc_id {kind}, n_shingles long, key long, common array<long>")
+        profile, f"doc_id {kind}, n_shingles long, key long, common array<struct<kind:string,token:long,count:long>>")
 
 
-def _prefixes(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
+def _prefixes(docs: DataFrame, words: int, percent: int, common: Frequencies) -> DataFrame:
     """The rarest shingles of every set, as many as any linked set must share one of.
 
-    ``common`` holds frequent shingles from the least to the most frequent; all others come
-    before them.  The order decides how much work there is, not what is found."""
-    order = np.argsort(common)
-    shared = docs.sparkSession.sparkContext.broadcast((common[order], order))
+    Shingles are ordered by their own frequency where it is known, then by that of their words,
+    then by hash.  The order decides how much work there is, not what is found."""
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, place = shared.value
+        common = shared.value
         for _, text in text_blocks(batches):
-            values, offsets = shingle_sets(text, words)
+            values, offsets, expected, _ = shingle_sets(text, words, common)
             sizes = np.diff(offsets)
             document = np.repeat(np.arange(len(text)), sizes)
-            weight = np.zeros(len(values), np.int64)
-            if len(common):
-                at = np.minimum(np.searchsorted(common, values), len(common) - 1)
-                weight = np.where(common[at] == values, place[at] + 1, 0)
-            # Sets are sorted by hash already, so only those with frequent shingles change.
-            order = np.lexsort((weight, document)) if weight.any() else np.arange(len(values))
+            order = np.lexsort((values, expected, common.of_shingles(values), document))
             take = order[ragged(offsets[:-1], np.where(sizes > 0, sizes - needed(sizes, percent) + 1, 0))]
             keys = set_keys(values, offsets)[document[take]]
             for k in range(0, len(take), 1 << 16):
@@ -159,7 +186,7 @@ def _compare(rows: DataFrame, by: list[str], words: int, percent: int) -> DataFr
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("active", ascending=False, kind="stable").drop_duplicates("key").sort_values("key")
         text = pa.array(group["text"], pa.large_string())
-        values, offsets = shingle_sets(text, words)
+        values, offsets, *_ = shingle_sets(text, words)
         keys = set_keys(values, offsets)
         # A repeated id may have brought another text than the one that was meant.
         active = group["active"].to_numpy() & (keys == group["key"].to_numpy())
@@ -188,19 +215,22 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         return spark.read.parquet(f"{folder}/{name}")
 
     profiles = stored(_profiles(docs, words), "profiles")
-    ranked = (profiles.select(F.explode("common").alias("token")).groupBy("token").count()
-              .orderBy(F.desc("count"), "token").limit(COMMON_SHINGLES).toPandas())
-    prefixes = _prefixes(docs, words, percent, ranked["token"].to_numpy(np.int64)[::-1].copy())
+    counts = profiles.select(F.explode("common").alias("c")).groupBy("c.kind", "c.token").agg(F.sum("c.count").alias("count"))
+    common = Frequencies(*(counts.where(F.col("kind") == kind).orderBy(F.desc("count"), "token").limit(COMMON)
+                           .select("token", "count").toPandas() for kind in ("word", "shingle")))
+    prefixes = _prefixes(docs, words, percent, common)
     first = prefixes.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
     pairs = prefixes.join(first.select("token", "first"), "token").where("key <> first").select("key", "first").distinct()
     families = connected_components(pairs, "key", "first")
 
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     keys = profiles.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"))
-    members = (families.join(blocks, "component").join(keys, F.col("node") == F.col("key"))
+    members = stored(families.join(blocks, "component").join(keys, F.col("node") == F.col("key"))
                .select("key", F.col("first_id").alias("doc_id"), F.col("component").alias("family"), "blocks",
-                       F.pmod(F.xxhash64("key"), F.col("blocks")).alias("block")))
-    members = stored(docs.select("doc_id", "text").join(members, "doc_id"), "members")
+                       F.pmod(F.xxhash64("key"), F.col("blocks")).alias("block")), "families")
+    # The ids alone are written too: where they are few, texts are picked without a shuffle.
+    chosen = docs.select("doc_id", "text").join(stored(members.select("doc_id"), "chosen"), "doc_id", "left_semi")
+    members = stored(chosen.join(members, "doc_id"), "members")
     links = stored(_compare(members.select("*", F.col("key").alias("label"), F.lit(True).alias("active")),
                             ["family", "block"], words, percent), "links")
 

@@ -16,6 +16,7 @@ from shelfsort.llm.jaccard_join import similar_groups
 from shelfsort.llm.language import fit_languages, identify_languages
 from shelfsort.llm.neighbours import in_id_ranges
 from shelfsort.llm.packing import pack_documents
+from shelfsort.llm.repeats import remove_repeats
 from shelfsort.llm.secret_scan import (
     ACCESS, ASSIGN, HEX, RANDOM, count_kind, fit_randomness, labelled_strings, secret_spans, span_list)
 from shelfsort.llm.token_counts import count_tokens
@@ -114,3 +115,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 four-word shingles."""
     return similar_groups(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    return remove_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
