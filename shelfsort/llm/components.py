@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsort.session import new_run_folder
@@ -14,6 +16,15 @@ def _stored(frame: DataFrame, folder: str) -> DataFrame:
     return frame.sparkSession.read.parquet(folder)
 
 
+def release_finished_steps(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are written.
+
+    It does so once the objects that stand for them are collected, which may otherwise take
+    until long after the job."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(links: DataFrame, left: str = "src", right: str = "dst") -> DataFrame:
     """The smallest node that each linked node can reach: ``node``, ``component``.
 
@@ -40,6 +51,8 @@ def connected_components(links: DataFrame, left: str = "src", right: str = "dst"
             tied.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))).distinct()
         step += 1
         edges = _stored(edges, f"{folder}/{step}")
+        del both, lowest, tied
+        release_finished_steps(spark)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsort.llm.blocks import BYTE_CODES, mix, ragged, running_hash, span_hash, text_blocks, utf8, word_spans
-from shelfsort.llm.components import connected_components
+from shelfsort.llm.components import connected_components, release_finished_steps
 from shelfsort.session import new_run_folder, ship_package
 
 BLOCK_ROWS = 1000  # documents of a family that one task compares at a time
@@ -212,6 +212,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
+        release_finished_steps(spark)
         return spark.read.parquet(f"{folder}/{name}")
 
     profiles = stored(_profiles(docs, words), "profiles")
@@ -220,7 +221,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                            .select("token", "count").toPandas() for kind in ("word", "shingle")))
     prefixes = _prefixes(docs, words, percent, common)
     first = prefixes.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    pairs = prefixes.join(first.select("token", "first"), "token").where("key <> first").select("key", "first").distinct()
+    pairs = stored(prefixes.join(first.select("token", "first"), "token").where("key <> first")
+                   .select("key", "first").distinct(), "pairs")
     families = connected_components(pairs, "key", "first")
 
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
