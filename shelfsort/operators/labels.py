@@ -37,14 +37,17 @@ def fit_label_map(codes: DataFrame) -> DataFrame:
 def encode_labels(codes: DataFrame, label_map: DataFrame) -> DataFrame:
     """Each distinct (row_id, code) row with the code's dense index."""
     return (codes.select("row_id", "prdtypecode").distinct()
-            .join(label_map.select("prdtypecode", "label"), "prdtypecode", "left")
+            .join(F.broadcast(label_map.select("prdtypecode", "label")), "prdtypecode", "left")
             .select("row_id", "prdtypecode", "label"))
 
 
 def labeled_rows(codes: DataFrame, label_map: DataFrame) -> DataFrame:
-    """Labeled row_ids with their code and label index."""
+    """Labeled row_ids with their code and label index.
+
+    The map has one row per class, so it is sent to the rows: a class that
+    holds a large share of them is never a shuffle key."""
     return (labeled_codes(codes)
-            .join(label_map.select("prdtypecode", "label"), "prdtypecode")
+            .join(F.broadcast(label_map.select("prdtypecode", "label")), "prdtypecode")
             .select("row_id", "prdtypecode", "label"))
 
 
@@ -75,7 +78,7 @@ def one_hot_labels(codes: DataFrame, label_map: DataFrame) -> DataFrame:
 def decode_labels(predicted: DataFrame, label_map: DataFrame, label_col: str = "label") -> DataFrame:
     """Add ``category_code``: the code with that index as text, or 'Unknown'."""
     m = label_map.select(F.col("label").alias("_map_label"), F.col("prdtypecode").alias("_map_code"))
-    joined = predicted.join(m, predicted[label_col] == m["_map_label"], "left")
+    joined = predicted.join(F.broadcast(m), predicted[label_col] == m["_map_label"], "left")
     return (joined.withColumn("category_code",
                               F.coalesce(F.col("_map_code").cast("string"), F.lit("Unknown")))
             .drop("_map_label", "_map_code"))

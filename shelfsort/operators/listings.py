@@ -68,7 +68,7 @@ def null_profile(tables: dict[str, DataFrame], columns=("designation", "descript
         aggs = [F.count(F.lit(1)).alias("n_rows")]
         for c in columns:
             aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__null"))
-            aggs.append(F.count_if(F.col(c).isNotNull() & (F.trim(F.regexp_replace(F.col(c), r"\s", " ")) == ""))
+            aggs.append(F.count_if(F.col(c).isNotNull() & (F.trim(F.regexp_replace(F.col(c), r"[\s\p{Z}]", " ")) == ""))
                         .alias(f"{c}__blank"))
         one = df.agg(*aggs)
         stacked = one.select(

@@ -40,10 +40,10 @@ def register_model(spark: SparkSession, runs: DataFrame, run_id: str, text_weigh
 
 
 def iso_timestamp(ts) -> F.Column:
-    """'yyyy-MM-ddTHH:mm:ss' in the session zone (UTC here), with the
+    """'yyyy-MM-ddTHH:mm:ss' in UTC, whatever the session's zone, with the
     microseconds appended only when non-zero, trailing zeros trimmed."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    base = F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss")
+    base = F.date_format(F.to_utc_timestamp(col, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss")
     micros = F.pmod(F.unix_micros(col), F.lit(1_000_000))
     frac = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
     return F.when(col.isNull(), F.lit(None)).when(micros == 0, base).otherwise(F.concat(base, F.lit("."), frac))

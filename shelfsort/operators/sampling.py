@@ -34,7 +34,7 @@ def rank_within(df: DataFrame, by: list[str], order_hash: Column, key: str = "ro
     offsets = counts.select(*by, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy(*by, "_b").orderBy("_h", key)
     return (d.join(offsets, [*by, "_b"])
-            .withColumn(rank_col, (F.col("_off") + F.row_number().over(inside)).cast("int"))
+            .withColumn(rank_col, (F.col("_off") + F.row_number().over(inside)).cast("bigint"))
             .drop("_h", "_b", "_off"))
 
 
@@ -114,7 +114,8 @@ def stratified_split(labeled: DataFrame, t: int = 600, v: int = 50, seed: int =
     ranked."""
     if with_rank:
         ranked = rank_within(labeled, [class_col], seeded_hash(seed, "row_id"))
-        out = ranked.withColumn("split", split_of(F.col("rank"), t, v))
+        out = (ranked.withColumn("split", split_of(F.col("rank"), t, v))
+               .withColumn("rank", F.col("rank").cast("int")))
     else:
         out = split_by_quota(labeled, [class_col], seeded_hash(seed, "row_id"), t, v)
     if overlap:

@@ -75,16 +75,30 @@ def load_catalog(spark: SparkSession, train: DataFrame | None, new: DataFrame |
                  now: dt.datetime | None = None) -> DataFrame:
     """Write the five typed tables under ``store`` and append a load log.
 
-    Returns one row per target: rows read, rows loaded, rows rejected.  A
-    missing input is logged as 'failed' and raises."""
+    Returns one row per target: rows read, rows loaded, rows rejected.  The log
+    says 'completed' only after every table is written; a missing input or a
+    failed write is logged as 'failed' and raised."""
     counts = input_counts(spark, train, new, codes, images)
     record = load_run_record(counts).withColumn(
         "event_time", F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
     status = record.select("status", "error_message").first()
-    record.select("status", "event_time", "files", "error_message").write.mode("append").parquet(f"{store}/load_log")
+
+    def log(entry: DataFrame) -> None:
+        entry.select("status", "event_time", "files", "error_message").write.mode("append").parquet(f"{store}/load_log")
+
     if status["status"] != "completed":
+        log(record)
         raise FileNotFoundError(status["error_message"])
+    try:
+        _write_tables(train, new, codes, images, store)
+    except Exception as error:
+        log(record.withColumn("status", F.lit("failed")).withColumn("error_message", F.lit(str(error))))
+        raise
+    log(record)
+    return load_summary(spark, counts, store)
 
+
+def _write_tables(train: DataFrame, new: DataFrame, codes: DataFrame, images: DataFrame, store: str) -> None:
     deduped = dedupe_listings(clean_listing_nulls(train), clean_listing_nulls(new))
     (deduped.select("source", *LISTING_COLUMNS).write.mode("overwrite")
      .partitionBy("source").parquet(f"{store}/listings"))
@@ -94,7 +108,6 @@ def load_catalog(spark: SparkSession, train: DataFrame | None, new: DataFrame |
      .write.mode("overwrite").partitionBy("origin").parquet(f"{store}/images"))
     (recs.where(F.col("status") != "loaded").drop("content")
      .write.mode("overwrite").parquet(f"{store}/images_quarantine"))
-    return load_summary(spark, counts, store)
 
 
 def load_summary(spark: SparkSession, counts: DataFrame, store: str) -> DataFrame:

@@ -63,13 +63,12 @@ def write_predictions(spark: SparkSession, stamped: DataFrame, table_dir: str,
                       json_dir: str | None = None) -> None:
     """Append stamped predictions to the predictions table.
 
-    The table is partitioned by version and date and each (version, date)
-    folder is replaced as a whole (dynamic partition overwrite), so a rerun
-    or a retried task leaves one copy.  Optionally the same rows go to a
+    The table is partitioned by version and exact time and each such folder is
+    replaced as a whole, so publishing again under the same time leaves one copy
+    and every other publish stays.  Optionally the same rows go to a
     JSON folder as well."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (stamped.withColumn("run_date", F.date_format("date", "yyyyMMdd'T'HHmmss"))
-     .write.mode("overwrite").partitionBy("version", "run_date").parquet(table_dir))
+    (stamped.withColumn("run_date", F.unix_micros("date"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version", "run_date").parquet(table_dir))
     if json_dir:
         stamped.write.mode("overwrite").json(json_dir)
 

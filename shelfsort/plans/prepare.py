@@ -147,7 +147,7 @@ def run_prepare(spark: SparkSession, listings: DataFrame, codes: DataFrame, imag
             F.coalesce(small, F.array()).cast("array<int>").alias("undersized_classes"))
         record.select(*PREPARE_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(log_dir)
     except Exception as exc:
-        failed = spark.createDataFrame([("failed", str(exc)[:2000])], "status string, error_message string")
+        failed = spark.createDataFrame([("failed", str(exc))], "status string, error_message string")
         failed.select(*[F.col(f.name) if f.name in ("status", "error_message")
                         else (when if f.name == "execution_date" else F.lit(None)).cast(f.dataType).alias(f.name)
                         for f in PREPARE_LOG_SCHEMA.fields]).write.mode("append").parquet(log_dir)

@@ -74,27 +74,10 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return scratch_path(spark, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def is_local_fs(uri: str) -> bool:
-    return uri.startswith("file:") or uri.startswith("/") or "://" not in uri
-
-
 def exists(spark: SparkSession, uri: str) -> bool:
-    """Whether a file or folder exists, through Hadoop's file system API."""
-    if is_local_fs(uri):
-        return os.path.exists(local_path(uri))
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+    """Whether a file or folder exists in the file system that Spark reads it from."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 _SHIPPED_KEY = "shelfsort.package.shipped"
