@@ -7,13 +7,14 @@ leave few pairs to verify, each once, and pairs that are already connected need
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfsort.llm.blocks import BYTE_CODES, mix, ragged, running_hash, span_hash, text_blocks, utf8, word_spans
 from shelfsort.llm.components import connected_components, release_finished_steps
@@ -21,6 +22,8 @@ from shelfsort.session import new_run_folder, ship_package
 
 BLOCK_ROWS = 1000  # documents of a family that one task compares at a time
 COMMON = 1 << 17  # how many of the most frequent words, and of shingles, are ranked by frequency
+FEW = 32  # documents that may share a shingle for their pairs to be weighed one by one
+COUNTED = 1 << 22  # hashes that a task counts at a time to find frequent ones
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
@@ -138,21 +141,36 @@ def _shareable(one: np.ndarray, other: np.ndarray, depth: int = 2) -> int:
 _COMMON_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("token", pa.int64()), ("count", pa.int64())]))
 
 
+def _profile_rows(ids: pa.Array, sizes: np.ndarray, keys: np.ndarray, common: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array(sizes), pa.array(keys), pa.array([common, *[[]] * (len(ids) - 1)], _COMMON_TYPE)],
+        names=["doc_id", "n_shingles", "key", "common"])
+
+
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
     """Size and key of every document's set; some rows also carry the counts of words and
-    shingles that are frequent around them."""
+    shingles that are frequent in their task, a few of them (of size -1) nothing else."""
+    def frequent(kept: dict[str, list[np.ndarray]]) -> list[dict]:
+        rows = []
+        for kind, least in (("word", 200), ("shingle", 3)):
+            found, often = np.unique(np.concatenate(kept[kind]), return_counts=True)
+            rows += [{"kind": kind, "token": t, "count": n} for t, n in
+                     zip(found[often >= least].tolist(), often[often >= least].tolist(), strict=True)]
+            kept[kind] = []
+        return rows
+
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[str, list[np.ndarray]] = {"word": [], "shingle": []}
         for rows, text in text_blocks(batches):
             values, offsets, _, all_words = shingle_sets(text, words)
-            common = [[], *[[]] * (len(text) - 1)]
-            for kind, hashes, least in (("word", all_words, 8), ("shingle", values, 3)):
-                found, often = np.unique(hashes, return_counts=True)
-                common[0] += [{"kind": kind, "token": t, "count": n} for t, n in
-                              zip(found[often >= least].tolist(), often[often >= least].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(np.diff(offsets)), pa.array(set_keys(values, offsets)),
-                 pa.array(common, _COMMON_TYPE)], names=["doc_id", "n_shingles", "key", "common"])
-
+            kept["word"].append(all_words)
+            kept["shingle"].append(values)
+            full = sum(map(len, kept["shingle"])) >= COUNTED
+            yield _profile_rows(rows.column("doc_id"), np.diff(offsets), set_keys(values, offsets), frequent(kept) if full else [])
+        if kept["word"]:
+            yield _profile_rows(pa.nulls(1, id_type), np.array([-1]), np.array([0]), frequent(kept))
+
+    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         profile, f"doc_id {kind}, n_shingles long, key long, common array<struct<kind:string,token:long,count:long>>")
@@ -176,9 +194,33 @@ def _prefixes(docs: DataFrame, words: int, percent: int, common: Frequencies) ->
             keys = set_keys(values, offsets)[document[take]]
             for k in range(0, len(take), 1 << 16):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(values[take[k:k + (1 << 16)]]), pa.array(keys[k:k + (1 << 16)])], names=["token", "key"])
-
-    return docs.select("text").mapInArrow(prefix, "token long, key long")
+                    [pa.array(values[take[k:k + (1 << 16)]]), pa.array(keys[k:k + (1 << 16)]),
+                     pa.array(sizes[document[take[k:k + (1 << 16)]]])], names=["token", "key", "size"])
+
+    return docs.select("text").mapInArrow(prefix, "token long, key long, size long")
+
+
+def _possible_pairs(prefixes: DataFrame, percent: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Pairs of keys that connect all sets which may be linked.
+
+    Sets with one last prefix shingle before the other's can share at most what their prefixes
+    share and the rest of the first one.  Pairs around a shingle of up to ``FEW`` sets are held
+    to that bound; a more frequent shingle ties its sets to the first of them."""
+    first = prefixes.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("n"))
+    shared = stored(prefixes.join(first.where("first < last").select("token", "first", (F.col("n") > FEW).alias("wide")), "token"),
+                    "shared")
+    wide = shared.where("wide").groupBy("key").agg(F.count_distinct("token").alias("more"))
+    group = F.sort_array(F.collect_set(F.struct("key", "size")))
+    pair = shared.where("not wide").groupBy("token").agg(group.alias("sets")).select(
+        "sets", F.posexplode("sets").alias("at", "a")).select(
+        "a", F.explode(F.slice("sets", F.col("at") + 2, F.size("sets"))).alias("b"))
+    small, large = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+    counted = (pair.where(small * 100 >= large * percent)
+               .groupBy(F.col("a.key").alias("src"), F.col("b.key").alias("dst"),
+                        (F.ceil((small + large) * percent / (100 + percent)) - F.ceil(large * percent / 100) + 1).alias("least"))
+               .count().join(wide, F.col("src") == F.col("key"), "left"))
+    return counted.where(F.col("count") + F.coalesce("more", F.lit(0)) >= F.col("least")).select("src", "dst").union(
+        shared.where("wide and key <> first").select("key", "first").distinct())
 
 
 def _compare(rows: DataFrame, by: list[str], words: int, percent: int) -> DataFrame:
@@ -220,12 +262,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     common = Frequencies(*(counts.where(F.col("kind") == kind).orderBy(F.desc("count"), "token").limit(COMMON)
                            .select("token", "count").toPandas() for kind in ("word", "shingle")))
     prefixes = _prefixes(docs, words, percent, common)
-    first = prefixes.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    pairs = stored(prefixes.join(first.select("token", "first"), "token").where("key <> first")
-                   .select("key", "first").distinct(), "pairs")
-    families = connected_components(pairs, "key", "first")
+    pairs = stored(_possible_pairs(prefixes, percent, stored), "pairs")
+    families = connected_components(pairs)
 
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    profiles = profiles.where("n_shingles >= 0")
     keys = profiles.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"))
     members = stored(families.join(blocks, "component").join(keys, F.col("node") == F.col("key"))
                .select("key", F.col("first_id").alias("doc_id"), F.col("component").alias("family"), "blocks",
