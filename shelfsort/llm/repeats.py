@@ -135,9 +135,11 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     places = stored(keyed.join(compared, "row").select("row", "text", "parts").mapInArrow(
         double, "rank long, row long, first int"), "places")
-    twice = places.groupBy("rank").count().where("count > 1").select("rank")
-    whole = stretches.join(different.where("n > 1").select("rank", "content"), ["rank", "content"])
-    repeated = whole.select("row", "first", "width").union(places.join(twice, "rank").select("row", "first", F.lit(1)))
+    # Written one by one, so that the shuffle files of one step are gone before the next begins.
+    twice = stored(places.groupBy("rank").count().where("count > 1").select("rank"), "twice")
+    whole = stored(stretches.join(different.where("n > 1").select("rank", "content"), ["rank", "content"])
+                   .select("row", "first", "width"), "whole")
+    repeated = whole.union(places.join(twice, "rank").select("row", "first", F.lit(1)))
     repeated = stored(repeated.groupBy("row").agg(F.collect_set(F.struct("first", "width")).alias("parts")), "repeated")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
