@@ -20,6 +20,7 @@ from shelfsort.operators import metrics as M
 from shelfsort.operators.labels import decode_labels, fit_label_map, labeled_codes
 from shelfsort.operators.runs import resolve_model_run
 from shelfsort.operators.scores import align_scores, blend_probabilities
+from shelfsort.session import new_run_folder
 
 
 class ModelVersionError(ValueError):
@@ -79,26 +80,28 @@ def read_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def evaluation_candidates(scores: DataFrame, codes: DataFrame, version: int,
-                          n: int = 1000, seed: int = 43) -> DataFrame:
+                          n: int | None = 1000, seed: int = 43) -> DataFrame:
     """row_ids with a text vector of the version and one code: the n with the
-    smallest seeded hash (a distributed top-n)."""
+    smallest seeded hash (a distributed top-n), or all of them without n."""
     text_rows = (scores.where((F.col("model_version") == version) & (F.col("modality") == "text"))
                  .select("row_id").distinct())
     rows = text_rows.join(labeled_codes(codes), "row_id")
+    if n is None:
+        return rows
     return (rows.withColumn("_h", seeded_hash(seed, "row_id"))
             .orderBy("_h", "row_id").limit(n).drop("_h"))
 
 
-def evaluation_pairs(scores: DataFrame, codes: DataFrame, run: Row, n: int = 1000,
+def evaluation_pairs(scores: DataFrame, codes: DataFrame, run: Row, n: int | None = 1000,
                      seed: int = 43) -> DataFrame:
-    """(model_version, row_id, truth, predicted) of the evaluation sample."""
+    """(model_version, row_id, truth, predicted, category_code) of the evaluation sample."""
     label_map = fit_label_map(codes)
     version = int(run["model_version"])
     sample = evaluation_candidates(scores, codes, version, n, seed)
     truth = sample.join(label_map.select("prdtypecode", F.col("label").alias("truth")), "prdtypecode")
     preds = predict_from_scores(scores.join(sample.select("row_id"), "row_id", "left_semi"), codes, run, label_map)
     return preds.join(truth.select("row_id", "truth"), "row_id").select(
-        "model_version", "row_id", "truth", F.col("label").alias("predicted"))
+        "model_version", "row_id", "truth", F.col("label").alias("predicted"), "category_code")
 
 
 EVAL_METRICS = ["accuracy", "precision_macro", "recall_macro", "f1_macro", "sample_size"]
@@ -115,18 +118,21 @@ def evaluation_metrics(pairs: DataFrame) -> DataFrame:
 
 
 def run_evaluation(spark: SparkSession, scores: DataFrame, codes: DataFrame, runs: DataFrame,
-                   log_dir: str, version: int | None = None, n: int = 1000, seed: int = 43,
+                   log_dir: str, version: int | None = None, n: int | None = 1000, seed: int = 43,
                    now: dt.datetime | None = None) -> DataFrame:
     """Evaluate a version and append an evaluation record.
 
     The record holds the metrics as a map, the per-class F1 map and the total
     and mean inference time of the scoring pass, timed around the action
-    that materializes it.  Returns the metric rows."""
+    that writes its predictions.  Returns the metric rows."""
     run = serving_run(runs, version)
-    pairs = evaluation_pairs(scores, codes, run, n, seed).persist()
+    folder = new_run_folder(spark, "evaluated")
+    pairs = evaluation_pairs(scores, codes, run, n, seed)
     started = time.perf_counter()
-    n_rows = pairs.count()
+    pairs.write.parquet(folder)
     total_ms = (time.perf_counter() - started) * 1000.0
+    pairs = spark.read.parquet(folder)
+    n_rows = pairs.count()
     metrics = evaluation_metrics(pairs)
     by = ["model_version"]
     f1 = M.per_class_f1(M.class_stats(M.confusion_counts(pairs, by), by), by, fit_label_map(codes))
@@ -143,3 +149,24 @@ def run_evaluation(spark: SparkSession, scores: DataFrame, codes: DataFrame, run
                  F.lit(n_rows).cast("bigint").alias("sample_size")).alias("inference_performance"))
     record.write.mode("append").parquet(log_dir)
     return metrics
+
+
+def inference_timing(spark: SparkSession, scores: DataFrame, codes: DataFrame, runs: DataFrame,
+                     log_dir: str) -> DataFrame:
+    """Total and mean time in which each completed version predicts all its labeled listings.
+
+    Each version is evaluated on all of them, and the times are read from the
+    records that this appends to ``log_dir``, a new folder.  Versions without a
+    text weight or without such listings have no row."""
+    weighted = runs.where((F.col("status") == "completed") & F.col("text_weight").isNotNull())
+    versions = [r[0] for r in weighted.select("model_version").distinct().orderBy("model_version").collect()]
+    if not versions:
+        return spark.createDataFrame([], "model_version int, sample_size long, total_inference_time_ms double, "
+                                         "mean_inference_time_ms double")
+    for version in versions:
+        run_evaluation(spark, scores, codes, weighted, log_dir, version, n=None)
+    timed = F.col("inference_performance")
+    return spark.read.parquet(log_dir).select(
+        "model_version", timed["sample_size"].alias("sample_size"),
+        timed["total_inference_time_ms"].alias("total_inference_time_ms"),
+        timed["mean_inference_time_ms"].alias("mean_inference_time_ms"))

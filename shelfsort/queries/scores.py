@@ -237,6 +237,14 @@ SELECT model_version, metric, value FROM (SELECT * FROM a JOIN m USING (model_ve
 UNPIVOT (value FOR metric IN (accuracy, precision_macro, recall_macro, f1_macro, sample_size))"""
 
 
+def inference_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each completed version takes to predict its labeled listings,
+    in total and per listing."""
+    tb = catalog_tables(spark, data_dir)
+    log_dir = f"{new_run_folder(spark, 'timing')}/evaluation_log"
+    return pred.inference_timing(spark, tb.class_scores, tb.listing_codes, tb.model_runs, log_dir)
+
+
 def resolve_model_run(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """The model run to serve."""
     return rns.resolve_model_run(catalog_tables(spark, data_dir).model_runs, version)
