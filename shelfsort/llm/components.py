@@ -59,3 +59,10 @@ def connected_components(links: DataFrame, left: str = "src", right: str = "dst"
         before = now
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct())
+
+
+def remove_step(spark: SparkSession, folder: str, *names: str) -> None:
+    """Remove tables that the running job wrote under its own new ``folder`` and has finished with."""
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsort.llm.blocks import BYTE_CODES, mix, ragged, running_hash, span_hash, text_blocks, utf8
-from shelfsort.llm.components import release_finished_steps
+from shelfsort.llm.components import release_finished_steps, remove_step
 from shelfsort.session import new_run_folder, ship_package
 
 FILTER_BITS, CHUNK_BITS = 28, 18
@@ -117,9 +117,14 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         candidates, "rank long, content long, row long, first int, width int"), "stretches")
     different = stored(stretches.groupBy("rank", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "first", "width")).alias("one")), "different")
+    whole = stored(stretches.join(different.where("n > 1").select("rank", "content"), ["rank", "content"])
+                   .select("row", "first", "width"), "whole")
+    # Each table goes once what is made of it is written, so that the disk never holds all of them.
+    remove_step(spark, folder, "stretches")
     unlike = different.groupBy("rank").count().where("count > 1").select("rank")
     compared = stored(different.join(unlike, "rank").groupBy("one.row").agg(
         F.collect_list(F.struct("one.first", "one.width")).alias("parts")), "compared")
+    remove_step(spark, folder, "different")
 
     def double(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, text in text_blocks(batches):
@@ -135,12 +140,12 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     places = stored(keyed.join(compared, "row").select("row", "text", "parts").mapInArrow(
         double, "rank long, row long, first int"), "places")
+    remove_step(spark, folder, "compared")
     # Written one by one, so that the shuffle files of one step are gone before the next begins.
     twice = stored(places.groupBy("rank").count().where("count > 1").select("rank"), "twice")
-    whole = stored(stretches.join(different.where("n > 1").select("rank", "content"), ["rank", "content"])
-                   .select("row", "first", "width"), "whole")
     repeated = whole.union(places.join(twice, "rank").select("row", "first", F.lit(1)))
     repeated = stored(repeated.groupBy("row").agg(F.collect_set(F.struct("first", "width")).alias("parts")), "repeated")
+    remove_step(spark, folder, "places", "twice", "whole")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, text in text_blocks(batches):
