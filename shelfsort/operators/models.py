@@ -28,7 +28,7 @@ from shelfsort.operators.vocabulary import PAD_ID
 # per iteration with one task per input partition; the training split is
 # bounded by the per-class quotas, so a few well-filled partitions keep each
 # iteration's task overhead small while larger inputs still spread out.
-ROWS_PER_FIT_PARTITION = 100_000
+ROWS_PER_FIT_PARTITION = 20_000
 
 
 def _compact_for_fit(data: DataFrame) -> tuple[DataFrame, int]:

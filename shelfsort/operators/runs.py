@@ -39,6 +39,16 @@ def register_model(spark: SparkSession, runs: DataFrame, run_id: str, text_weigh
         F.lit(val_samples).cast("bigint").alias("val_samples"))
 
 
+def publish_run(run: DataFrame, label_map: DataFrame, store: str) -> DataFrame:
+    """Save the label map under the run's version, then append the run's one row to the run
+    table of ``store``.  Returns the stored row."""
+    version = run.first()["model_version"]
+    label_map.write.mode("overwrite").parquet(f"{store}/models/version={version}/label_map")
+    run.coalesce(1).write.mode("append").parquet(f"{store}/model_runs")
+    stored = run.sparkSession.read.schema(schemas.MODEL_RUNS).parquet(f"{store}/model_runs")
+    return stored.where(F.col("model_version") == version)
+
+
 def iso_timestamp(ts) -> F.Column:
     """'yyyy-MM-ddTHH:mm:ss' in UTC, whatever the session's zone, with the
     microseconds appended only when non-zero, trailing zeros trimmed."""

@@ -32,7 +32,8 @@ def clean_listing_nulls(listings: DataFrame) -> DataFrame:
 
 def image_records(images: DataFrame) -> DataFrame:
     """Every image file with parsed ids, folder, handle and a status:
-    'loaded', 'bad_name' (ids do not parse) or 'unreadable' (no marker)."""
+    'loaded', 'bad_name' (no '.jpg' name, or its ids do not parse) or
+    'unreadable' (no marker)."""
     head = F.hex(F.substring("content", 1, 4))
     readable = head.startswith(JPEG_MAGIC) | (head == PNG_MAGIC)
     origin = names.folder_name("path")
@@ -41,7 +42,7 @@ def image_records(images: DataFrame) -> DataFrame:
         names.file_name("path").alias("filename"),
         names.parsed_imageid("path").alias("imageid"), names.parsed_productid("path").alias("productid"),
         "length", "modification_time", readable.alias("_readable"), "content")
-    status = (F.when(F.col("imageid").isNull(), F.lit("bad_name"))
+    status = (F.when(F.col("imageid").isNull() | ~F.col("filename").endswith(".jpg"), F.lit("bad_name"))
               .when(F.col("_readable"), F.lit("loaded")).otherwise(F.lit("unreadable")))
     return out.withColumn("status", status).drop("_readable")
 
@@ -70,6 +71,21 @@ def read_image_folder(spark: SparkSession, folder: str, glob: str | None = None)
                                       "length", "content")
 
 
+def append_load_log(record: DataFrame, store: str, now: dt.datetime | None = None) -> None:
+    """Add a load record to the log under ``store``, stamped with ``now``."""
+    stamped = record.withColumn("event_time", F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
+    stamped.select(schemas.LOAD_LOG.fieldNames()).write.mode("append").parquet(f"{store}/load_log")
+
+
+def store_images(records: DataFrame, store: str) -> None:
+    """Write loaded image files with their bytes to the image table, one folder per origin, and
+    what is known of the rejected ones to a table of their own.  Both are replaced as a whole."""
+    (records.where(F.col("status") == "loaded").drop("status")
+     .write.mode("overwrite").partitionBy("origin").parquet(f"{store}/images"))
+    (records.where(F.col("status") != "loaded").drop("content")
+     .write.mode("overwrite").parquet(f"{store}/images_quarantine"))
+
+
 def load_catalog(spark: SparkSession, train: DataFrame | None, new: DataFrame | None,
                  codes: DataFrame | None, images: DataFrame | None, store: str,
                  now: dt.datetime | None = None) -> DataFrame:
@@ -79,22 +95,17 @@ def load_catalog(spark: SparkSession, train: DataFrame | None, new: DataFrame |
     says 'completed' only after every table is written; a missing input or a
     failed write is logged as 'failed' and raised."""
     counts = input_counts(spark, train, new, codes, images)
-    record = load_run_record(counts).withColumn(
-        "event_time", F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
+    record = load_run_record(counts)
     status = record.select("status", "error_message").first()
-
-    def log(entry: DataFrame) -> None:
-        entry.select("status", "event_time", "files", "error_message").write.mode("append").parquet(f"{store}/load_log")
-
     if status["status"] != "completed":
-        log(record)
+        append_load_log(record, store, now)
         raise FileNotFoundError(status["error_message"])
     try:
         _write_tables(train, new, codes, images, store)
     except Exception as error:
-        log(record.withColumn("status", F.lit("failed")).withColumn("error_message", F.lit(str(error))))
+        append_load_log(record.withColumn("status", F.lit("failed")).withColumn("error_message", F.lit(str(error))), store, now)
         raise
-    log(record)
+    append_load_log(record, store, now)
     return load_summary(spark, counts, store)
 
 
@@ -103,11 +114,7 @@ def _write_tables(train: DataFrame, new: DataFrame, codes: DataFrame, images: Da
     (deduped.select("source", *LISTING_COLUMNS).write.mode("overwrite")
      .partitionBy("source").parquet(f"{store}/listings"))
     codes.select("row_id", "prdtypecode").distinct().write.mode("overwrite").parquet(f"{store}/targets")
-    recs = image_records(images)
-    (recs.where(F.col("status") == "loaded").drop("status")
-     .write.mode("overwrite").partitionBy("origin").parquet(f"{store}/images"))
-    (recs.where(F.col("status") != "loaded").drop("content")
-     .write.mode("overwrite").parquet(f"{store}/images_quarantine"))
+    store_images(image_records(images), store)
 
 
 def load_summary(spark: SparkSession, counts: DataFrame, store: str) -> DataFrame:

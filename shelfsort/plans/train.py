@@ -2,8 +2,8 @@
 
 Training: prepared splits -> training vocabulary -> ten ids per row ->
 text model (each step written under the version's training folder); linked decodable training images -> image model; the blend
-weight is searched on a per-class sample of validation rows scored by both
-models (training rows when the validation split is empty); the bundle is
+weight is searched on a per-class sample of one split's rows scored by both
+models; which rows those were is kept with the run; the bundle is
 saved under the next version and the run is appended to the run table.
 Prediction applies a bundle to any listings and their image features.
 """
@@ -45,8 +45,13 @@ def _as_scores(probs: DataFrame, version: int, modality: str) -> DataFrame:
 
 def train_models(spark: SparkSession, listings: DataFrame, codes: DataFrame, images: DataFrame,
                  features: DataFrame, runs: DataFrame, store: str, t: int = 600, v: int = 50,
-                 seed: int = 42, now: dt.datetime | None = None) -> DataFrame:
-    """Fit both models and the blend, save the bundle and register the run."""
+                 seed: int = 42, now: dt.datetime | None = None, tune_on: str = "validation") -> DataFrame:
+    """Fit both models and the blend, save the bundle and register the run.
+
+    The blend weight and the run's accuracy come from the split ``tune_on``.  Where it is
+    empty, as in small catalogs, the weight is searched on training rows instead and the run
+    states no accuracy.  The version's ``tuning`` table says which rows were used, the
+    accuracy on them and whether there is an image model."""
     now = now or dt.datetime.now(dt.timezone.utc)
     version = runs.agg(F.coalesce(F.max("model_version"), F.lit(0))).first()[0] + 1
     work = f"{store}/training/version={version}"
@@ -71,7 +76,7 @@ def train_models(spark: SparkSession, listings: DataFrame, codes: DataFrame, ima
     with_images = spark.read.parquet(f"{work}/with_images")
     image_model = mdl.train_image_classifier(with_images.where(F.col("split") == "train"), k)
 
-    tune_split = "validation" if splits.where(F.col("split") == "validation").limit(1).count() else "train"
+    tune_split = "train" if splits.where(F.col("split") == tune_on).isEmpty() else tune_on
     text_scores = _as_scores(mdl.text_probabilities(text_model, encoded.where(F.col("split") == tune_split), k),
                              version, "text")
     if image_model is not None:
@@ -88,11 +93,15 @@ def train_models(spark: SparkSession, listings: DataFrame, codes: DataFrame, ima
         judged = text_scores.join(encoded.select("row_id", "label"), "row_id")
         accuracy = judged.agg(F.avg((V.argmax("probs") == F.col("label")).cast("double"))).first()[0]
 
+    spark.createDataFrame([(version, tune_split, accuracy, image_model is not None)],
+                          "model_version int, tuned_on string, accuracy double, has_image_model boolean") \
+        .write.mode("overwrite").parquet(f"{work}/tuning")
     bundle = mdl.ModelBundle(version, text_model, image_model, vocab, label_map, text_weight, 1.0 - text_weight)
     mdl.save_bundle(spark, bundle, f"{store}/models/version={version}")
     n_train = train.count()
     n_val = splits.where(F.col("split") == "validation").count()
-    run = register_model(spark, runs, now.strftime("%Y%m%d_%H%M%S"), text_weight, accuracy,
+    run = register_model(spark, runs, now.strftime("%Y%m%d_%H%M%S"), text_weight,
+                         accuracy if tune_split == tune_on else None,
                          n_train, n_val, now)
     run.write.mode("append").parquet(f"{store}/model_runs")
     return spark.read.parquet(f"{store}/model_runs").where(F.col("model_version") == version)

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from shelfsort.functions import image_names as names
 from shelfsort.operators import images as img
 from shelfsort.operators import listings as lst
+from shelfsort.plans.load import store_images
 from shelfsort.queries.common import catalog_tables
 from shelfsort.queries.sql_parts import (
     LISTINGS, NEW_LISTINGS, PARSED, PARSED_ALL, SCAN, TRAIN_IMAGES,
 )
+from shelfsort.session import new_run_folder
 
 
 def parse_image_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +40,13 @@ SELECT row_id, 'image_train/image_' || imageid || '_product_' || productid || '.
 
 
 def scan_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both image folders as rows with ids, handle and load status."""
-    return img.scan_images(catalog_tables(spark, data_dir).image_files).drop("content")
+    """Both image folders as rows with ids, handle and load status.  Loaded files go to an
+    image table with their bytes, rejected ones to a table of their own."""
+    scanned, store = img.scan_images(catalog_tables(spark, data_dir).image_files), new_run_folder(spark, "images")
+    store_images(scanned, store)
+    rejected = spark.read.parquet(f"{store}/images_quarantine")
+    loaded = spark.read.parquet(f"{store}/images").withColumn("status", F.lit("loaded"))
+    return loaded.select(rejected.columns).union(rejected)
 
 
 SCAN_IMAGES_SQL = f"SELECT * FROM {SCAN}"

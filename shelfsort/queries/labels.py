@@ -15,6 +15,8 @@ from shelfsort.queries.common import catalog_tables
 from shelfsort.queries.sql_parts import (
     LABELED, LABEL_MAP, LISTINGS, NEW_LISTINGS, null_profile_part,
 )
+from shelfsort.session import new_run_folder
+from shelfsort.sources.tables import replace_table
 
 
 def attach_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +33,10 @@ FROM {LISTINGS} l FULL JOIN (SELECT DISTINCT row_id, prdtypecode FROM listing_co
 
 
 def fit_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense label index per class code, by first appearance."""
-    return lab.fit_label_map(catalog_tables(spark, data_dir).listing_codes)
+    """Dense label index per class code, by first appearance, saved as the map that
+    predictions are decoded with."""
+    label_map = lab.fit_label_map(catalog_tables(spark, data_dir).listing_codes)
+    return replace_table(label_map, f"{new_run_folder(spark, 'model')}/label_map")
 
 
 FIT_LABEL_MAP_SQL = f"SELECT * FROM {LABEL_MAP}"

@@ -7,6 +7,8 @@ tables as views of their own names) follows the function.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from shelfsort.operators import sampling as smp
 from shelfsort.operators import scores as sc
 from shelfsort.plans import predict as pred
 from shelfsort.session import new_run_folder
-from shelfsort.sources.tables import CatalogTables
+from shelfsort.sources.tables import CatalogTables, replace_table
 from shelfsort.queries.common import SPLIT_SEED, catalog_tables
 from shelfsort.queries.sql_parts import (
     ALIGN, CONFUSION, LABELED, LABEL_MAP, PREDICT, SCORED, SERVING, STATS, TRUTH,
@@ -168,11 +170,11 @@ FROM g CROSS JOIN k LEFT JOIN {STATS} s
 
 
 def search_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best text weight per model version on a 50-per-class sample."""
+    """Best text weight per model version on a 50-per-class sample, saved for blending."""
     tb = catalog_tables(spark, data_dir)
     codes = tb.listing_codes
     sample = sc.blend_search_sample(tb.class_scores, codes, lab.fit_label_map(codes), 50, SPLIT_SEED)
-    return sc.search_blend_weights(sample, 100)
+    return replace_table(sc.search_blend_weights(sample, 100), f"{new_run_folder(spark, 'model')}/weights")
 
 
 SEARCH_BLEND_WEIGHTS_SQL = f"""
@@ -191,10 +193,15 @@ SELECT model_version, CAST(i AS DOUBLE) * CAST(0.01 AS DOUBLE) AS text_weight,
 
 
 def predict_from_scores(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
-    """Blended predictions of a model version (default: newest completed)."""
+    """Blended predictions of a model version (default: newest completed), also appended
+    to a predictions table with version and run date."""
     tb = catalog_tables(spark, data_dir)
     run = pred.serving_run(tb.model_runs, version)
-    return pred.predict_from_scores(tb.class_scores, tb.listing_codes, run)
+    store = new_run_folder(spark, "predictions")
+    predicted = replace_table(pred.predict_from_scores(tb.class_scores, tb.listing_codes, run), f"{store}/predicted")
+    stamped = pred.publish_predictions(predicted, dt.datetime.now(dt.timezone.utc))
+    pred.write_predictions(spark, stamped, f"{store}/predictions")
+    return predicted
 
 
 PREDICT_FROM_SCORES_SQL = f"""

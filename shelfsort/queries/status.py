@@ -12,15 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsort.operators import images as img
+from shelfsort import schemas
 from shelfsort.operators import listings as lst
 from shelfsort.operators import quality as qual
 from shelfsort.operators import runs as rns
+from shelfsort.operators.labels import fit_label_map
 from shelfsort.plans import load as ld
 from shelfsort.plans import predict as pred
 from shelfsort.plans import prepare as prep
 from shelfsort.session import new_run_folder
-from shelfsort.sources.tables import CatalogTables
+from shelfsort.sources.tables import CatalogTables, replace_table
 from shelfsort.queries.common import SPLIT_SEED, TRAIN_QUOTA, VALIDATION_QUOTA, catalog_tables
 from shelfsort.queries.sql_parts import (
     COUNTS, LISTINGS, NULL_TEXTS, PARSED, PARSED_ALL, SPLITS, TAG,
@@ -45,8 +46,10 @@ SELECT item, CAST(count AS BIGINT) AS count, count > 0 AS exists,
 
 
 def load_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load job's log record."""
-    return qual.load_run_record(_input_counts(spark, catalog_tables(spark, data_dir)))
+    """The load job's log record, appended to a load log and read back."""
+    store = new_run_folder(spark, "load")
+    ld.append_load_log(qual.load_run_record(_input_counts(spark, catalog_tables(spark, data_dir))), store)
+    return spark.read.schema(schemas.LOAD_LOG).parquet(f"{store}/load_log").drop("event_time")
 
 
 LOAD_RUN_RECORD_SQL = f"""
@@ -59,9 +62,10 @@ SELECT CASE WHEN n_missing = 0 THEN 'completed' ELSE 'failed' END AS status, coa
 
 
 def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations per input check."""
+    """Violations per input check; an absent table or column is an error."""
     tb = catalog_tables(spark, data_dir)
-    return qual.validate_dataset(tb.product_listings, tb.listing_codes, tb.new_listings, tb.image_files)
+    return qual.validate_dataset(*(tb.as_stored(name) for name in (
+        "product_listings", "listing_codes", "new_listings", "image_files")))
 
 
 VALIDATE_DATASET_SQL = f"""
@@ -147,9 +151,13 @@ REGISTER_DEFAULTS = dict(run_id="20260701_000000", text_weight=0.82, accuracy=No
 
 
 def register_model(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """The run row that publishing a finished training run appends."""
-    p = {**REGISTER_DEFAULTS, **params}
-    return rns.register_model(spark, catalog_tables(spark, data_dir).model_runs, **p)
+    """Publish a finished training run as the next version: its row is appended to a copy of
+    the run table, beside the version's label map."""
+    tb, store = catalog_tables(spark, data_dir), new_run_folder(spark, "registry")
+    runs = tb.model_runs
+    replace_table(runs, f"{store}/model_runs")
+    row = rns.register_model(spark, runs, **{**REGISTER_DEFAULTS, **params})
+    return rns.publish_run(row, fit_label_map(tb.listing_codes), store)
 
 
 REGISTER_MODEL_SQL = """
@@ -161,9 +169,10 @@ FROM model_runs"""
 
 
 def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both listing tables with repeated rows kept once and counted."""
+    """Both listing tables with repeated rows kept once and counted, as they are stored."""
     tb = catalog_tables(spark, data_dir)
-    return lst.dedupe_listings(tb.product_listings, tb.new_listings)
+    return replace_table(lst.dedupe_listings(tb.product_listings, tb.new_listings),
+                         f"{new_run_folder(spark, 'listings')}/listings", "source")
 
 
 DEDUPE_LISTINGS_SQL = """
@@ -195,8 +204,8 @@ FROM ({PREDICT_FROM_SCORES_SQL})"""
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest listings, codes and both image folders into a new store."""
     tb = catalog_tables(spark, data_dir)
-    return ld.load_catalog(spark, tb.product_listings, tb.new_listings, tb.listing_codes, tb.image_files,
-                           new_run_folder(spark, "catalog"))
+    return ld.load_catalog(spark, *(tb.read_or_none(name) for name in (
+        "product_listings", "new_listings", "listing_codes", "image_files")), new_run_folder(spark, "catalog"))
 
 
 LOAD_CATALOG_SQL = f"""

@@ -16,6 +16,7 @@ from shelfsort.operators import listings as lst
 from shelfsort.operators import vocabulary as voc
 from shelfsort.plans import features as feat
 from shelfsort.session import new_run_folder
+from shelfsort.sources.tables import replace_table
 from shelfsort.queries.common import (
     SPLIT_SEED, TRAIN_QUOTA, VALIDATION_QUOTA, catalog_tables, prepared_splits, training_rows,
 )
@@ -29,8 +30,9 @@ SEQUENCE_LENGTH = 10
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequency-ranked word index of the training split."""
-    return voc.fit_vocabulary(training_rows(catalog_tables(spark, data_dir)), VOCAB_SIZE)
+    """Frequency-ranked word index of the training split, saved for the model that uses it."""
+    vocabulary = voc.fit_vocabulary(training_rows(catalog_tables(spark, data_dir)), VOCAB_SIZE)
+    return replace_table(vocabulary, f"{new_run_folder(spark, 'model')}/vocabulary")
 
 
 FIT_VOCABULARY_SQL = f"""

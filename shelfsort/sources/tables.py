@@ -8,6 +8,12 @@ from shelfsort import schemas
 from shelfsort.session import exists
 
 
+def replace_table(frame: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Write ``frame`` as the whole table at ``path`` and return what is stored there."""
+    frame.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+
+
 class CatalogTables:
     """The catalog tables under ``root``, each read with its declared schema.
 
@@ -36,6 +42,12 @@ class CatalogTables:
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.has(name) else None
 
+    def as_stored(self, name: str) -> DataFrame | None:
+        """The table with the columns that its files really hold, or None when it is absent.
+
+        ``read`` fills a column that the files lack with nulls; checks of the input use this."""
+        return self.spark.read.parquet(self.path(name)) if self.has(name) else None
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.CATALOG_TABLES:
             raise AttributeError(name)
