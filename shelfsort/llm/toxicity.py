@@ -34,9 +34,10 @@ NONE, EXACT, MISSPELLED = 0, 1, 2
 class LexiconAutomaton:
     """Words within a few edits of a lexicon term: a Levenshtein automaton run along a trie.
 
-    A term that ends in ``*`` is a stem and accepts every word that starts with it, without
-    edits.  Other terms allow one edit after the first letter from five letters on; two swapped
-    neighbours are one.
+    A term that ends in ``*`` is a stem and accepts every word that starts with it.  Terms and
+    stems allow one edit after the first letter from five letters on; two swapped neighbours are
+    one.  A misspelled stem still has its last letter, or every word that shares the others
+    would pass for it.
     A state is the set of trie nodes reached with their edits so far, and its transitions are
     kept once worked out, so that most words end after a few letters."""
 
@@ -44,7 +45,7 @@ class LexiconAutomaton:
         self.spared, self.limit = spared, limit
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, int] = {}
-        self.stems: set[int] = set()
+        self.stems: dict[int, int] = {}
         for term in terms:
             node = 0
             for letter in term.rstrip("*"):
@@ -53,7 +54,7 @@ class LexiconAutomaton:
                     self.children[node][letter] = len(self.children) - 1
                 node = self.children[node][letter]
             if term.endswith("*"):
-                self.stems.add(node)
+                self.stems[node] = int(len(term) > 5)
             else:
                 self.ends[node] = int(len(term) >= 5)
         self._clear()
@@ -68,16 +69,22 @@ class LexiconAutomaton:
         return frozenset(places | {(child, 1, "") for node, edits, swapped in places if node and not edits and not swapped
                                    for child in self.children[node].values()})
 
+    def _reached(self, node: int, edits: int) -> set[tuple[int, int, str]]:
+        """A node whose letter was read; the end of a stem also holds for whatever follows."""
+        return {(node, edits, ""), *([(node, edits, "*")] if edits <= self.stems.get(node, -1) else [])}
+
     def _step(self, state: int, letter: str) -> int:
         new = set()
         for node, edits, swapped in self.states[state]:
-            if swapped:  # the second letter of a swapped pair
-                if letter == swapped:
-                    new.add((node, edits, ""))
+            if swapped:  # the second letter of a swapped pair, or any letter after a stem
+                if swapped == "*":
+                    new.add((node, edits, "*"))
+                elif letter == swapped:
+                    new |= self._reached(node, edits)
                 continue
             for key, child in self.children[node].items():
                 if key == letter:
-                    new.add((child, edits, ""))
+                    new |= self._reached(child, edits)
                 elif node and not edits:
                     new.add((child, 1, ""))
                     if letter in self.children[child]:
@@ -96,24 +103,27 @@ class LexiconAutomaton:
         """Whether a lower-case word is a term, a misspelled one, or neither."""
         if len(self.states) > self.limit:
             self._clear()
-        state = 0
-        for letter in word:
+        state, begun = 0, ""
+        for k, letter in enumerate(word, 1):
             state = self.steps[state].get(letter, -1) if letter in self.steps[state] else self._step(state, letter)
             places = self.states[state]
             if not places:
                 return NONE
-            if self.stems and any(not edits and node in self.stems for node, edits, _ in places):
-                return EXACT
+            if self.stems and (met := [edits for _, edits, swapped in places if swapped == "*"]):
+                if not min(met):
+                    return EXACT
+                begun = begun or word[:k]  # where the first misspelled stem ends
         best = [edits for node, edits, swapped in self.states[state]
-                if not swapped and edits <= self.ends.get(node, -1)]
+                if swapped == "*" or not swapped and edits <= self.ends.get(node, -1)]
         if not best:
             return NONE
-        return EXACT if min(best) == 0 else NONE if word in self.spared else MISSPELLED
+        return EXACT if min(best) == 0 else NONE if self.spared & {word, begun} else MISSPELLED
 
 
 @dataclass
 class ToxicityModel:
-    """Lexicon terms, ordinary words that resemble them, and the weights of the counts."""
+    """Lexicon terms, ordinary words that resemble them with their beginnings, and the weights of
+    the counts."""
 
     terms: list[str] = field(default_factory=list)
     spared: frozenset[str] = frozenset()
@@ -147,7 +157,8 @@ def learn_terms(toxic: list[str], clean: list[str], most: int = 500) -> list[str
 
     Ranked by the likelihood ratio of the two shares, which must be the higher the more terms
     there are to choose from; a term covered by a better one is left out.  What copies of one text share is counted once: a term counts
-    as often as it stands between different neighbours."""
+    as often as it stands between different neighbours.  The whole words that a stem stands for in
+    at least three toxic texts follow the terms, so that misspellings after the stem are known too."""
     held = [Counter(), Counter()]
     for count, texts in zip(held, (clean, toxic), strict=True):
         for text in texts:
@@ -179,7 +190,8 @@ def learn_terms(toxic: list[str], clean: list[str], most: int = 500) -> list[str
         # The longest stem that loses next to nothing is the most specific one.
         longer = [t for t in scores if t.startswith(stem) and counts[t] >= 0.95 * counts[term]]
         kept.append(max(longer, key=lambda t: (len(t.rstrip("*")), not t.endswith("*"), t)))
-    return kept
+    stems = tuple(term[:-1] for term in kept if term.endswith("*"))
+    return kept + sorted(word for word, often in held[1].items() if often >= 3 and not word.endswith("*") and word.startswith(stems))
 
 
 def _parts(word: str) -> list[str]:
@@ -202,7 +214,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> T
         return ToxicityModel()
     terms = learn_terms(toxic, clean)
     rough = LexiconAutomaton(terms)
-    spared = frozenset(w for t in clean for w in set(_WORD.findall(t.lower())) if rough.match(w) == MISSPELLED)
+    ordinary = {w for t in clean for w in set(_WORD.findall(t.lower())) if rough.match(w) == MISSPELLED}
+    spared = frozenset(w[:k] for w in ordinary for k in range(STEM, len(w) + 1))
     automaton = LexiconAutomaton(terms, spared)
     x = np.array([_features(_terms_in(t, automaton)) for t in [*toxic, *clean]])
     y = np.repeat([1.0, 0.0], [len(toxic), len(clean)])

@@ -22,7 +22,7 @@ from shelfsort.llm.packing import pack_documents
 from shelfsort.llm.repeats import remove_repeats
 from shelfsort.llm.secret_scan import ALPHABET, fit_randomness, redacted, secret_spans, span_list
 from shelfsort.llm.token_counts import count_tokens
-from shelfsort.llm.toxicity import fit_toxicity, score_toxicity
+from shelfsort.llm.toxicity import EXACT, MISSPELLED, NONE, LexiconAutomaton, fit_toxicity, learn_terms, score_toxicity
 from shelfsort.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 
 ODD = [None, "", " ", "one", "?!", "Ünï çödé 漢字 '’s  x", "a" * 3000, "it's\n\n 12 <|endoftext|> we'll", "one", "one"]
@@ -150,6 +150,20 @@ def test_language_and_toxicity_on_held_out_rows(spark):
     assert scored[902] >= 0.7 > scored[903] and scored[900] < 0.7
 
 
+def test_misspelled_forms_of_a_stem():
+    # Made-up insults in several forms, so that the lexicon holds their stem.
+    forms = ["blorgface", "blorgfaced", "blorgfaces", "blorgfacing"]
+    toxic = [f"kalo{k} {forms[k % 4]} mira{k}" for k in range(80)]
+    terms = learn_terms(toxic, [f"kalo{k} sotu mira{k}" for k in range(80)])
+    assert any(term.endswith("*") for term in terms)
+    automaton = LexiconAutomaton(terms)
+    found = {word: automaton.match(word) for word in ("blorgfacing", "blrogfaces", "blogfaced", "blorgfacign", "blogrfaceless", "blond", "sotu")}
+    assert found == {"blorgfacing": EXACT, "blrogfaces": MISSPELLED, "blogfaced": MISSPELLED, "blorgfacign": EXACT,
+                     "blogrfaceless": MISSPELLED, "blond": NONE, "sotu": NONE}
+    short = LexiconAutomaton(["idiot*"])
+    assert [short.match(w) for w in ("idiotic", "idoitic", "idiom")] == [EXACT, MISSPELLED, NONE]
+
+
 def test_url_rules_and_decisions_of_aliases(spark):
     rules = [UrlRule("com", "/", ALLOW), UrlRule("bad.com", "/x/", BLOCK), UrlRule("net", "/", BLOCK)]
     pages = spark.createDataFrame([(1, "http://A.bad.com/x/1?q"), (2, "http://o.org/1"), (3, "http://o.org/2"), (4, None), (5, "http://o.org/3")],
