@@ -2,7 +2,7 @@
 
 A text is a normalised TF-IDF vector of hashed letter n-grams.  Each language is described
 by a few cluster centres of its own texts, the closest centre by cosine gives the language,
-and a text too far from every centre is rejected."""
+and a text further from it than the labelled texts around that centre is rejected."""
 
 from __future__ import annotations
 
@@ -65,13 +65,28 @@ def cluster(vectors: np.ndarray, clusters: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def reach(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The least similarity with which a text still belongs to each centre.
+
+    Each unit vector is compared with the centre that the others around its own would have, since
+    a text is always close to a centre it helped to make.  Copies count once; a centre of a single
+    text has no reach of its own (NaN)."""
+    nearest, least = (vectors @ centres.T).argmax(1), np.full(len(centres), np.nan)
+    for k in range(len(centres)):
+        own = np.unique(vectors[nearest == k], axis=0)
+        if len(own) > 1:
+            least[k] = (own * _unit(own.sum(0) - own)).sum(1).min()
+    return least
+
+
 @dataclass
 class LanguageModel:
-    """Inverse document frequencies, the centres, and the language of each centre."""
+    """Inverse document frequencies, the centres, and the language and the reach of each centre."""
 
     idf: np.ndarray
     centres: np.ndarray
     languages: list[str]
+    reach: np.ndarray
 
 
 def fit_languages(labelled: DataFrame, key: str = "doc_id", per_language: int = 400,
@@ -98,11 +113,14 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", per_language: int =
         texts = pa.RecordBatch.from_pandas(group[["text"]])
         vectors = np.concatenate([_unit(ngram_weights(t) * idf) for _, t in text_blocks(iter([texts]), rows=256)])
         made = cluster(vectors[vectors.any(1)], clusters) if vectors.any() else np.empty((0, SIZE))
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": list(made)})
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": list(made), "reach": reach(vectors[vectors.any(1)], made)})
 
-    found = rows.groupBy("lang").applyInPandas(centres, "lang string, centre array<double>").toPandas()
+    found = rows.groupBy("lang").applyInPandas(centres, "lang string, centre array<double>, reach double").toPandas()
     found = found.sort_values("lang", kind="stable")
-    return LanguageModel(idf, np.array(found["centre"].tolist()).reshape(-1, SIZE), found["lang"].tolist())
+    # Centres of one text or of near copies reach as far as the middle one, not less.
+    middle = found["reach"].median() if found["reach"].notna().any() else 0.0
+    return LanguageModel(idf, np.array(found["centre"].tolist()).reshape(-1, SIZE), found["lang"].tolist(),
+                         found["reach"].fillna(middle).clip(upper=middle).to_numpy(float))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: float = 0.05) -> DataFrame:
@@ -110,7 +128,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: fl
 
     Columns: ``doc_id``, ``lang_pred`` (``und`` if the text is null or has no letter, or if no
     language was learned), ``score`` (cosine with the nearest centre, 0 to 1) and ``accepted``
-    (false for ``und`` and where the score is under ``min_similarity``).  Equal distances go to
+    (false for ``und`` and where the score is under ``min_similarity`` or the centre's reach).  Equal distances go to
     the language that sorts first.  Repeated rows give repeated results; other columns are not
     read."""
     ship_package(docs.sparkSession)
@@ -119,6 +137,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: fl
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         weights = (model.centres * model.idf).T.astype(np.float32)
+        least = model.reach if len(model.reach) else np.zeros(1)
         for rows, text in text_blocks(batches, rows=256):
             counts = ngram_weights(text)
             length = np.maximum(np.linalg.norm(counts * model.idf, axis=1), 1e-12)
@@ -129,7 +148,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: fl
             names = [model.languages[b] if k else UNKNOWN for b, k in zip(best.tolist(), known.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(names, pa.string()), pa.array(score),
-                 pa.array(known & (score >= min_similarity))], names=["doc_id", "lang_pred", "score", "accepted"])
+                 pa.array(known & (score >= np.maximum(min_similarity, least[best])))], names=["doc_id", "lang_pred", "score", "accepted"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

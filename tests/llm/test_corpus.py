@@ -150,6 +150,23 @@ def test_language_and_toxicity_on_held_out_rows(spark):
     assert scored[902] >= 0.7 > scored[903] and scored[900] < 0.7
 
 
+def test_a_language_that_was_not_learned_is_rejected(spark):
+    pick = random.Random(4)
+    # Made-up speech; the third one shares some letter pairs with the others.
+    speech = {"aa": ["kalo", "mira", "sotu", "lake", "tomi"], "bb": ["schwer", "durch", "nicht", "pfund", "wald"],
+              "cc": ["quello", "miglio", "zucca", "durante", "perche"]}
+    rows = [(k, " ".join(pick.choices(speech[lang], k=30)), lang) for k, lang in enumerate(pick.choices(list(speech), k=300))]
+    rows += [(k, rows[0][1], rows[0][2]) for k in range(300, 320)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for out in speech:
+        model = fit_languages(table.where((F.col("lang") != out) & (F.col("doc_id") % 2 == 0)))
+        found = {r.doc_id: r.accepted for r in identify_languages(table, model).collect()}
+        assert not any(found[k] for k, _, lang in rows if lang == out)
+        assert sum(found[k] for k, _, lang in rows if lang != out) >= 0.95 * sum(lang != out for *_, lang in rows)
+    single = fit_languages(table.where("doc_id = 0"))
+    assert identify_languages(table.where("doc_id = 0"), single).first().accepted
+
+
 def test_misspelled_forms_of_a_stem():
     # Made-up insults in several forms, so that the lexicon holds their stem.
     forms = ["blorgface", "blorgfaced", "blorgfaces", "blorgfacing"]
