@@ -2,11 +2,10 @@
 
 Two sets that are alike share one of their rarest shingles.  Those prefixes are enough to
 gather possible partners into families; inside a family length, positional and suffix filters
-leave few pairs to verify, each once, and pairs that are already connected need no look."""
+leave few pairs to verify, each once."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,7 +19,7 @@ from shelfsort.llm.blocks import BYTE_CODES, mix, ragged, running_hash, span_has
 from shelfsort.llm.components import connected_components, release_finished_steps
 from shelfsort.session import new_run_folder, ship_package
 
-BLOCK_ROWS = 1000  # documents of a family that one task compares at a time
+BLOCK_ROWS = 1000  # texts of a family that are compared with as many others at a time
 COMMON = 1 << 17  # how many of the most frequent words, and of shingles, are ranked by frequency
 FEW = 32  # documents that may share a shingle for their pairs to be weighed one by one
 COUNTED = 1 << 22  # hashes that a task counts at a time to find frequent ones
@@ -85,57 +84,76 @@ def needed(size: int | np.ndarray, percent: int):
     return -(-percent * size // 100)
 
 
-def find_links(values: np.ndarray, offsets: np.ndarray, keys: np.ndarray, groups: np.ndarray,
-               active: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect every pair of sets alike by ``percent``, as pairs of keys.
+def find_links(values: np.ndarray, offsets: np.ndarray, copies: np.ndarray, sides: np.ndarray,
+               percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every set's number of links to documents with other sets, and the first set it is connected to.
 
-    ``groups`` says which sets are known to be connected, and only pairs with an ``active`` set
-    are compared.  Pairs that earlier links connect are left out."""
+    Two sets are linked if they are alike by ``percent``; a set stands for ``copies`` documents.
+    If there are two ``sides``, only pairs of sets from different ones are compared."""
+    count, sizes = len(offsets) - 1, np.diff(offsets)
     _, number, often = np.unique(values, return_inverse=True, return_counts=True)
     rank = np.empty(len(often), np.int64)
     rank[np.argsort(often, kind="stable")] = np.arange(len(often))
-    ranked = [np.sort(rank[number[a:b]]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-    sets = [None] * len(ranked)
-    parent = {group: group for group in groups.tolist()}
-
-    def root(group: int) -> int:
-        while parent[group] != group:
-            parent[group] = group = parent[parent[group]]
-        return group
-
-    postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    links = []
-    for x in sorted(range(len(ranked)), key=lambda k: (len(ranked[k]), k)):
-        size, seen = len(ranked[x]), set()
-        for i, token in enumerate(ranked[x][:size - needed(size, percent) + 1].tolist()):
-            for y, j in postings[token]:
-                other = len(ranked[y])
-                if y in seen or other < needed(size, percent) or not (active[x] or active[y]):
-                    continue
-                seen.add(y)
-                if root(int(groups[x])) == root(int(groups[y])):
-                    continue
-                least = -(-percent * (size + other) // (100 + percent))
-                # The first shared token leaves at most the shorter rest to be shared.
-                if min(size - i, other - j) < least or 1 + _shareable(ranked[x][i + 1:], ranked[y][j + 1:]) < least:
-                    continue
-                for k in (x, y):
-                    sets[k] = sets[k] or frozenset(ranked[k].tolist())
-                if len(sets[x] & sets[y]) >= least:
-                    parent[root(int(groups[x]))] = root(int(groups[y]))
-                    links.append((int(keys[x]), int(keys[y])))
-            postings[token].append((x, i))
-    return links
-
-
-def _shareable(one: np.ndarray, other: np.ndarray, depth: int = 2) -> int:
-    """An upper bound of what two sorted suffixes share: both are split at one token, and no
-    half can share more than its shorter side."""
-    if not depth or not len(one) or not len(other):
-        return min(len(one), len(other))
-    pivot = other[len(other) // 2]
-    a, b = int(np.searchsorted(one, pivot)), len(other) // 2
-    return _shareable(one[:a], other[:b], depth - 1) + _shareable(one[a:], other[b:], depth - 1)
+    owner = np.repeat(np.arange(count), sizes)
+    places = np.sort(owner * len(often) + rank[number])  # by set, then from rare to frequent
+    ranked = places - owner * len(often)
+
+    prefix = ragged(offsets[:-1], np.where(sizes > 0, sizes - needed(sizes, percent) + 1, 0))
+    prefix = prefix[np.argsort(ranked[prefix], kind="stable")]
+    begins = np.searchsorted(ranked[prefix], np.arange(len(often) + 1))
+    turn = np.empty(count, np.int64)
+    turn[np.argsort(sizes, kind="stable")] = np.arange(count)
+    apart = len(np.unique(sides)) > 1
+    links, group = np.zeros(count, np.int64), np.arange(count)
+    held, first = np.zeros(len(often), bool), np.empty(count, np.int64)
+
+    for x in range(count):
+        own, size = ranked[offsets[x]:offsets[x + 1]], int(sizes[x])
+        tokens = own[:size - needed(size, percent) + 1]
+        many = begins[tokens + 1] - begins[tokens]
+        at = prefix[ragged(begins[tokens], many)]
+        allowed = (turn[owner[at]] < turn[x]) & (sizes[owner[at]] >= needed(size, percent))
+        if apart:
+            allowed &= sides[owner[at]] != sides[x]
+        at, i = at[allowed], np.repeat(np.arange(len(tokens)), many)[allowed]
+        if not len(at):
+            continue
+        # Each partner once, at the first token that both prefixes share.
+        first[owner[at[::-1]]] = np.arange(len(at))[::-1]
+        once = first[owner[at]] == np.arange(len(at))
+        at, i = at[once], i[once]
+        y = owner[at]
+        j, least = at - offsets[y], -(-percent * (size + sizes[y]) // (100 + percent))
+        near = np.minimum(size - i, sizes[y] - j) >= least
+        y, i, j, least = y[near], i[near], j[near], least[near]
+        near = 1 + _shareable(own, places, offsets, y, i + 1, j + 1, len(often)) >= least
+        y, least = y[near], least[near]
+        if not len(y):
+            continue
+        held[own] = True
+        shared = np.add.reduceat(held[ranked[ragged(offsets[y], sizes[y])]], np.cumsum(sizes[y]) - sizes[y], dtype=np.int64)
+        held[own] = False
+        y = y[shared >= least]
+        if len(y):
+            links[x] += copies[y].sum()
+            links[y] += copies[x]
+            joined = np.unique(group[[x, *y]])
+            group[np.isin(group, joined)] = joined[0]
+    return links, group
+
+
+def _shareable(own: np.ndarray, places: np.ndarray, offsets: np.ndarray, others: np.ndarray, i: np.ndarray,
+               j: np.ndarray, width: int) -> np.ndarray:
+    """An upper bound of what the suffix of one sorted set from ``i`` on shares with those of
+    ``others`` from ``j`` on: all are split at the same tokens, and no part can share more than
+    its shorter side."""
+    bound, a, b = np.zeros(len(others), np.int64), i, j
+    for cut in (len(own) // 4, len(own) // 2, 3 * len(own) // 4):
+        next_a = np.maximum(cut, i)
+        next_b = np.maximum(np.searchsorted(places, others * width + own[cut]) - offsets[others], j)
+        bound += np.minimum(next_a - a, next_b - b)
+        a, b = next_a, next_b
+    return bound + np.minimum(len(own) - a, offsets[others + 1] - offsets[others] - b)
 
 
 _COMMON_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("token", pa.int64()), ("count", pa.int64())]))
@@ -223,32 +241,39 @@ def _possible_pairs(prefixes: DataFrame, percent: int, stored: Callable[[DataFra
         shared.where("wide and key <> first").select("key", "first").distinct())
 
 
-def _compare(rows: DataFrame, by: list[str], words: int, percent: int) -> DataFrame:
-    """Links within each group of ``rows`` (``key``, ``text``, ``label``, ``active``)."""
+def _compare(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links within each family of ``rows`` (``family``, ``blocks``, ``block``, ``key``, ``text``,
+    ``copies``), every pair of its blocks apart: a key, one it is connected to, and its links."""
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("active", ascending=False, kind="stable").drop_duplicates("key").sort_values("key")
-        text = pa.array(group["text"], pa.large_string())
-        values, offsets, *_ = shingle_sets(text, words)
-        keys = set_keys(values, offsets)
-        # A repeated id may have brought another text than the one that was meant.
-        active = group["active"].to_numpy() & (keys == group["key"].to_numpy())
-        links = find_links(values, offsets, keys, group["label"].to_numpy(), active, percent)
-        return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
-
-    return rows.select(*by, "key", "text", "label", "active").groupBy(*by).applyInPandas(compare, "src long, dst long")
+        group = group.drop_duplicates("key").sort_values("key")
+        values, offsets, *_ = shingle_sets(pa.array(group["text"], pa.large_string()), words)
+        keys = group["key"].to_numpy()
+        one_side = (group["low"] == group["high"]).to_numpy()
+        sides = np.where(one_side, 0, group["block"].to_numpy())
+        if not one_side.all() and len(np.unique(sides)) < 2:
+            return pd.DataFrame({"src": [], "dst": [], "links": []}, dtype="int64")
+        links, joined = find_links(values, offsets, group["copies"].to_numpy(), sides, percent)
+        return pd.DataFrame({"src": keys, "dst": keys[joined], "links": links})[links > 0]
+
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return (rows.select("family", "block", "key", "text", "copies", other.alias("other"))
+            .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "key", "text", "copies")
+            .groupBy("family", "low", "high").applyInPandas(compare, "src long, dst long, links long"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard likeness of at least ``percent`` / 100.
 
-    Columns: ``doc_id``, ``n_shingles`` (distinct runs of ``words`` words) and ``component_id``
-    (the smallest id that links lead to, the document's own included).  Words are separated by
+    Columns: ``doc_id``, ``n_shingles`` (distinct runs of ``words`` words), ``component_id`` (the
+    smallest id that links lead to, the document's own included) and ``n_links`` (how many other
+    documents are linked to it directly, copies included).  Words are separated by
     ASCII white space, and A-Z count as a-z.  A text of fewer words is one shingle; a null text
     or one without words has none and links to nothing.  Equal texts are always linked.
     Repeated rows give repeated results; other columns are not read.
 
-    Families of more than ``BLOCK_ROWS`` texts are compared in blocks: first each block within
-    itself, then whatever is still outside the family's largest group with every block."""
+    Families of more than ``BLOCK_ROWS`` texts are compared in blocks, each with itself and with
+    every other one."""
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "similar")
     ship_package(spark)
 
@@ -267,36 +292,22 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     profiles = profiles.where("n_shingles >= 0")
-    keys = profiles.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"))
+    keys = profiles.where("n_shingles > 0").groupBy("key").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     members = stored(families.join(blocks, "component").join(keys, F.col("node") == F.col("key"))
-               .select("key", F.col("first_id").alias("doc_id"), F.col("component").alias("family"), "blocks",
+               .select("key", F.col("first_id").alias("doc_id"), F.col("component").alias("family"), "copies", "blocks",
                        F.pmod(F.xxhash64("key"), F.col("blocks")).alias("block")), "families")
     # The ids alone are written too: where they are few, texts are picked without a shuffle.
     chosen = docs.select("doc_id", "text").join(stored(members.select("doc_id"), "chosen"), "doc_id", "left_semi")
-    members = stored(chosen.join(members, "doc_id"), "members")
-    links = stored(_compare(members.select("*", F.col("key").alias("label"), F.lit(True).alias("active")),
-                            ["family", "block"], words, percent), "links")
-
-    large = members.where("blocks > 1")
-    if not large.isEmpty():
-        known = connected_components(links)
-        large = large.join(known, F.col("key") == F.col("node"), "left").withColumn("label", F.coalesce("component", "key"))
-        sizes = large.groupBy("family", "label").count().groupBy("family").agg(F.max_by("label", "count").alias("largest"))
-        large = stored(large.select("family", "blocks", "block", "key", "text", "label").join(sizes, "family"), "large")
-        apart = large.where("label <> largest")
-        parts = apart.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
-        each = large.join(parts, "family").select(
-            "family", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "key", "text", "label",
-            F.lit(False).alias("active"))
-        apart = apart.join(parts, "family").select(
-            "family", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-            F.pmod(F.xxhash64("key", F.lit(1)), F.col("parts")).alias("part"), "key", "text", "label", F.lit(True).alias("active"))
-        links = links.union(_compare(each.unionByName(apart), ["family", "block", "part"], words, percent))
+    links = stored(_compare(chosen.join(members, "doc_id"), words, percent), "links")
 
     groups = connected_components(links)
-    smallest = keys.join(groups, F.col("key") == F.col("node"), "left").select(
-        "key", "first_id", F.coalesce("component", "key").alias("component"))
+    linked = links.groupBy(F.col("src").alias("key")).agg(F.sum("links").alias("links"))
+    smallest = keys.join(groups, F.col("key") == F.col("node"), "left").join(linked, "key", "left").select(
+        "key", "first_id", F.coalesce("component", "key").alias("component"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     lowest = smallest.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = smallest.join(lowest, "component").select("key", "component_id")
+    named = smallest.join(lowest, "component").select("key", "component_id", "n_links")
     return profiles.join(named, "key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(F.col("n_shingles") > 0, F.col("n_links")).otherwise(0).alias("n_links"))

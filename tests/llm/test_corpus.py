@@ -74,14 +74,16 @@ def test_similar_groups_match_brute_force(docs, texts, monkeypatch, block, few):
     monkeypatch.setattr(jaccard_join, "FEW", few)
     words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
     sets = [{tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if w else set() for w in words]
-    group = list(range(len(sets)))
+    group, links = list(range(len(sets))), Counter()
     for a in range(len(sets)):
         for b in range(a):
             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0:
+                links.update((a, b))
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     rows = jaccard_join.similar_groups(docs, words=3, percent=80).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in rows} == {
+        i: (len(s), group[i], links[i]) for i, s in enumerate(sets)}
 
 
 def test_repeated_strings_are_removed_byte_by_byte(docs, texts):
