@@ -194,6 +194,18 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
         profile, f"doc_id {kind}, n_shingles long, key long, common array<struct<kind:string,token:long,count:long>>")
 
 
+def _with_keys(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and ``text`` with the ``key`` of the text's set, as ids may stand on several texts."""
+    def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, text in text_blocks(batches):
+            values, offsets, *_ = shingle_sets(text, words)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), text.cast(pa.string()), pa.array(set_keys(values, offsets))],
+                                             names=["doc_id", "text", "key"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        add_key, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, key long")
+
+
 def _prefixes(docs: DataFrame, words: int, percent: int, common: Frequencies) -> DataFrame:
     """The rarest shingles of every set, as many as any linked set must share one of.
 
@@ -295,11 +307,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     keys = profiles.where("n_shingles > 0").groupBy("key").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     members = stored(families.join(blocks, "component").join(keys, F.col("node") == F.col("key"))
-               .select("key", F.col("first_id").alias("doc_id"), F.col("component").alias("family"), "copies", "blocks",
+               .select("key", "first_id", F.col("component").alias("family"), "copies", "blocks",
                        F.pmod(F.xxhash64("key"), F.col("blocks")).alias("block")), "families")
     # The ids alone are written too: where they are few, texts are picked without a shuffle.
-    chosen = docs.select("doc_id", "text").join(stored(members.select("doc_id"), "chosen"), "doc_id", "left_semi")
-    links = stored(_compare(chosen.join(members, "doc_id"), words, percent), "links")
+    chosen = stored(members.select("first_id").distinct(), "chosen")
+    texts = _with_keys(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"), words)
+    members = texts.join(members, (texts["key"] == members["key"]) & texts["doc_id"].eqNullSafe(members["first_id"])).drop(texts["key"])
+    links = stored(_compare(members, words, percent), "links")
 
     groups = connected_components(links)
     linked = links.groupBy(F.col("src").alias("key")).agg(F.sum("links").alias("links"))

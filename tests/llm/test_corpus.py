@@ -86,6 +86,14 @@ def test_similar_groups_match_brute_force(docs, texts, monkeypatch, block, few):
         i: (len(s), group[i], links[i]) for i, s in enumerate(sets)}
 
 
+def test_links_of_repeated_and_null_ids(spark):
+    base = [[f"w{k}x{n}" for n in range(40)] for k in range(6)]
+    rows = [(i, " ".join(words)) for i, words in zip([1, 1, 1, None, None, None], base, strict=True)]
+    rows += [(i, " ".join([*words[:-1], "changed"])) for i, words in zip([2, 2, 3, None, None, 4], base, strict=True)]
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert len(found) == 12 and {r.n_links for r in found} == {1}
+
+
 def test_repeated_strings_are_removed_byte_by_byte(docs, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[k:k + 40] for d in data for k in range(len(d) - 39))
