@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfsort.llm import jaccard_join
 from shelfsort.llm.components import connected_components
 from shelfsort.llm.decontaminate import match_benchmark
@@ -94,6 +95,21 @@ def test_links_of_repeated_and_null_ids(spark):
     assert len(found) == 12 and {r.n_links for r in found} == {1}
 
 
+def test_stages_decide_by_row_where_ids_repeat_or_are_null(spark, tmp_path):
+    clean = [" ".join(f"{w}{k}" for w in ("kalo", "mira", "sotu", "lake", "tomi", "vena", "rudo")) for k in "abcdef"]
+    passage = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [*zip([1, 1, 2, None, None, 3], clean, strict=True), (1, clean[0]), (5, clean[5]), (2, passage), (None, f"{passage} more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_passages):
+        docs = stage(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, docs.collect())) == Counter(rows[:6])
+    docs = spark.createDataFrame([(1, clean[0], "aa"), (1, "123", None), (None, clean[1], "aa"), (None, "?!", None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, clean[0]), (None, clean[1])])
+
+
 def test_repeated_strings_are_removed_byte_by_byte(docs, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[k:k + 40] for d in data for k in range(len(d) - 39))
