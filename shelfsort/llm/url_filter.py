@@ -16,6 +16,7 @@ from shelfsort.llm.components import connected_components
 ALLOW, BLOCK = "allow", "block"
 _CANONICAL = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 _REFRESH = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
+_BASE = r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 
 
 @dataclass(frozen=True)
@@ -50,11 +51,40 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return found
 
 
+def without_query(url: Column) -> Column:
+    """A URL up to its query or fragment."""
+    return F.regexp_extract(url, r"(?s)^[^?#]*", 0)
+
+
+def resolved(base: Column, target: Column) -> Column:
+    """A link's target as a whole URL, seen from the URL ``base``; an empty target is the base."""
+    site = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(without_query(base), r"(?s)^.*?://[^/]*(/.*/|/)", 1)
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    rest = F.substr(target, F.length(path) + 1)
+    parts = F.split(F.when(path.startswith("/"), path).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path)), "/")
+    parts = F.when(F.element_at(parts, -1).isin(".", ".."), F.concat(parts, F.array(F.lit("")))).otherwise(parts)
+    # The first part is the empty one before the leading slash and always stays.
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(part == ".", done).when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(part))))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+            .when(target == "", base)
+            .when(path == "", F.concat(without_query(base), rest))
+            .otherwise(F.concat(site, F.array_join(kept, "/"), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Aliases that the pages' own markup states: ``src`` is a page's ``url`` and ``dst`` its
-    canonical link or the target of its refresh redirect.  Relative targets are left out."""
-    targets = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
-    return pages.select(F.col("url").alias("src"), F.explode(targets).alias("dst")).where("dst like '%://%'")
+    """Aliases that the pages themselves support, as ``src`` and ``dst`` URLs: the canonical link
+    and the target of a refresh redirect in the markup, relative ones resolved, and every such
+    URL without its query and fragment."""
+    stated = F.filter(F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1)), lambda t: t != "")
+    base = resolved(F.col("url"), F.regexp_extract("html", _BASE, 1))
+    found = pages.select("url", F.explode_outer(stated).alias("target"), base.alias("base"))
+    found = found.select("url", F.when(F.col("target").isNotNull(), resolved(F.col("base"), F.col("target"))).alias("dst"))
+    links = F.array(F.struct(F.col("url").alias("src"), F.col("dst")),
+                    *(F.struct(F.col(name).alias("src"), without_query(F.col(name)).alias("dst")) for name in ("url", "dst")))
+    return found.select(F.explode(links).alias("link")).select("link.*").where("dst like '%://%'")
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:

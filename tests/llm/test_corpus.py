@@ -24,7 +24,7 @@ from shelfsort.llm.repeats import remove_repeats
 from shelfsort.llm.secret_scan import ALPHABET, fit_randomness, redacted, secret_spans, span_list
 from shelfsort.llm.token_counts import count_tokens
 from shelfsort.llm.toxicity import EXACT, MISSPELLED, NONE, LexiconAutomaton, fit_toxicity, learn_terms, score_toxicity
-from shelfsort.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from shelfsort.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, page_links
 
 ODD = [None, "", " ", "one", "?!", "Ünï çödé 漢字 '’s  x", "a" * 3000, "it's\n\n 12 <|endoftext|> we'll", "one", "one"]
 SCHEMA = "doc_id long, text string, tokens int"  # with a column that operators also use
@@ -218,6 +218,20 @@ def test_url_rules_and_decisions_of_aliases(spark):
                      4: ("", None, ALLOW), 5: ("o.org", None, ALLOW)}
 
 
+def test_aliases_come_from_the_pages_alone(spark):
+    # Made-up pages; only their own markup and queries link them.
+    url, tags = "http://o.org/a/b/c?q=1#f", '<link rel="canonical" href="{}">'
+    targets = {"../x/./y?z": "http://o.org/a/x/y?z", "/r/..": "http://o.org/", "d": "http://o.org/a/b/d", "?p": "http://o.org/a/b/c?p",
+               "//n.net/k": "http://n.net/k", "https://m.org/": "https://m.org/", "../../../../up": "http://o.org/up"}
+    pages = [(k, url, tags.format(t)) for k, t in enumerate(targets)]
+    pages += [(20, "http://p.org", '<base href="/s/"><meta http-equiv="refresh" content="0; url=t">'), (7, "http://q.org/7", ""),
+              (21, "http://p.org/1", tags.format("mailto:x")), (22, None, None), (23, "http://p.org/2", None)]
+    found = {tuple(r) for r in page_links(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    want = {(url, t) for t in targets.values()} | {(url, "http://o.org/a/b/c"), ("http://p.org", "http://p.org/s/t")}
+    want |= {("http://o.org/a/x/y?z", "http://o.org/a/x/y"), ("http://o.org/a/b/c?p", "http://o.org/a/b/c")}
+    assert {(src, dst) for src, dst in found if src != dst} == want
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "src long, dst long")).collect()}
