@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfsort.session import new_run_folder
 
 
-def _stored(frame: DataFrame, folder: str) -> DataFrame:
+def stored_step(frame: DataFrame, folder: str) -> DataFrame:
     """Write a step's result to the shared folder and read it back, which cuts its lineage."""
     frame.write.mode("overwrite").parquet(folder)
     return frame.sparkSession.read.parquet(folder)
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame, left: str = "src", right: str = "dst"
     memory than any other; the joins of its links can be split by adaptive execution."""
     spark, folder = links.sparkSession, new_run_folder(links.sparkSession, "components")
     a, b = F.col(left), F.col(right)
-    edges = _stored(links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
+    edges = stored_step(links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
                     f"{folder}/0")
     before, step = None, 0
     while True:
@@ -50,7 +50,7 @@ def connected_components(links: DataFrame, left: str = "src", right: str = "dst"
         edges = tied.select("u", F.col("m").alias("v")).union(
             tied.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))).distinct()
         step += 1
-        edges = _stored(edges, f"{folder}/{step}")
+        edges = stored_step(edges, f"{folder}/{step}")
         del both, lowest, tied
         release_finished_steps(spark)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()

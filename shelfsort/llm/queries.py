@@ -10,6 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsort.llm.archives import read_archives, write_archives
+from shelfsort.llm.components import stored_step
 from shelfsort.llm.decontaminate import match_benchmark
 from shelfsort.llm.fingerprints import fingerprint, fingerprint_text, likeness
 from shelfsort.llm.jaccard_join import similar_groups
@@ -22,6 +24,9 @@ from shelfsort.llm.secret_scan import (
 from shelfsort.llm.token_counts import count_tokens
 from shelfsort.llm.toxicity import fit_toxicity, score_toxicity
 from shelfsort.llm.url_filter import ALLOW, BLOCK, UrlRule
+from shelfsort.llm.vector_codes import encode_vectors
+from shelfsort.llm.whitening import whiten
+from shelfsort.session import new_run_folder
 
 URL_RULES = (
     UrlRule("com", "/", ALLOW),
@@ -121,3 +126,27 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur more than once."""
     return remove_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages as they are read back from WARC archives; repeated payloads are stored once."""
+    folder = f"{new_run_folder(spark, 'pages')}/archives"
+    write_archives(_table(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "url", "intact")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading components; a deviation that no long can hold is null."""
+    return whiten(_table(spark, data_dir, "embeddings"), origin=1_000_000).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of eight bytes for every embedding, and how much each label loses by them."""
+    codes, books = encode_vectors(_table(spark, data_dir, "embeddings"), keep=("label",))
+    codes = stored_step(codes, f"{new_run_folder(spark, 'codes')}/codes")
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256() if books else None).alias("codebooks_sha256"))
