@@ -22,7 +22,7 @@ from shelfsort.session import new_run_folder, ship_package
 BLOCK_ROWS = 1000  # texts of a family that are compared with as many others at a time
 COMMON = 1 << 17  # how many of the most frequent words, and of shingles, are ranked by frequency
 FEW = 32  # documents that may share a shingle for their pairs to be weighed one by one
-COUNTED = 1 << 22  # hashes that a task counts at a time to find frequent ones
+COUNTED = 1 << 19  # hashes that a task counts at a time to find frequent ones
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
