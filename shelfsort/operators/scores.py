@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfsort.functions import vectors as V
 from shelfsort.functions.hashing import seeded_hash
+from shelfsort.operators.blending import best_text_weight
 from shelfsort.operators.labels import labeled_rows
 from shelfsort.operators.sampling import top_n_within
 
@@ -86,29 +87,6 @@ def blend_search_sample(scores: DataFrame, codes: DataFrame, label_map: DataFram
 
 
 def search_blend_weights(sample: DataFrame, steps: int = 100) -> DataFrame:
-    """Per version, the text weight ``i / steps`` (i in 0..steps, computed as
-    ``i * (1/steps)`` in doubles) with the most correct blended predictions,
-    the smallest weight on ties.
-
-    Each sample row is expanded to the weight grid with a generator, so the
-    work is rows x (steps + 1) and no table is joined to every row."""
-    step = 1.0 / steps
-    grid = sample.select("model_version", "text_probs", "image_probs", "truth",
-                         F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("i"))
-    w = F.col("i").cast("double") * F.lit(step)
-    judged = grid.select("model_version", "i",
-                         (V.argmax(V.blend("text_probs", "image_probs", w)) == F.col("truth"))
-                         .cast("int").alias("ok"))
-    per_weight = judged.groupBy("model_version", "i").agg(
-        F.sum("ok").cast("bigint").alias("n_correct"), F.count(F.lit(1)).alias("n_rows"))
-    best = per_weight.groupBy("model_version").agg(
-        F.min(F.struct((-F.col("n_correct")).alias("neg"), F.col("i"), F.col("n_correct"),
-                       F.col("n_rows"))).alias("b"))
-    text_weight = F.col("b.i").cast("double") * F.lit(step)
-    return best.select(
-        "model_version",
-        text_weight.alias("text_weight"),
-        (F.lit(1.0) - text_weight).alias("image_weight"),
-        F.col("b.n_correct").alias("n_correct"),
-        F.col("b.n_rows").alias("n_rows"),
-        (F.col("b.n_correct") / F.col("b.n_rows")).alias("accuracy"))
+    """Per version, the text weight ``i / steps`` (i in 0..steps) with the most correct blended
+    predictions, the smallest weight on ties."""
+    return best_text_weight(sample, ["model_version"], steps).withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))

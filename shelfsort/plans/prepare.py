@@ -119,13 +119,14 @@ PREPARE_LOG_SCHEMA = TY.StructType([
 
 def run_prepare(spark: SparkSession, listings: DataFrame, codes: DataFrame, images: DataFrame,
                 store: str, t: int = 600, v: int = 50, seed: int = 42,
-                now: dt.datetime | None = None) -> DataFrame:
+                now: dt.datetime | None = None, overlap: bool = False) -> DataFrame:
     """Write ``{store}/label_map``, ``{store}/splits`` (partitioned by split,
     replacing earlier files) and ``{store}/split_images``, append one record
     to ``{store}/prepare_log`` and return the written splits.
 
     The record holds the counts per split and per label, the tagged images
-    per split and the classes with fewer than ``t + v`` labeled rows.  When a
+    per split and the classes with fewer than ``t + v`` labeled rows.  With
+    ``overlap`` every validation row is written as a test row too.  When a
     step fails, a 'failed' record with the error is appended and the error
     is raised again."""
     when = F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
@@ -133,13 +134,16 @@ def run_prepare(spark: SparkSession, listings: DataFrame, codes: DataFrame, imag
     try:
         fit_label_map(codes).write.mode("overwrite").parquet(f"{store}/label_map")
         label_map = spark.read.parquet(f"{store}/label_map")
-        (prepare_splits(listings, codes, images, t, v, seed, label_map=label_map, with_code=True)
-         .write.mode("overwrite").partitionBy("split").parquet(f"{store}/splits"))
+        rows = prepare_splits(listings, codes, images, t, v, seed, label_map=label_map, with_code=True)
+        if overlap:
+            kept_in = F.when(F.col("split") == "validation", F.array(F.lit("validation"), F.lit("test"))).otherwise(F.array("split"))
+            rows = rows.withColumn("split", F.explode(kept_in))
+        rows.write.mode("overwrite").partitionBy("split").parquet(f"{store}/splits")
         splits = spark.read.parquet(f"{store}/splits")
         (img.tag_split_images(splits, images)
          .write.mode("overwrite").partitionBy("split").parquet(f"{store}/split_images"))
         tagged = spark.read.parquet(f"{store}/split_images")
-        small = (undersized_classes(splits, t + v)
+        small = (undersized_classes(splits.where(F.col("split") != "test"), t + v)
                  .agg(F.array_sort(F.collect_list("prdtypecode")).alias("c")).scalar())
         record = prepare_run_record(splits, tagged).select(
             F.lit("completed").alias("status"), when.alias("execution_date"),

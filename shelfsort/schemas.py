@@ -33,6 +33,12 @@ CLASS_SCORES = T.StructType([
     T.StructField("probs", T.ArrayType(T.DoubleType())),
 ])
 
+VERSION_SPLITS = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("model_version", T.IntegerType()),
+    T.StructField("split", T.StringType()),
+])
+
 MODEL_RUNS = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("model_version", T.IntegerType()),
@@ -69,6 +75,8 @@ CATALOG_TABLES = {
     "listing_codes": CODES,
     "image_files": IMAGE_FILES,
     "class_scores": CLASS_SCORES,
+    "version_splits": VERSION_SPLITS,
+    "listing_pictures": IMAGE_FILES,
     "model_runs": MODEL_RUNS,
     "training_steps": TRAINING_STEPS,
     "lemma_pairs": LEMMA_PAIRS,

@@ -15,7 +15,7 @@ import math
 import duckdb
 import numpy as np
 
-TABLES = ["product_listings", "listing_codes", "new_listings", "image_files", "class_scores",
+TABLES = ["product_listings", "listing_codes", "new_listings", "image_files", "class_scores", "version_splits", "listing_pictures",
           "model_runs", "training_steps", "lemma_pairs", "object_manifest"]
 
 
