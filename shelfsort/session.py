@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: runtime re-planning for skew and small
@@ -80,6 +81,28 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
+def create_new(spark: SparkSession, uri: str) -> bool:
+    """Create an empty file that nobody else has created; False where it already exists.
+
+    Of several writers at once only one gets True."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path.getParent())
+    if files.getUri().getScheme() == "file":  # where Hadoop looks first and creates afterwards
+        try:
+            open(path.toUri().getPath(), "x").close()
+        except FileExistsError:
+            return False
+        return True
+    try:
+        files.create(path, False).close()
+    except Py4JJavaError:
+        if files.exists(path):
+            return False
+        raise
+    return True
+
+
 _SHIPPED_KEY = "shelfsort.package.shipped"
 
 
