@@ -23,13 +23,13 @@ def land_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
 
 
 def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None],
-                  checkpoint_dir: str, name: str | None = None) -> StreamingQuery:
+                  checkpoint_dir: str, name: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Process everything that has arrived, then stop.
 
     The checkpoint records which files were taken in which batch, so the
     next run resumes after them; a restart replays at most the last
     uncommitted batch, which ``land_batch`` makes harmless."""
-    writer = (stream.writeStream.foreachBatch(on_batch)
+    writer = (stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
               .option("checkpointLocation", checkpoint_dir)
               .trigger(availableNow=True))
     if name:
