@@ -26,6 +26,7 @@ FILES = {
     "images_train": (TRAIN_FOLDER, None),
     "images_test": (TEST_FOLDER, None),
 }
+IMAGES = "filename string, productid long, imageid long, length long, content binary, status string"
 LOG = "status string, event_time timestamp, folder string, files array<string>, rejected_images long, error_message string"
 
 
@@ -55,7 +56,7 @@ def load_delivery(spark: SparkSession, delivery: str, store: str, now: dt.dateti
                 images = image_records(read_image_folder(spark, f"{delivery}/{name}"))
                 content = F.when(F.col("status") == "loaded", F.col("content"))
                 images.withColumn("content", content).write.partitionBy("status").parquet(f"{folder}/{target}")
-        rejected = sum(spark.read.parquet(f"{folder}/{target}").where("status <> 'loaded'").count()
+        rejected = sum(spark.read.schema(IMAGES).parquet(f"{folder}/{target}").where("status <> 'loaded'").count()
                        for target, (_, schema) in FILES.items() if not schema)
     except Exception as error:
         log("failed", error=str(error))
@@ -76,8 +77,7 @@ def loaded_table(spark: SparkSession, store: str, target: str) -> DataFrame:
     schema = FILES[target][1]
     if schema:
         return spark.read.schema(schema).parquet(f"{last.folder}/{target}")
-    columns = "filename string, productid long, imageid long, length long, content binary, status string"
-    return spark.read.schema(columns).parquet(f"{last.folder}/{target}").where("status = 'loaded'").drop("status")
+    return spark.read.schema(IMAGES).parquet(f"{last.folder}/{target}").where("status = 'loaded'").drop("status")
 
 
 def loaded_rows(spark: SparkSession, store: str) -> DataFrame:
