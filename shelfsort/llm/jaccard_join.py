@@ -22,7 +22,7 @@ from shelfsort.session import new_run_folder, ship_package
 BLOCK_ROWS = 1000  # texts of a family that are compared with as many others at a time
 COMMON = 1 << 17  # how many of the most frequent words, and of shingles, are ranked by frequency
 FEW = 32  # documents that may share a shingle for their pairs to be weighed one by one
-COUNTED = 1 << 19  # hashes that a task counts at a time to find frequent ones
+COUNTED = 1 << 22  # hashes that a task counts at a time to find frequent ones
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
@@ -171,10 +171,12 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
     def frequent(kept: dict[str, list[np.ndarray]]) -> list[dict]:
         rows = []
         for kind, least in (("word", 200), ("shingle", 3)):
-            found, often = np.unique(np.concatenate(kept[kind]), return_counts=True)
-            rows += [{"kind": kind, "token": t, "count": n} for t, n in
-                     zip(found[often >= least].tolist(), often[often >= least].tolist(), strict=True)]
-            kept[kind] = []
+            hashes, kept[kind] = np.concatenate(kept[kind]), []
+            hashes.sort()
+            # In order, a hash that occurs so often equals the one that many places further on.
+            found = np.unique(hashes[least - 1:][hashes[least - 1:] == hashes[:max(len(hashes) - least + 1, 0)]])
+            often = np.searchsorted(hashes, found, "right") - np.searchsorted(hashes, found)
+            rows += [{"kind": kind, "token": t, "count": n} for t, n in zip(found.tolist(), often.tolist(), strict=True)]
         return rows
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
