@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -255,24 +255,50 @@ def _possible_pairs(prefixes: DataFrame, percent: int, stored: Callable[[DataFra
         shared.where("wide and key <> first").select("key", "first").distinct())
 
 
+def _in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Members of families (``family``, ``size``) with their ``place`` and all places whose sets they may
+    link to, ``others``.
+
+    A family of up to ``BLOCK_ROWS`` sets is one place.  A larger one is cut by size into levels, so that
+    linked sets are at most one level apart, and each level into blocks."""
+    ratio = 1.0001 * 100 / percent  # a little more than linked sizes differ by, as logarithms are rounded
+    large = members.groupBy("family").count().where(F.col("count") > BLOCK_ROWS).select("family", F.lit(True).alias("large"))
+    levelled = members.join(large, "family", "left").withColumn(
+        "level", F.when(F.col("large"), F.floor(F.log("size") / float(np.log(ratio)))).otherwise(0)).drop("large")
+    levels = levelled.groupBy("family", "level").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    # A family has few levels, whatever its size.
+    blocks = levels.groupBy("family").agg(F.map_from_entries(F.collect_list(F.struct("level", "blocks"))).alias("blocks"))
+
+    def place(level: Column, block: Column) -> Column:
+        return level * (1 << 32) + block
+
+    def places(level: Column) -> Column:
+        count = F.coalesce(F.try_element_at("blocks", level), F.lit(0).cast("long"))
+        return F.when(count > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.greatest(count, F.lit(1)) - 1), lambda b: place(level, b))
+                      ).otherwise(F.array().cast("array<long>"))
+
+    own = place(F.col("level"), F.pmod(F.xxhash64("key"), F.element_at("blocks", F.col("level"))))
+    others = F.concat(*(places(F.col("level") + k) for k in (-1, 0, 1)))
+    return levelled.join(blocks, "family").withColumns({"place": own, "others": others}).drop("level", "blocks", "size")
+
+
 def _compare(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links within each family of ``rows`` (``family``, ``blocks``, ``block``, ``key``, ``text``,
-    ``copies``), every pair of its blocks apart: a key, one it is connected to, and its links."""
+    """Links within each family of ``rows`` (``family``, ``place``, ``others``, ``key``, ``text``,
+    ``copies``), every pair of places apart: a key, one it is connected to, and its links."""
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("key").sort_values("key")
         values, offsets, *_ = shingle_sets(pa.array(group["text"], pa.large_string()), words)
         keys = group["key"].to_numpy()
         one_side = (group["low"] == group["high"]).to_numpy()
-        sides = np.where(one_side, 0, group["block"].to_numpy())
+        sides = np.where(one_side, 0, group["place"].to_numpy())
         if not one_side.all() and len(np.unique(sides)) < 2:
             return pd.DataFrame({"src": [], "dst": [], "links": []}, dtype="int64")
         links, joined = find_links(values, offsets, group["copies"].to_numpy(), sides, percent)
         return pd.DataFrame({"src": keys, "dst": keys[joined], "links": links})[links > 0]
 
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    return (rows.select("family", "block", "key", "text", "copies", other.alias("other"))
-            .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "block", "key", "text", "copies")
+    return (rows.select("family", "place", "key", "text", "copies", F.explode("others").alias("other"))
+            .select("family", F.least("place", "other").alias("low"), F.greatest("place", "other").alias("high"),
+                    "place", "key", "text", "copies")
             .groupBy("family", "low", "high").applyInPandas(compare, "src long, dst long, links long"))
 
 
@@ -287,7 +313,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     Repeated rows give repeated results; other columns are not read.
 
     Families of more than ``BLOCK_ROWS`` texts are compared in blocks, each with itself and with
-    every other one."""
+    every other one that holds sets of about its size."""
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "similar")
     ship_package(spark)
 
@@ -304,13 +330,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     pairs = stored(_possible_pairs(prefixes, percent, stored), "pairs")
     families = connected_components(pairs)
 
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     profiles = profiles.where("n_shingles >= 0")
     keys = profiles.where("n_shingles > 0").groupBy("key").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    members = stored(families.join(blocks, "component").join(keys, F.col("node") == F.col("key"))
-               .select("key", "first_id", F.col("component").alias("family"), "copies", "blocks",
-                       F.pmod(F.xxhash64("key"), F.col("blocks")).alias("block")), "families")
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
+    members = families.join(keys, F.col("node") == F.col("key")).select(
+        "key", "first_id", F.col("component").alias("family"), "copies", "size")
+    members = stored(_in_blocks(stored(members, "members"), percent), "families")
     # The ids alone are written too: where they are few, texts are picked without a shuffle.
     chosen = stored(members.select("first_id").distinct(), "chosen")
     texts = _with_keys(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"), words)
