@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfsort.llm.blocks import BYTE_CODES, mix, ragged, running_hash, span_hash, text_blocks, utf8, word_spans
 from shelfsort.llm.components import connected_components, release_finished_steps
+from shelfsort.llm.lookups import with_listed
 from shelfsort.session import new_run_folder, ship_package
 
 BLOCK_ROWS = 1000  # texts of a family that are compared with as many others at a time
@@ -336,9 +337,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     members = families.join(keys, F.col("node") == F.col("key")).select(
         "key", "first_id", F.col("component").alias("family"), "copies", "size")
     members = stored(_in_blocks(stored(members, "members"), percent), "families")
-    # The ids alone are written too: where they are few, texts are picked without a shuffle.
-    chosen = stored(members.select("first_id").distinct(), "chosen")
-    texts = _with_keys(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"), words)
+    possible = with_listed(docs.select("doc_id", "text"), F.col("doc_id"), members.select("first_id")).where("listed")
+    texts = _with_keys(possible, words)
     members = texts.join(members, (texts["key"] == members["key"]) & texts["doc_id"].eqNullSafe(members["first_id"])).drop(texts["key"])
     links = stored(_compare(members, words, percent), "links")
 
