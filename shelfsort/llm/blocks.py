@@ -31,6 +31,8 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             to = max(at + 1, min(at + rows, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1))
             yield batch.slice(at, to - at), text.slice(at, to - at)
             at = to
+        # Workers outlive their tasks, so Arrow gives back here what it keeps for later.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:

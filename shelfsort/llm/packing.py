@@ -160,7 +160,7 @@ class TokenEncoder:
 
     def __init__(self, tokenizer, kinds: np.ndarray, special: dict[str, int], end_id: int):
         self.tokenizer, self.kinds, self.special, self.end_id = tokenizer, kinds, special, end_id
-        self.table = PretokenTable()
+        self.table = PretokenTable(1 << 18)
         self.leads = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
         self.leads[[number for piece, number in tokenizer.get_vocab().items() if piece[0] == BLANK]] = True
         self._forget()
