@@ -61,7 +61,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words of every document that repeat ten or more words of a benchmark item."""
+    """Words of every document that repeat ten or more words of a benchmark item, or the whole of a shorter one."""
     found = match_benchmark(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
