@@ -69,4 +69,10 @@ def test_image_stream_keeps_latest_copy_per_handle(spark):
     ingest_image_stream(spark, drop, store, quarantine, ckpt, fmt="parquet")
     got = sorted((r.origin, r.imageid, r.productid) for r in image_store(spark, store).collect())
     assert got == [("image_test", 1, 2), ("image_train", 1, 2)]
+    assert read_landed(spark, f"{store}/contents").count() == 1  # both handles hold the same bytes
+    later = jpeg + b"new"
+    spark.createDataFrame([(rows[0][0], t0, len(later), later)], schemas.IMAGE_FILES).write.mode("append").parquet(drop)
+    ingest_image_stream(spark, drop, store, quarantine, ckpt, fmt="parquet")
+    held = {r.origin: (r.length, bytes(r.content)) for r in image_store(spark, store, with_content=True).collect()}
+    assert held == {"image_train": (len(later), later), "image_test": (len(jpeg), jpeg)}
     assert read_landed(spark, quarantine).count() == 2
