@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfsort.llm.components import stored_step
+from shelfsort.operators.components import stored_step
 from shelfsort.session import new_run_folder, ship_package
 
 MARKER = "WARC/1.1\r\n"  # how every record begins

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfsort.llm.blocks import BYTE_CODES, mix, ragged, running_hash, span_hash, text_blocks, utf8, word_spans
-from shelfsort.llm.components import connected_components, release_finished_steps
 from shelfsort.llm.lookups import with_listed
+from shelfsort.operators.components import connected_components, release_finished_steps
 from shelfsort.session import new_run_folder, ship_package
 
 BLOCK_ROWS = 1000  # texts of a family that are compared with as many others at a time

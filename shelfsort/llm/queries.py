@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsort.llm.archives import read_archives, write_archives
-from shelfsort.llm.components import stored_step
 from shelfsort.llm.decontaminate import match_benchmark
 from shelfsort.llm.fingerprints import fingerprint, fingerprint_text, likeness
 from shelfsort.llm.jaccard_join import similar_groups
@@ -23,9 +22,10 @@ from shelfsort.llm.secret_scan import (
     ACCESS, ASSIGN, HEX, RANDOM, count_kind, fit_randomness, labelled_strings, secret_spans, span_list)
 from shelfsort.llm.token_counts import count_tokens
 from shelfsort.llm.toxicity import fit_toxicity, score_toxicity
-from shelfsort.llm.url_filter import ALLOW, BLOCK, UrlRule
+from shelfsort.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, page_links
 from shelfsort.llm.vector_codes import encode_vectors
 from shelfsort.llm.whitening import whiten
+from shelfsort.operators.components import stored_step
 from shelfsort.session import new_run_folder
 
 URL_RULES = (
@@ -128,6 +128,12 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is blocked, by its own rule or by those of its aliases."""
+    pages = _table(spark, data_dir, "pages")
+    return judge_urls(pages, page_links(pages), URL_RULES)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages as they are read back from WARC archives; repeated payloads are stored once."""
     folder = f"{new_run_folder(spark, 'pages')}/archives"

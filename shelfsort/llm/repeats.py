@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsort.llm.blocks import BYTE_CODES, mix, ragged, running_hash, span_hash, text_blocks, utf8
-from shelfsort.llm.components import release_finished_steps, remove_step
+from shelfsort.operators.components import release_finished_steps, remove_step
 from shelfsort.session import new_run_folder, ship_package
 
 FILTER_BITS, CHUNK_BITS = 28, 18

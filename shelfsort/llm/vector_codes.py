@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsort.llm.components import stored_step
 from shelfsort.llm.vectors import as_matrix, on_grid, usable_vectors
+from shelfsort.operators.components import stored_step
 from shelfsort.session import new_run_folder, ship_package
 
 BLOCK_ROWS = 4096  # vectors under one set of trees
