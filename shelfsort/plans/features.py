@@ -105,3 +105,12 @@ def read_feature_files(spark: SparkSession, out_dir: str) -> DataFrame:
                     F.lit(None).cast("string").alias("text"), F.lit(None).cast("string").alias("image_path"),
                     "label")
     return a.unionByName(b)
+
+
+def feature_file_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows that the written files hold together, with their class codes."""
+    opts = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": NULL_MARK}
+    feats = spark.read.schema(FEATURES_CSV).options(**opts).csv(f"{out_dir}/features")
+    labs = spark.read.schema(LABELS_CSV).options(**opts).csv(f"{out_dir}/labels")
+    codes = spark.read.schema("prdtypecode int, label int").options(**opts).csv(f"{out_dir}/label_map")
+    return feats.join(labs, ["split", "row_id"]).join(F.broadcast(codes), "label").select(*FEATURE_COLUMNS)

@@ -44,9 +44,9 @@ class KeyedTable:
         used = [[bucket for bucket, slot in slots.items() if slot == k] for k in (0, 1)]
         return rows.where(((F.col("slot") == 0) & F.col("bucket").isin(used[0])) | ((F.col("slot") == 1) & F.col("bucket").isin(used[1])))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._stored(self._slots()).select(self.schema.fieldNames())
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that the batch ``before``, the last one, starts from."""
+        return self._stored(self._slots(before)).select(self.schema.fieldNames())
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows`` (one for each key), in place of those with the same keys.
