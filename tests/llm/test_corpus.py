@@ -9,11 +9,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfsort.llm import jaccard_join
+from shelfsort.llm import jaccard_join, packing
 from shelfsort.llm.decontaminate import match_benchmark
 from shelfsort.llm.fingerprints import fingerprint, likeness
 from shelfsort.llm.language import fit_languages, identify_languages
@@ -244,3 +246,14 @@ def test_empty_tables(spark):
                    remove_repeats(empty), match_benchmark(empty, spark.createDataFrame([], "item_id long, text string"))):
         assert result.count() == 0
     assert in_id_ranges(empty)[0].count() == 0
+
+
+def test_copies_do_not_draw_other_texts_into_a_family(spark, monkeypatch):
+    """A shingle of many equal texts is as rare as one of a single text (the texts are made up)."""
+    texts = ["a b c"] * 40 + ["b c d"] * 40 + ["a b c d"]
+    possible, components = [], jaccard_join.connected_components
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda links: possible.append(links.count()) or components(links))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs, words=3, percent=80).collect()}
+    assert possible == [0, 0]
+    assert found == {k: 0 if k < 40 else 40 if k < 80 else 80 for k in range(81)}
