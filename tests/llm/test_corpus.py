@@ -257,3 +257,10 @@ def test_copies_do_not_draw_other_texts_into_a_family(spark, monkeypatch):
     found = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs, words=3, percent=80).collect()}
     assert possible == [0, 0]
     assert found == {k: 0 if k < 40 else 40 if k < 80 else 80 for k in range(81)}
+
+
+def test_packed_pieces_are_handed_on_in_small_batches():
+    lengths = np.full(3000, 1000)
+    batches, _ = packing._pieces([(pa.array(range(3000)), np.ones(3_000_000, np.uint32), lengths)], 1024, 0)
+    sizes = [batch.column("ids").nbytes for batch in batches]
+    assert max(sizes) < 1_200_000 and sum(sizes) >= 4 * lengths.sum()
