@@ -49,6 +49,35 @@ def build_image_folder(n_per_class=30, seed=1):
     return folder, labels
 
 
+def test_images_of_a_table_decode_like_those_of_a_folder(spark, tmp_path):
+    """Pictures of every kind and files that are none, all made up for the test."""
+    def png(colour: int, samples: int, rules: list[int], extra: bytes = b"", depth: int = 8) -> bytes:
+        def chunk(kind, data):
+            return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+        rng = np.random.default_rng(colour)
+        raw = b"".join(bytes([rule]) + rng.integers(0, 3 if extra else 256, 5 * samples, dtype=np.uint8).tobytes() for rule in rules)
+        return (px.PNG_START + chunk(b"IHDR", struct.pack(">IIBBBBB", 5, len(rules), depth, colour, 0, 0, 0))
+                + (chunk(b"PLTE", extra) if extra else b"") + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
+
+    plain = {"rgb": png(2, 3, [0, 0, 0]), "lines": png(2, 3, [1, 2, 0, 2, 1]), "grey": png(0, 1, [0, 1]), "grey_alpha": png(4, 2, [0, 2]),
+             "alpha": png(6, 4, [2, 1, 0]), "text": b"notes", "marker": b"\xff\xd8\xff no picture"}
+    others = {"neighbours": png(2, 3, [3, 4, 4]), "palette": png(3, 1, [0, 0], bytes(range(9))), "deep": png(2, 6, [0, 0], depth=16)}
+    assert all(px.decode_plain(content) for content in plain.values())
+    assert not any(px.decode_plain(content) for content in others.values())
+    folder = tmp_path / "image_train"
+    folder.mkdir()
+    rows = []
+    for number, (name, content) in enumerate({**plain, **others}.items()):
+        file = folder / f"image_{number}_product_7_{name}.jpg"
+        file.write_bytes(content)
+        rows.append((f"file:{file}", bytearray(content)))
+    columns = [F.regexp_replace("path", "^file:/+", "/").alias("path"), "origin", "imageid", "productid", "height", "width", "n_channels", "data", "ok"]
+    by_table = px.decode_images(spark, spark.createDataFrame(rows, "path string, content binary")).select(columns)
+    by_folder = px.decode_images(spark, [str(folder)]).select(columns)
+    assert sorted(map(tuple, by_table.collect())) == sorted(map(tuple, by_folder.collect()))
+    assert by_table.where("ok").count() == len(rows) - 2
+
+
 def test_to_bgr_resize_and_centre():
     grey = bytes(range(6))
     arr = px.to_bgr(grey, 2, 3, 1)
