@@ -10,7 +10,13 @@ partitioned by folder; the rest go to a quarantine table with the reason.
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from itertools import islice
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +26,7 @@ from shelfsort.functions.text import null_if_token
 from shelfsort.operators.images import JPEG_MAGIC, PNG_MAGIC, TEST_FOLDER, TRAIN_FOLDER
 from shelfsort.operators.listings import LISTING_COLUMNS, dedupe_listings
 from shelfsort.operators.quality import input_counts, load_run_record
+from shelfsort.session import ship_package
 
 TARGETS = ["products_train", "products_test", "targets", "images_train", "images_test"]
 
@@ -61,14 +68,64 @@ def read_catalog_csv(spark: SparkSession, path: str, schema=schemas.LISTINGS,
     return df
 
 
+IMAGE_FILES = "path string, modification_time timestamp, length long, content binary"
+# Files are handed on when so many bytes or files have been read.
+BYTES_PER_BATCH, FILES_PER_BATCH = 16_000_000, 1_000
+
+
+def file_names(folder: str) -> Iterator[str]:
+    """Names of the files in a folder that are not hidden; local ones one by one, however many there are."""
+    storage, base = FileSystem.from_uri(folder)
+    if isinstance(storage, LocalFileSystem):
+        with os.scandir(base) as entries:
+            yield from (e.name for e in entries if not e.name.startswith(("_", ".")) and e.is_file())
+    else:
+        found = storage.get_file_info(FileSelector(base))
+        yield from (f.base_name for f in found if not f.base_name.startswith(("_", ".")) and f.is_file)
+
+
 def read_image_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """One folder of image files, not recursively, as (path,
-    modification_time, length, content)."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "false")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(folder).select("path", F.col("modificationTime").alias("modification_time"),
-                                      "length", "content")
+    modification_time, length, content).
+
+    One task lists the names and all tasks read the files, so that the driver
+    holds no list of them.  Stores that only Spark can open go through its own
+    file reader, which does hold one."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    place = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    address = place.removeprefix("file://").removeprefix("file:")  # any other scheme stays
+    try:
+        FileSystem.from_uri(address)
+    except (OSError, ValueError):
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "false")
+        if glob:
+            reader = reader.option("pathGlobFilter", glob)
+        return reader.load(folder).select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    ship_package(spark)
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names_found = (name for name in file_names(address) if not glob or fnmatchcase(name, glob))
+        while part := list(islice(names_found, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.string())], names=["name"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = FileSystem.from_uri(address)
+        schema = pa.schema([("path", pa.string()), ("modification_time", pa.timestamp("us", "UTC")), ("length", pa.int64()), ("content", pa.binary())])
+        rows, size = [], 0
+        for name in (name for batch in batches for name in batch.column("name").to_pylist()):
+            with storage.open_input_stream(f"{base}/{name}") as file:
+                content = file.read()
+            changed = storage.get_file_info(f"{base}/{name}").mtime_ns // 1_000_000 * 1_000
+            rows.append({"path": f"{place}/{name}", "modification_time": changed, "length": len(content), "content": content})
+            size += len(content)
+            if size >= BYTES_PER_BATCH or len(rows) >= FILES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    listed = spark.range(0, 1, 1, 1).mapInArrow(list_names, "name string")
+    return listed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "name").mapInArrow(read, IMAGE_FILES)
 
 
 def append_load_log(record: DataFrame, store: str, now: dt.datetime | None = None) -> None:

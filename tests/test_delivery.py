@@ -9,6 +9,7 @@ import pytest
 
 from shelfsort.plans import delivery
 from shelfsort.plans.delivery import load_delivery, load_log, loaded_rows, loaded_table
+from shelfsort.plans.load import read_image_folder
 
 PNG = b"\x89PNG rest"
 LISTINGS = 'row_id,designation,description,productid,imageid\n1," A ""b"", c\nd ",NA,10,100\n1," A ""b"", c\nd ",NA,10,100\n2,nan,"",20,200\n'
@@ -48,6 +49,19 @@ def test_a_repeated_load_leaves_the_same_rows(spark, folder):
     assert {(r.status, r.rejected_images) for r in load_log(spark, f"{folder}/store").collect()} == {("completed", 2)}
 
 
+def test_image_files_are_listed_and_read_by_tasks(spark, folder):
+    place = f"{folder}/in/image_train"
+    os.makedirs(f"{place}/older")
+    for name in ("_hidden.jpg", ".hidden.jpg", "older/image_1_product_1.jpg", "with blank é.jpg"):
+        with open(f"{place}/{name}", "wb") as file:
+            file.write(PNG)
+    images = read_image_folder(spark, place)
+    assert images.inputFiles() == []  # the driver has no list of them
+    plain = spark.read.format("binaryFile").load(place).select("path", "modificationTime", "length", "content")
+    assert sorted(map(tuple, images.collect())) == sorted(map(tuple, plain.collect()))
+    assert {r.path.rsplit("/", 1)[1] for r in read_image_folder(spark, place, "*.txt").collect()} == {"notes.txt"}
+
+
 def test_failed_loads_are_logged_and_leave_the_earlier_tables(spark, folder, monkeypatch):
     with pytest.raises(FileNotFoundError, match="lacks listing_codes.csv"):
         os.makedirs(f"{folder}/part")
