@@ -1,17 +1,13 @@
 """Predictions that stay current while text and image scores of listings arrive apart.
 
-Whatever arrives first waits in the stream's keyed state.  A listing is predicted once its text scores are
+Whatever arrives first waits in the state of the stream's aggregation.  A listing is predicted once its text scores are
 there, and again when its image scores follow; the later prediction replaces the earlier one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfsort import schemas
 from shelfsort.functions import vectors as V
@@ -19,20 +15,15 @@ from shelfsort.operators.labels import decode_labels, fit_label_map
 from shelfsort.streaming.keyed_table import KeyedTable
 from shelfsort.streaming.landing import run_available
 
-HALVES = "text_probs array<double>, image_probs array<double>"
 PREDICTION = T.StructType([
     T.StructField("model_version", T.IntegerType()), T.StructField("row_id", T.LongType()), T.StructField("label", T.IntegerType()),
     T.StructField("category_code", T.StringType()), T.StructField("confidence", T.DoubleType()), T.StructField("has_image", T.BooleanType())])
 
 
-def join_halves(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The text and image vectors of one listing as far as they are known, once there is a text vector."""
-    held = dict(zip(("text", "image"), state.get if state.exists else (None, None), strict=True))
-    for rows in arrived:
-        held |= {modality: [float(p) for p in probs] for modality, probs in zip(rows["modality"], rows["probs"], strict=True)}
-    state.update((held["text"], held["image"]))
-    if held["text"] is not None:
-        yield pd.DataFrame({"model_version": [key[0]], "row_id": [key[1]], "text_probs": [held["text"]], "image_probs": [held["image"]]})
+def joined_halves(scores: DataFrame) -> DataFrame:
+    """The text and image vectors of each version and listing as far as they are known."""
+    halves = [F.last(F.when(F.col("modality") == half, F.col("probs")), ignorenulls=True).alias(f"{half}_probs") for half in ("text", "image")]
+    return scores.groupBy("model_version", "row_id").agg(*halves)
 
 
 def version_weights(runs: DataFrame) -> DataFrame:
@@ -61,14 +52,12 @@ def predict_on_arrival(spark: SparkSession, source_dir: str, runs: DataFrame, co
     # One row for each version, joined before the state, so that other versions take no room there.
     scores = reader.parquet(source_dir).where(F.col("modality").isin("text", "image")).join(
         F.broadcast(weights.select("model_version")), "model_version")
-    halves = scores.groupBy("model_version", "row_id").applyInPandasWithState(
-        join_halves, f"model_version int, row_id long, {HALVES}", HALVES, "update", GroupStateTimeout.NoTimeout)
 
     def store(changed: DataFrame, batch: int) -> None:
-        blended = changed.join(F.broadcast(weights), "model_version").select(
+        blended = changed.where(F.col("text_probs").isNotNull()).join(F.broadcast(weights), "model_version").select(
             "model_version", "row_id", F.col("image_probs").isNotNull().alias("has_image"),
             V.blend_or_text("text_probs", "image_probs", F.col("text_weight")).alias("probs"))
         decoded = decode_labels(blended.withColumn("label", V.argmax("probs")), label_map)
         table.upsert(decoded.withColumn("confidence", V.prob_at("probs", "label")), batch)
 
-    run_available(halves, store, checkpoint_dir, output_mode="update")
+    run_available(joined_halves(scores), store, checkpoint_dir, output_mode="update")

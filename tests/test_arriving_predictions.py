@@ -10,7 +10,7 @@ import pytest
 from shelfsort import schemas
 from shelfsort.plans.predict import predict_from_scores
 from shelfsort.streaming.keyed_table import KeyedTable
-from shelfsort.streaming.predictions import PREDICTION, predict_on_arrival, predictions_table
+from shelfsort.streaming.predictions import PREDICTION, joined_halves, predict_on_arrival, predictions_table
 
 DAY = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 RUNS = [("a", 1, DAY, "completed", 0.1, 0.9, None, None, None), ("b", 1, DAY + dt.timedelta(1), "completed", 0.7, 0.3, None, None, None),
@@ -41,6 +41,13 @@ def test_order_and_restarts_do_not_change_the_predictions(spark, tmp_path, seed)
     assert sorted(map(tuple, found)) == sorted(map(tuple, want)) and want
 
 
+def test_vectors_are_joined_without_a_python_call_for_each_listing(spark):
+    scores = spark.createDataFrame([(1, 1, "image", [0.5]), (1, 1, "text", [0.1]), (2, 1, "image", [0.2]), (1, 2, "text", [0.3])], schemas.CLASS_SCORES)
+    halves = joined_halves(scores)
+    assert sorted(map(tuple, halves.collect())) == [(1, 1, [0.1], [0.5]), (1, 2, None, [0.2]), (2, 1, [0.3], None)]
+    assert "Pandas" not in halves._jdf.queryExecution().toString()
+
+
 def test_a_replayed_batch_gives_the_same_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ["model_version", "row_id"], PREDICTION, buckets=3)
 
