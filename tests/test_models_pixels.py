@@ -93,6 +93,32 @@ def test_to_bgr_resize_and_centre():
     assert feats.shape == (12,) and np.allclose(feats[:3], flat[0, 0])
 
 
+def test_features_come_from_the_original_pixels():
+    rng = np.random.default_rng(9)
+    for h, w, size, grid in ((1, 1, 224, 7), (5, 300, 224, 7), (260, 31, 224, 7), (9, 4, 10, 3)):
+        arr = rng.integers(0, 256, (h, w, 3), dtype=np.uint8)
+        assert np.allclose(px.resized_features(arr, size, grid), px.pooled_features(px.centre(arr, size), grid), atol=1e-3)
+    assert not px.resized_features(None).any() and px.resized_features(None).shape == (px.FEATURE_DIM,)
+
+
+def test_a_jpeg_without_quantization_steps_is_no_picture(spark, tmp_path):
+    """A JPEG written here, whole and without the tables that every decoder needs."""
+    java = spark.sparkContext._jvm
+    out = java.java.io.ByteArrayOutputStream()
+    java.javax.imageio.ImageIO.write(java.java.awt.image.BufferedImage(9, 7, 1), "jpg", out)
+    whole = cut = bytes(out.toByteArray())
+    while (at := cut.find(b"\xff\xdb")) >= 0:
+        cut = cut[:at] + cut[at + 2 + int.from_bytes(cut[at + 2:at + 4], "big"):]
+    assert px.decode_plain(whole) is None and px.decode_plain(cut) == px.NO_PICTURE
+    rows = []
+    for name, content in (("whole", whole), ("cut", cut)):
+        (tmp_path / f"{name}.jpg").write_bytes(content)
+        rows.append((f"{tmp_path}/{name}.jpg", bytearray(content)))
+    images = (spark.createDataFrame(rows, "path string, content binary"), [str(tmp_path)])
+    by_table, by_folder = ({(r.height, r.width, r.ok) for r in px.decode_images(spark, source).collect()} for source in images)
+    assert by_table == by_folder == {(7, 9, True), (-1, -1, False)}
+
+
 def test_normalize_images_cuts_output_frames_and_keeps_every_row(spark):
     # made-up decoded rows: more than two output frames, a grey image, one with
     # too few bytes and one with no data
