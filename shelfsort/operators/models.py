@@ -27,16 +27,18 @@ from shelfsort.operators.vocabulary import PAD_ID
 # Rows per partition of a fitting input.  Iterative fitters run one Spark job
 # per iteration with one task per input partition; the training split is
 # bounded by the per-class quotas, so a few well-filled partitions keep each
-# iteration's task overhead small while larger inputs still spread out.
+# iteration's task overhead small while larger inputs still spread out.  A row
+# costs the perceptron far more than the regression, so it gets fewer of them.
 ROWS_PER_FIT_PARTITION = 20_000
+PICTURES_PER_FIT_PARTITION = 1_000
 
 
-def _compact_for_fit(data: DataFrame) -> tuple[DataFrame, int]:
+def _compact_for_fit(data: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> tuple[DataFrame, int]:
     """Persist a fitting input once and narrow it to as many partitions as
     its row count needs; returns the narrowed frame and the row count.  The
     caller unpersists ``data`` after fitting."""
     n = data.count()
-    parts = max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))
+    parts = max(1, math.ceil(n / rows_per_partition))
     return data.coalesce(parts), n
 
 
@@ -78,7 +80,7 @@ def train_image_classifier(rows: DataFrame, k: int, hidden: int = 256, max_iter:
     data = rows.select(array_to_vector("features").alias("raw"),
                        F.col("label").cast("double").alias("label")).persist()
     try:
-        compact, n = _compact_for_fit(data)
+        compact, n = _compact_for_fit(data, PICTURES_PER_FIT_PARTITION)
         if n < 2:
             return None
         dim = data.select("raw").first()[0].size
