@@ -119,6 +119,16 @@ def test_a_jpeg_without_quantization_steps_is_no_picture(spark, tmp_path):
     assert by_table == by_folder == {(7, 9, True), (-1, -1, False)}
 
 
+def test_a_png_without_its_header_is_no_picture(spark, tmp_path):
+    """The start of a PNG and then bytes made up for the test."""
+    content = px.PNG_START + bytes(range(100, 180))
+    assert px.decode_plain(content) == px.NO_PICTURE
+    (tmp_path / "broken.jpg").write_bytes(content)
+    images = (spark.createDataFrame([(f"{tmp_path}/broken.jpg", bytearray(content))], "path string, content binary"), [str(tmp_path)])
+    by_table, by_folder = ([(r.height, r.width, r.n_channels, r.data, r.ok) for r in px.decode_images(spark, source).collect()] for source in images)
+    assert by_table == by_folder == [(-1, -1, -1, b"", False)]
+
+
 def test_normalize_images_cuts_output_frames_and_keeps_every_row(spark):
     # made-up decoded rows: more than two output frames, a grey image, one with
     # too few bytes and one with no data
