@@ -74,6 +74,16 @@ def link_images(listings: DataFrame, images: DataFrame, origin: str = TRAIN_FOLD
     return linked.withColumn("n_matches", F.coalesce(F.col("n_matches"), F.lit(0)).cast("bigint"))
 
 
+def pictures_of(rows: DataFrame, images: DataFrame, origin: str = TRAIN_FOLDER) -> DataFrame:
+    """The files of a folder, bytes included, whose names carry both ids of one of the rows.
+
+    Jobs that learn from a few listings of a large catalog decode only these.  The rows should come from a
+    written table: Spark then knows how few they are and sends them to the files, so no bytes are shuffled."""
+    wanted = rows.select(F.col("productid").alias("_product"), F.col("imageid").alias("_image"))
+    same = (names.parsed_productid("path") == F.col("_product")) & (names.parsed_imageid("path") == F.col("_image"))
+    return images.where(names.folder_name("path") == origin).join(wanted, same, "left_semi")
+
+
 def missing_images(listings: DataFrame, images: DataFrame, origin: str) -> DataFrame:
     """Listings with no file of their folder that parses to both their ids."""
     files = parse_image_names(images).where(F.col("origin") == origin).select("productid", "imageid")
