@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from shelfsort.functions import text as TX
 from shelfsort.functions import vectors as V
 from shelfsort.operators import models as mdl
-from shelfsort.operators.images import TRAIN_FOLDER
+from shelfsort.operators import pixels as px
+from shelfsort.operators.images import TRAIN_FOLDER, pictures_of
 from shelfsort.operators.labels import decode_labels, fit_label_map
 from shelfsort.operators.listings import per_listing
 from shelfsort.operators.runs import register_model
@@ -44,10 +45,13 @@ def _as_scores(probs: DataFrame, version: int, modality: str) -> DataFrame:
 
 
 def train_models(spark: SparkSession, listings: DataFrame, codes: DataFrame, images: DataFrame,
-                 features: DataFrame, runs: DataFrame, store: str, t: int = 600, v: int = 50,
+                 features: DataFrame | None, runs: DataFrame, store: str, t: int = 600, v: int = 50,
                  seed: int = 42, now: dt.datetime | None = None, tune_on: str = "validation") -> DataFrame:
     """Fit both models and the blend, save the bundle and register the run.
 
+    Without ``features`` they are computed here from the bytes in ``images``, for the
+    pictures of the rows that the models and the blend learn from.
+
     The blend weight and the run's accuracy come from the split ``tune_on``.  Where it is
     empty, as in small catalogs, the weight is searched on training rows instead and the run
     states no accuracy.  The version's ``tuning`` table says which rows were used, the
@@ -67,16 +71,19 @@ def train_models(spark: SparkSession, listings: DataFrame, codes: DataFrame, ima
     train = splits.where(F.col("split") == "train")
     fit_vocabulary(train, VOCAB_SIZE).write.mode("overwrite").parquet(f"{work}/vocabulary")
     vocab = spark.read.parquet(f"{work}/vocabulary")
-    (encode_tokens(splits, vocab, SEQUENCE_LENGTH, VOCAB_SIZE, keep=("split", "label"))
+    tune_split = "train" if splits.where(F.col("split") == tune_on).isEmpty() else tune_on
+    (encode_tokens(splits.where(F.col("split").isin("train", tune_split)), vocab, SEQUENCE_LENGTH, VOCAB_SIZE,
+                   keep=("split", "label", "productid", "imageid"))
      .write.mode("overwrite").parquet(f"{work}/encoded"))
     encoded = spark.read.parquet(f"{work}/encoded")
     text_model = mdl.train_text_classifier(encoded.where(F.col("split") == "train"), VOCAB_SIZE)
-    (linked_features(splits.select("row_id", "split", "label", "productid", "imageid"), features, TRAIN_FOLDER)
+    if features is None:
+        features = px.extract_image_features(px.decode_images(spark, pictures_of(encoded, images)))
+    (linked_features(encoded.drop("ids"), features, TRAIN_FOLDER)
      .write.mode("overwrite").parquet(f"{work}/with_images"))
     with_images = spark.read.parquet(f"{work}/with_images")
     image_model = mdl.train_image_classifier(with_images.where(F.col("split") == "train"), k)
 
-    tune_split = "train" if splits.where(F.col("split") == tune_on).isEmpty() else tune_on
     text_scores = _as_scores(mdl.text_probabilities(text_model, encoded.where(F.col("split") == tune_split), k),
                              version, "text")
     if image_model is not None:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from shelfsort import schemas
 from shelfsort.operators.images import pictures_of
 from shelfsort.plans.prepare import prepare_splits, training_rows
+from shelfsort.plans.train import train_models
 from shelfsort.sources.tables import CatalogTables
+from test_models_pixels import build_image_folder
 
 
 def test_only_files_with_both_ids_and_the_folder_are_taken(spark):
@@ -18,6 +21,21 @@ def test_only_files_with_both_ids_and_the_folder_are_taken(spark):
     assert found.columns == images.columns and sorted(r.path for r in found.collect()) == wanted
 
 
+def test_models_learn_from_the_bytes_of_the_image_table(spark, tmp_path):
+    folder, labels = build_image_folder(12)
+    listings = [(image, "livre roman" if label else "chaise bois", None, image + 4000, image) for image, label in labels.items()]
+    listings = spark.createDataFrame(listings, schemas.LISTINGS)
+    codes = spark.createDataFrame([(image, 10 + label) for image, label in labels.items()], schemas.CODES)
+    images = spark.read.format("binaryFile").load(folder)
+    runs = spark.createDataFrame([], schemas.MODEL_RUNS)
+    run = train_models(spark, listings, codes, images, None, runs, str(tmp_path), t=8, v=2).first()
+    assert (run.model_version, run.train_samples, run.val_samples) == (1, 16, 4)
+    work = f"{tmp_path}/training/version=1"
+    assert spark.read.parquet(f"{work}/tuning").first().has_image_model
+    pictured = spark.read.parquet(f"{work}/with_images")
+    assert dict(pictured.groupBy("split").count().collect()) == {"train": 16, "validation": 4}
+
+
 def test_rows_of_both_learning_splits_equal_the_prepared_ones(spark, odd):
     tb = CatalogTables(spark, odd)
     found = training_rows(tb.product_listings, tb.listing_codes, 3, 2, splits=("train", "validation"))
