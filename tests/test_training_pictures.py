@@ -8,7 +8,6 @@ from shelfsort import schemas
 from shelfsort.operators.images import pictures_of
 from shelfsort.plans.prepare import prepare_splits, training_rows
 from shelfsort.plans.train import train_models
-from shelfsort.sources.tables import CatalogTables
 from test_models_pixels import build_image_folder
 
 
@@ -36,10 +35,13 @@ def test_models_learn_from_the_bytes_of_the_image_table(spark, tmp_path):
     assert dict(pictured.groupBy("split").count().collect()) == {"train": 16, "validation": 4}
 
 
-def test_rows_of_both_learning_splits_equal_the_prepared_ones(spark, odd):
-    tb = CatalogTables(spark, odd)
-    found = training_rows(tb.product_listings, tb.listing_codes, 3, 2, splits=("train", "validation"))
-    wanted = prepare_splits(tb.product_listings, tb.listing_codes, tb.image_files, 3, 2).where(F.col("split") != "test")
-    key = lambda r: r.row_id
-    assert sorted(found.collect(), key=key) == sorted(wanted.select(found.columns).collect(), key=key)
-    assert {r.split for r in found.collect()} == {"train", "validation"}
+def test_rows_of_both_learning_splits_equal_the_prepared_ones(spark):
+    # Each class has more rows than both quotas, some listings are there twice and one has two codes.
+    listings = [(k, f"<b>Titre</b> {'abc'[k % 3]}", None if k % 4 else "bois", k % 5, k) for k in range(30)]
+    listings = spark.createDataFrame(listings + listings[:7], schemas.LISTINGS)
+    codes = spark.createDataFrame([(k, 10 + k % 2) for k in range(30)] + [(3, 10)], schemas.CODES)
+    images = spark.createDataFrame([], schemas.CATALOG_TABLES["image_files"])
+    found = training_rows(listings, codes, 3, 2, splits=("train", "validation"))
+    wanted = prepare_splits(listings, codes, images, 3, 2).where(F.col("split") != "test").select(found.columns)
+    assert sorted(found.collect()) == sorted(wanted.collect())
+    assert dict(found.groupBy("split").count().collect()) == {"train": 6, "validation": 4}
